@@ -44,16 +44,16 @@ class TableStore:
     def _new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
-    def _point(self, name: str, folder: str, df: DataFrame,
-               partition_by: list[str] | None = None) -> None:
+    def _point(self, name: str, folder: str, df: DataFrame) -> None:
+        """Point the catalog table at ``folder``; a changed schema re-registers the table."""
+        qualified = f"{self.database}.{name}"
         if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
-            self.spark.catalog.refreshTable(f"{self.database}.{name}")
-        else:
-            self.spark.catalog.createTable(f"{self.database}.{name}", path=folder,
-                                           source="parquet", schema=df.schema)
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+            if self.spark.table(self.qualified(name)).schema == df.schema:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
+                self.spark.catalog.refreshTable(qualified)
+                return
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self.spark.catalog.createTable(qualified, path=folder, source="parquet", schema=df.schema)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> DataFrame:
@@ -67,14 +67,14 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
-        if partition_by and self.exists(name):
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         if partition_by:
+            if self.exists(name):
+                self.spark.sql(f"DROP TABLE {self.qualified(name)}")
             self.spark.catalog.createTable(f"{self.database}.{name}", path=folder,
                                            source="parquet")
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
         else:
-            self._point(name, folder, df)
+            self._point(name, folder, self.spark.read.parquet(folder))
         return self.read(name)
 
     def create_if_absent(self, name: str, df: DataFrame) -> DataFrame:
