@@ -54,7 +54,8 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def apply_batch(state: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+def apply_batch(state: DataFrame, batch: DataFrame, keys: list[str],
+                primary: list[str] | None = None) -> DataFrame:
     """Fold a batch of replica rows into stored state (latest row per key, tombstones kept).
 
     Only the state rows of keys the batch touches take part in the resolution; the others pass
@@ -65,4 +66,4 @@ def apply_batch(state: DataFrame, batch: DataFrame, keys: list[str]) -> DataFram
     touched = batch.select(*keys).distinct()
     untouched = state.join(touched, null_safe_on(state, touched, keys), "left_anti")
     hit = state.join(touched, null_safe_on(state, touched, keys), "left_semi")
-    return latest(hit.unionByName(batch), keys).unionByName(untouched)
+    return top_per_key(hit.unionByName(batch), keys, primary).unionByName(untouched)
