@@ -17,7 +17,12 @@ def row_json(*cols: Column | str) -> Column:
     return F.to_json(F.struct(*cols), JSON_OPTIONS)
 
 
-def json_string(c: Column | str) -> Column:
-    """Any value, scalar or nested, as JSON text; NULL becomes the text ``null``."""
+def json_string(c: Column | str, nested: bool = False) -> Column:
+    """A value as JSON text; NULL becomes the text ``null``.
+
+    Scalars go through ``variant`` so that text is quoted and numbers are not; pass ``nested``
+    for a struct, map or array, which serialise directly with NULL fields kept.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.to_json(c.cast("variant"), JSON_OPTIONS), F.lit("null"))
+    text = F.to_json(c, JSON_OPTIONS) if nested else F.to_json(c.cast("variant"), JSON_OPTIONS)
+    return F.coalesce(text, F.lit("null"))
