@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmart.operators import changes
-from sparkmart.sources.tables import read_table
+from sparkmart.sources.tables import read_table, spread
 from sparkmart.spec import Declaration, read_declaration
 
 # Load time stamped on the initial snapshots, as a UTC instant.
@@ -88,7 +88,8 @@ class Replication:
     # -- sources ---------------------------------------------------------------------------
     @cached_property
     def feed(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "change_feed")
+        """The change feed; its JSON images make stamping CPU-bound, so small scans are spread."""
+        return spread(read_table(self.spark, self.base_dir, "change_feed"))
 
     def has_snapshot(self, destination: str) -> bool:
         return bool(self.mapping(destination).do_snapshot)

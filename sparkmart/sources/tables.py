@@ -17,6 +17,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return df.select(*columns) if columns is not None else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores, for CPU-heavy work.
+
+    A large table already arrives in many splits and is returned as it is; a small one (a
+    single file or row group) is dealt round-robin over all cores. Filters and column pruning
+    still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def table_schema(spark: SparkSession, base_dir: str, name: str) -> T.StructType:
     """Schema of a stored table, from the file footers only."""
     return spark.read.parquet(table_path(base_dir, name)).schema
