@@ -109,9 +109,13 @@ DAILY_MODEL = Declaration("bookings_daily_market", (
 def market_names(spark, base_dir) -> DataFrame:
     """Market code to name, from the accepted seed line with the smallest line number."""
     accepted, _ = markets(spark, base_dir)
-    first = resolve.top_per_key(accepted.select("market_code", "market_name", "line_no"),
-                                ["market_code"], primary=[])
-    return first.select("market_code", "market_name")
+    return first_line_names(accepted)
+
+
+def first_line_names(accepted: DataFrame) -> DataFrame:
+    """Per market code, the name on its accepted line with the smallest line number."""
+    return (accepted.where(F.col("market_code").isNotNull()).groupBy("market_code")
+            .agg(F.min_by("market_name", "line_no").alias("market_name")))
 
 
 def daily_market_model(bookings: DataFrame, names: DataFrame, run_id: str) -> DataFrame:
@@ -199,9 +203,7 @@ def booking_project(spark: SparkSession, base_dir: str, run_id: str) -> list[Mod
         Model("markets", lambda m: markets(spark, base_dir)[0], "table"),
         Model("users_current", lambda m: users_current(spark, base_dir), "view"),
         Model("bookings_current", lambda m: bookings_current(spark, base_dir), "view"),
-        Model("market_names", lambda m: resolve.top_per_key(
-            m["markets"].select("market_code", "market_name", "line_no"), ["market_code"],
-            primary=[]).select("market_code", "market_name"), "view", ("markets",)),
+        Model("market_names", lambda m: first_line_names(m["markets"]), "view", ("markets",)),
         Model("bookings_daily_market",
               lambda m: daily_market_model(m["bookings_current"], m["market_names"], run_id),
               "table", ("bookings_current", "market_names")),
