@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.resolve import null_safe_on, top_per_key
+from sparkmart.operators.sequence import previous_value
 from sparkmart.spec import RUN_ID
 
 SCHEMA_CHANGE_MODES = ("ignore", "fail", "append_new_columns", "sync_all_columns")
@@ -104,19 +105,17 @@ def history_intervals(history: DataFrame, keys: list[str], tracked: list[str], v
 
     A live row opens an interval unless its tracked columns equal (NULL equal to NULL) those of
     the key's preceding live row; a tombstone opens none. An interval ends at the start of the
-    key's next opening row or tombstone.
+    key's next opening row or tombstone. Neighbouring rows are found without sending a key's
+    whole history to one task, so a key with a huge history is split across tasks.
     """
-    live = history.where(F.col(deleted) == 0)
-    by_key = Window.partitionBy(*keys).orderBy(F.col(version))
-    prev = F.lag(F.struct(*[F.col(c) for c in tracked])).over(by_key)
     cur = F.struct(*[F.col(c) for c in tracked])
-    opened = (live.withColumn("_prev", prev)
-              .where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(cur))
+    live = previous_value(history.where(F.col(deleted) == 0), keys, version, cur, "_prev")
+    opened = (live.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(cur))
               .drop("_prev").withColumn("_opens", F.lit(True)))
     closers = history.where(F.col(deleted) == 1).withColumn("_opens", F.lit(False))
-    events = opened.unionByName(closers)
-    nxt = F.lead(F.col(start)).over(by_key)
-    return (events.withColumn("valid_to", nxt).where(F.col("_opens"))
+    events = previous_value(opened.unionByName(closers), keys, version, F.col(start),
+                            "valid_to", descending=True)
+    return (events.where(F.col("_opens"))
             .select(*keys, F.col(version).alias("from_version"),
                     F.col(start).alias("valid_from"), "valid_to", *tracked,
                     F.col("valid_to").isNull().alias("is_current")))
