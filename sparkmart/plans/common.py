@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmart.operators import changes
-from sparkmart.sources.tables import read_table, spread
+from sparkmart.sources.tables import read_table, spread, table_path
 from sparkmart.spec import Declaration, read_declaration
 
 # Load time stamped on the initial snapshots, as a UTC instant.
@@ -39,6 +39,26 @@ def wall_clock(value: datetime | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+# Configuration rows (mappings, declarations) read per file version: path, mtime and size.
+_CONFIG_CACHE: dict[tuple, object] = {}
+
+
+def file_signature(spark: SparkSession, path: str) -> tuple:
+    """Path, modification time and length of a stored file or folder, on any file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return (path, status.getModificationTime(), status.getLen())
+
+
+def cached_config(spark: SparkSession, path: str, what: str, load):
+    """``load()`` once per version of the configuration file at ``path``."""
+    key = (file_signature(spark, path), what)
+    if key not in _CONFIG_CACHE:
+        _CONFIG_CACHE[key] = load()
+    return _CONFIG_CACHE[key]
+
+
 def bare_name(table: str) -> str:
     """``public.app_users`` -> ``app_users``."""
     return table.rsplit(".", 1)[-1]
@@ -66,10 +86,12 @@ class Replication:
 
     @cached_property
     def mappings(self) -> list:
-        rows = self.mirror_table.limit(MAX_MAPPINGS + 1).collect()
-        if len(rows) > MAX_MAPPINGS:
-            raise ValueError("mirror configuration is too large")
-        return sorted(rows, key=lambda r: r.source_table)
+        def load():
+            rows = self.mirror_table.limit(MAX_MAPPINGS + 1).collect()
+            if len(rows) > MAX_MAPPINGS:
+                raise ValueError("mirror configuration is too large")
+            return sorted(rows, key=lambda r: r.source_table)
+        return cached_config(self.spark, table_path(self.base_dir, "mirror_tables"), "mappings", load)
 
     def mapping(self, destination: str):
         for m in self.mappings:
@@ -79,7 +101,9 @@ class Replication:
 
     def declaration(self, destination: str) -> Declaration:
         if destination not in self._declarations:
-            self._declarations[destination] = read_declaration(self.declared_columns, destination)
+            self._declarations[destination] = cached_config(
+                self.spark, table_path(self.base_dir, "declared_columns"), f"declaration:{destination}",
+                lambda: read_declaration(self.declared_columns, destination))
         return self._declarations[destination]
 
     def keys(self, destination: str) -> list[str]:
