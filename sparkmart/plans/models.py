@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions import date_id, word_lower
 from sparkmart.operators import checks, generate, models, resolve
 from sparkmart.plans.common import Replication, instant, utc
-from sparkmart.plans.replication import USERS, bookings_current, users_current
+from sparkmart.plans.replication import BOOKINGS, USERS, bookings_current, users_current
 from sparkmart.plans.storage import markets
 from sparkmart.sources.store import TableStore
 from sparkmart.sources.tables import read_table
@@ -95,6 +95,20 @@ def users_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
                                     VERSION, DELETED, "_start")
 
 
+def bookings_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type-2 history of bookings over status, amount, market and service time.
+
+    Built from the versioned bookings replica (snapshot and feed): each change of a tracked
+    column opens a new interval, a delete closes the open one.
+    """
+    rep = Replication(spark, base_dir)
+    keys = rep.keys(BOOKINGS)
+    hist = resolve.history(rep.candidates(BOOKINGS, extra=["commit_ts"]), keys)
+    hist = hist.withColumn("_start", F.coalesce(F.col("commit_ts"), instant(rep.load_time)))
+    return models.history_intervals(hist, keys, ["status", "amount", "market_code", "ts"],
+                                    VERSION, DELETED, "_start")
+
+
 # Declaration of the daily bookings model: its contract.
 DAILY_MODEL = Declaration("bookings_daily_market", (
     DeclaredColumn("date_id", "Int32", False, 1),
