@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.operators.resolve import null_safe_on
+from sparkmart.session import checkpointed
 
 _SLICE, _RN, _PREV, _CARRY = "__slice", "__rn", "__prev", "__carry"
 
@@ -29,8 +30,8 @@ def previous_value(df: DataFrame, keys: list[str], order: str, value: Column, na
     order_col = F.col(order).desc() if descending else F.col(order).asc()
     ranged = (df.withColumn("__v", value)
               .repartitionByRange(n, *[F.col(k) for k in keys], order_col)
-              .withColumn(_SLICE, F.spark_partition_id())
-              .checkpoint())
+              .withColumn(_SLICE, F.spark_partition_id()))
+    ranged = checkpointed(ranged)
     within_w = Window.partitionBy(*keys, _SLICE).orderBy(order_col)
     within = (ranged.withColumn(_PREV, F.lag("__v").over(within_w))
               .withColumn(_RN, F.row_number().over(within_w)))

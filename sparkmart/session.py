@@ -54,6 +54,13 @@ def _ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
+def checkpointed(df):
+    """``df`` written to the checkpoint folder, cutting its lineage; a lost executor only
+    costs recomputing from the stored copy."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the work root for one run of a job; runs never share one."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
