@@ -24,10 +24,12 @@ def spread(df: DataFrame) -> DataFrame:
     single file or row group) is dealt round-robin over all cores. Filters and column pruning
     still reach the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a session without direct access to its plan's partitions
+    return df if splits >= cores else df.repartition(cores)
 
 
 def table_schema(spark: SparkSession, base_dir: str, name: str) -> T.StructType:

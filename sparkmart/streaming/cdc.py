@@ -51,6 +51,7 @@ class MirrorStream(StreamJob):
     """
 
     prefix = "mirror"
+    trigger_interval = f"{IDLE_TIMEOUT_SECONDS} seconds"
 
     def __init__(self, rep, feed_path: str, root: str, checkpoint: str,
                  max_records: int = MAX_BATCH_RECORDS, files_per_trigger: int = 1):

@@ -46,6 +46,7 @@ class StreamJob:
     """A stream bound to its checkpoint: starting it twice returns the running query."""
 
     prefix = "stream"
+    trigger_interval = "60 seconds"  # micro-batch interval of a continuous run
 
     def __init__(self, spark: SparkSession, checkpoint: str):
         self.spark = spark
@@ -56,11 +57,17 @@ class StreamJob:
         raise NotImplementedError
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+        """Start the stream, or return it if it already runs for this checkpoint.
+
+        ``available_now`` processes what is there in bounded batches and stops; otherwise the
+        stream keeps running with a micro-batch every ``processing_time``.
+        """
         running = active_query(self.spark, self.name)
         if running is not None:
             return running
-        trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
-        return self.build(trigger)
+        if available_now and processing_time is None:
+            return self.build({"availableNow": True})
+        return self.build({"processingTime": processing_time or self.trigger_interval})
 
     def status(self) -> dict:
         q = active_query(self.spark, self.name)
