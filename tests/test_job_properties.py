@@ -3,15 +3,18 @@
 import math
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, spark_rows
 from sparkmart.functions import utc_date
-from sparkmart.operators import changes
+from sparkmart.operators import changes, mirror
+from sparkmart.operators.checks import ContractViolation, enforce_contract
 
 from sparkmart.plans import checks, feed, metrics, models, replication, storage
 from sparkmart.plans.common import Replication
 from sparkmart.sources import sorted_store
+from sparkmart.sources.store import TableStore
 from sparkmart.sources.tables import read_table
 
 
@@ -109,3 +112,30 @@ def test_delete_keeps_unknown_predicate_rows(spark, sf001):
     doomed = b.where((F.lower(F.trim("status")) == "cancelled") & (F.col("ts") < F.lit("2025-01-01").cast("timestamp_ntz")))
     assert out.count() == b.count() - doomed.count()
     assert out.where(F.col("ts").isNull()).count() == b.where(F.col("ts").isNull()).count()
+
+
+def test_batch_sync_writes_declared_columns_and_quarantine(spark, sf001, tmp_path):
+    rep = Replication(spark, sf001)
+    store = TableStore(spark)
+    result = mirror.sync_batch(rep, rep.feed, store, str(tmp_path / "stage"))
+    users = store.read("app_users")
+    bookings = store.read("bookings")
+    assert "password" not in users.columns and "note" not in bookings.columns
+    assert users.count() == rep.log("app_users").count()
+    quarantined = store.read("quarantine")
+    assert set(quarantined.columns) == {"table_name", "version", "reason"}
+    invalid = rep.feed.where(F.col("table_name").isin("public.app_users", "public.bookings",
+                                                      "public.audit_log") & ~changes.is_valid())
+    assert quarantined.count() == invalid.count()
+    dropped = {r.table_name: r.records for r in store.read("unpublished_records").collect()}
+    assert dropped == {"public.tmp_sessions": rep.feed.where("table_name = 'public.tmp_sessions'").count()}
+    assert result.counts.agg(F.sum("rows")).first()[0] == (
+        users.count() + bookings.count() + store.read("audit_log").count())
+
+
+def test_model_contract_refuses_nulls(spark):
+    bad = spark.createDataFrame([(None, "NL", 1, None, None, "r")],
+                                "date_id int, market string, n bigint, amount_total decimal(38,2), "
+                                "market_name string, _run_id string")
+    with pytest.raises(ContractViolation, match="date_id"):
+        enforce_contract(bad, models.DAILY_MODEL)
