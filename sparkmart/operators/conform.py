@@ -102,3 +102,21 @@ def zero_nulls(df: DataFrame, nullable: bool = False) -> DataFrame:
         return df
     return df.select(*[F.coalesce(F.col(f.name), zero_value(f.dataType)).alias(f.name)
                        for f in df.schema.fields])
+
+
+def unbounded_numerics(df: DataFrame, as_string: bool = False, scale: int = 18) -> DataFrame:
+    """Replication type policy for numerics without a declared precision.
+
+    Decimal columns wider than Spark can hold exactly are kept as text when ``as_string``;
+    otherwise they become ``decimal(38, scale)``, and values that do not fit become NULL.
+    """
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.DecimalType) or (isinstance(f.dataType, T.StringType)
+                                                     and f.metadata.get("numeric")):
+            out.append((c.cast("string") if as_string else c.try_cast(T.DecimalType(38, scale)))
+                       .alias(f.name))
+        else:
+            out.append(c)
+    return df.select(*out)

@@ -26,3 +26,24 @@ def row_counts(records: DataFrame, fields: list[T.StructField]) -> DataFrame:
                .select(*image_fields(F.col("before"), fields), F.lit(-1).alias("d")))
     return (added.unionByName(removed).groupBy(*names)
             .agg(F.sum("d").cast("bigint").alias("n")))
+
+
+# How a change finds its row, by replica identity: the key for default and index, the whole old
+# row for full, and no way at all for nothing (only inserts can be applied).
+IDENTITY_MODES = ("default", "index", "full", "nothing")
+
+
+def applicable(records: DataFrame, mode: str) -> DataFrame:
+    """Records a replica with the given identity can apply; ``nothing`` keeps inserts only."""
+    if mode not in IDENTITY_MODES:
+        raise ValueError(f"unknown replica identity {mode!r}")
+    return records.where(F.col("op") == "I") if mode == "nothing" else records
+
+
+def unapplicable(records: DataFrame, mode: str) -> DataFrame:
+    """Records the identity cannot apply, for the quarantine: updates and deletes under nothing."""
+    if mode not in IDENTITY_MODES:
+        raise ValueError(f"unknown replica identity {mode!r}")
+    if mode != "nothing":
+        return records.limit(0)
+    return records.where(F.col("op") != "I")

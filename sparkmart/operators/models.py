@@ -22,6 +22,12 @@ class SchemaChangeError(ValueError):
     """An incremental run whose source columns differ from the target's, in ``fail`` mode."""
 
 
+def schema_name(custom: str | None, default: str) -> str:
+    """The schema a model is published in: a custom name trimmed and used as it is (no prefix),
+    else the default."""
+    return custom.strip() if custom and custom.strip() else default
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a view other models can read by name."""
     df.createOrReplaceTempView(name)

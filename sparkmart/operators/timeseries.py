@@ -64,3 +64,15 @@ def gaps(samples: DataFrame, series: list[str], interval_s: float = 5.0,
             .where(span_us > F.lit(tolerance * interval_s * _US))
             .select(*series, "gap_start", "gap_end",
                     (F.round(span_us / F.lit(interval_s * _US), 0) - 1).cast("int").alias("missed")))
+
+
+def gauge_series(samples: DataFrame, series: list[str], start, end, step_s: int = 60,
+                 scale: float = 1.0) -> DataFrame:
+    """A gauge selected by time range, its last sample per step, divided by ``scale``.
+
+    Steps are whole multiples of ``step_s``; a step ``t`` takes the samples in ``(t - step, t]``.
+    """
+    chosen = samples.where((F.col("ts") >= F.lit(start)) & (F.col("ts") <= F.lit(end))
+                           & F.col("value").isNotNull())
+    return (chosen.groupBy(*series, step_of(F.col("ts"), step_s).alias("step_ts"))
+            .agg((F.max_by("value", "ts") / F.lit(scale)).alias("value")))
