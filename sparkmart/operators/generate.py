@@ -7,7 +7,7 @@ split across tasks.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +37,13 @@ def generated_value(row_id: Column, seed: int, field: T.StructField, clock: date
         v = (h % F.lit(2)) == 1
     elif isinstance(t, T.DateType):
         v = F.date_sub(F.lit(clock.date()), (h % F.lit(5 * 365)).cast("int"))
-    elif isinstance(t, (T.TimestampType, T.TimestampNTZType)):
-        clock_us = int(clock.timestamp() * 1_000_000)
-        v = F.timestamp_micros(F.lit(clock_us) - h % F.lit(_SPAN_US)).cast(t)
+    elif isinstance(t, T.TimestampNTZType):
+        base = F.lit(clock.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+        v = F.timestamp_add("MICROSECOND", -(h % F.lit(_SPAN_US)), base)
+    elif isinstance(t, T.TimestampType):
+        utc_clock = clock if clock.tzinfo else clock.replace(tzinfo=timezone.utc)
+        clock_us = int(utc_clock.timestamp() * 1_000_000)
+        v = F.timestamp_micros(F.lit(clock_us) - h % F.lit(_SPAN_US))
     else:
         raise ValueError(f"cannot generate {t.simpleString()}")
     if nullable:

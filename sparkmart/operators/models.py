@@ -43,8 +43,11 @@ def incremental_append(store, name: str, source: DataFrame, cursor: str) -> Data
     """Append the source rows past the target's high-water mark; the first run builds all."""
     if not store.exists(name):
         return store.replace(name, source)
-    mark = store.read(name).agg(F.max(cursor)).first()[0]
-    fresh = source if mark is None else source.where(F.col(cursor) > F.lit(mark))
+    target = store.read(name)
+    # The mark stays in Spark's own text form, so no time zone is applied on the way back.
+    mark = target.agg(F.max(cursor).cast("string")).first()[0]
+    mark_type = target.schema[cursor].dataType
+    fresh = source if mark is None else source.where(F.col(cursor) > F.lit(mark).cast(mark_type))
     return store.append(name, fresh)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows, spark_rows
 from sparkmart.operators import resolve
+from sparkmart.operators.changes import is_valid
 from sparkmart.plans import mirror as mirror_jobs
 from sparkmart.plans.common import Replication
 from sparkmart.plans.models import new_booking_rows
@@ -125,3 +126,22 @@ def test_rollup_stream_counts_late_samples_once(spark, sf001, work):
     clean = samples.where(F.col("value").isNotNull()).dropDuplicates(["container", "metric", "ts"])
     expected = rollup.minute_rollup(clean).select(*rollup.KEYS, "n", "max_value", "last_value")
     assert_same_rows(spark_rows(job.result())[1], spark_rows(expected)[1], "rollup")
+
+
+def test_start_is_idempotent_and_stream_can_be_stopped(spark, sf001, work):
+    landing = os.path.join(work, "feed3")
+    land(spark, read_table(spark, sf001, "change_feed"), landing, 2, "synced_at")
+    rep = Replication(spark, sf001)
+    job = MirrorStream(rep, landing, os.path.join(work, "mirror3"), os.path.join(work, "mirror3-cp"))
+    first = job.start(available_now=False, processing_time="1 second")
+    try:
+        again = MirrorStream(rep, landing, os.path.join(work, "mirror3"),
+                             os.path.join(work, "mirror3-cp")).start(available_now=False)
+        assert again.id == first.id
+        first.processAllAvailable()
+        assert job.status()["active"] is True
+    finally:
+        job.stop()
+    assert job.status()["active"] is False
+    assert job.counts().agg(F.sum("rows")).first()[0] == rep.feed.where(
+        F.col("table_name") != "public.tmp_sessions").where(is_valid()).count()
