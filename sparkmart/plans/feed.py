@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmart.functions import utc_date, utc_hour
-from sparkmart.operators import changes
+from sparkmart.operators import changes, heavy
 from sparkmart.sources.tables import read_table
 
 _US = 1_000_000
@@ -58,14 +58,10 @@ def approx_distinct_bookers_daily(spark: SparkSession, base_dir: str, rsd: float
 def approx_heavy_keys(spark: SparkSession, base_dir: str, threshold: float = 0.01) -> DataFrame:
     """Keys receiving at least ``threshold`` of all keyed change records, with their share.
 
-    Counts are combined on the map side before the shuffle, so a hot key costs one row per task.
+    Each task nominates the keys heavy within its own records; only the nominees are counted,
+    so the full key space is never shuffled.
     """
     feed = read_table(spark, base_dir, "change_feed", ["table_name", "row_key"])
     keyed = feed.where(F.col("row_key").isNotNull())
-    total = keyed.count()
-    if total == 0:
-        return spark.createDataFrame([], "table_name string, row_key bigint, share double")
-    counts = keyed.groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("c"))
-    return (counts.where(F.col("c") >= F.lit(threshold * total))
-            .select("table_name", "row_key",
-                    (F.col("c") / F.lit(float(total))).cast(T.DoubleType()).alias("share")))
+    return (heavy.heavy_keys(keyed, ["table_name", "row_key"], threshold)
+            .select("table_name", "row_key", F.col("share").cast(T.DoubleType())))

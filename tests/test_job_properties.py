@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows, spark_rows
 from sparkmart.functions import utc_date
-from sparkmart.operators import changes, mirror
+from sparkmart.operators import changes, heavy, mirror
 from sparkmart.operators.checks import ContractViolation, enforce_contract
 
 from sparkmart.plans import checks, feed, metrics, models, replication, storage
@@ -139,3 +139,11 @@ def test_model_contract_refuses_nulls(spark):
                                 "market_name string, _run_id string")
     with pytest.raises(ContractViolation, match="date_id"):
         enforce_contract(bad, models.DAILY_MODEL)
+
+
+def test_heavy_keys_equal_exact_counts_over_many_partitions(spark):
+    rows = [("t", 1)] * 300 + [("t", 2)] * 25 + [("u", k) for k in range(3, 2000)]
+    df = spark.createDataFrame(rows, "table_name string, row_key long").repartition(13)
+    got = {(r.table_name, r.row_key): r.share for r in heavy.heavy_keys(df, ["table_name", "row_key"], 0.01).collect()}
+    total = len(rows)
+    assert got == {("t", 1): 300 / total, ("t", 2): 25 / total}
