@@ -79,9 +79,24 @@ class MirrorStream(StreamJob):
         return (source.writeStream.queryName(self.name).foreachBatch(self.process)
                 .option("checkpointLocation", self.checkpoint).trigger(**trigger).start())
 
+    def load_snapshots(self) -> None:
+        """Write the initial snapshot of every mirrored table that takes one, before streaming.
+
+        Snapshot rows carry version 0, so any change from the feed beats them. Loading again
+        overwrites the same snapshot partition.
+        """
+        for m in self.rep.mappings:
+            if m.do_snapshot:
+                _write_batch(self.rep.snapshot(m.destination_table),
+                             f"{self.root}/{m.destination_table}", "snapshot")
+
     def replica(self, destination: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{destination}").drop("_batch")
 
+    def current(self, destination: str) -> DataFrame:
+        """Live rows of a keyed replica, resolved on read."""
+        return resolve.current(self.replica(destination), self.rep.keys(destination))
+
     def counts(self) -> DataFrame:
         return (self.spark.read.parquet(f"{self.root}/_counts").groupBy("destination_table", "op")
                 .agg(F.sum("rows").cast("bigint").alias("rows")))

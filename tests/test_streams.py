@@ -145,3 +145,14 @@ def test_start_is_idempotent_and_stream_can_be_stopped(spark, sf001, work):
     assert job.status()["active"] is False
     assert job.counts().agg(F.sum("rows")).first()[0] == rep.feed.where(
         F.col("table_name") != "public.tmp_sessions").where(is_valid()).count()
+
+
+def test_snapshot_then_stream_gives_current_state(spark, sf001, work):
+    rep = Replication(spark, sf001)
+    landing = os.path.join(work, "feed4")
+    land(spark, read_table(spark, sf001, "change_feed"), landing, 3, "synced_at")
+    job = MirrorStream(rep, landing, os.path.join(work, "mirror4"), os.path.join(work, "mirror4-cp"))
+    job.load_snapshots()
+    job.run_to_end()
+    expected = resolve.current(rep.candidates("app_users"), ["user_id"])
+    assert_same_rows(spark_rows(job.current("app_users"))[1], spark_rows(expected)[1], "current")
