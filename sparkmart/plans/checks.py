@@ -16,6 +16,13 @@ from sparkmart.spec import SYNCED_AT
 # Booking statuses the data tests accept.
 ACCEPTED_STATUSES = ["confirmed", "pending", "cancelled", "refunded"]
 
+# The named jobs of this module, each a function of (spark, base_dir).
+JOBS = (
+    "contract_violations",
+    "quality_test_run",
+    "source_freshness",
+)
+
 
 def contract_violations(spark: SparkSession, base_dir: str, tables=("app_users", "bookings")) -> DataFrame:
     """Per declared column of each table: present, type matches, and null violations."""

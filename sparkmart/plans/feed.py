@@ -12,6 +12,15 @@ from sparkmart.sources.tables import read_table
 
 _US = 1_000_000
 
+# The named jobs of this module, each a function of (spark, base_dir).
+JOBS = (
+    "feed_lag_by_table_hour",
+    "feed_volume_by_table_day",
+    "top_changed_keys",
+    "approx_distinct_bookers_daily",
+    "approx_heavy_keys",
+)
+
 
 def feed_lag_by_table_hour(spark: SparkSession, base_dir: str, late_after_s: float = 3600.0) -> DataFrame:
     """Replication lag per source table and UTC commit hour, over every record."""

@@ -13,6 +13,16 @@ CPU = "cpu_seconds_total"
 MEMORY = "memory_rss_bytes"
 BYTES_PER_MB = 1_000_000.0
 
+# The named jobs of this module, each a function of (spark, base_dir).
+JOBS = (
+    "cpu_rate_per_sample",
+    "container_dashboard",
+    "container_restarts",
+    "scrape_gaps",
+    "memory_daily_peaks",
+    "approx_memory_quantiles",
+)
+
 
 def _samples(spark, base_dir, metric: str | None = None, keep_null_values: bool = False) -> DataFrame:
     s = read_table(spark, base_dir, "metric_samples", ["ts", "container", "metric", "value"])

@@ -21,6 +21,21 @@ from sparkmart.spec import DELETED, SYNCED_AT, VERSION, Declaration, DeclaredCol
 
 KEY = ["booking_id"]
 
+# The named jobs of this module, each a function of (spark, base_dir).
+JOBS = (
+    "bookings_incremental_append",
+    "bookings_incremental_upsert",
+    "bookings_schema_change",
+    "bookings_range_backfill",
+    "users_history_intervals",
+    "bookings_model_run",
+    "model_selection_run",
+    "clone_bookings_changes",
+    "generate_users",
+    "snapshot_diff_feed",
+    "bookings_status_history",
+)
+
 
 def _extract(spark, base_dir, keep_channel: bool = False) -> DataFrame:
     batch = read_table(spark, base_dir, "booking_batch")

@@ -19,6 +19,23 @@ from sparkmart.spec import DELETED, SYNCED_AT, VERSION
 
 USERS, BOOKINGS, AUDIT = "app_users", "bookings", "audit_log"
 
+# The named jobs of this module, each a function of (spark, base_dir).
+JOBS = (
+    "users_live_by_country_day",
+    "users_current",
+    "users_history",
+    "users_latest_versions",
+    "users_replica_log",
+    "snapshot_users",
+    "snapshot_bookings",
+    "bookings_current",
+    "users_key_updates",
+    "users_as_of",
+    "users_resync",
+    "bookings_apply_batch",
+    "daily_batch_fold",
+)
+
 
 def _live_columns(df: DataFrame) -> DataFrame:
     return df.drop(DELETED)

@@ -22,6 +22,19 @@ USERS_CURRENT_COLUMNS = ["user_id", "username", "email", "age", "country", "crea
 # How a booking status decodes into a status group; anything else is 'other'.
 STATUS_GROUPS = {"pending": "open", "confirmed": "done", "cancelled": "void", "refunded": "void"}
 
+# The named jobs of this module, each a function of (spark, base_dir).
+JOBS = (
+    "bookings_date_keys",
+    "users_masked_model",
+    "users_json_text",
+    "api_records_export",
+    "bookings_param_query",
+    "bookings_users_join",
+    "user_booking_counts_outer",
+    "bookings_subtotals",
+    "orphan_bookings",
+)
+
 
 def status_group(c) -> F.Column:
     s = word_lower(c)

@@ -21,6 +21,18 @@ from sparkmart.spec import SYSTEM_COLUMNS
 BOOKING_COLUMNS = ["booking_id", "user_id", "market_code", "ts", "amount", "currency", "status",
                    "note", "modified_at"]
 
+# The named jobs of this module, each a function of (spark, base_dir).
+JOBS = (
+    "bookings_append_load",
+    "bookings_reload",
+    "bookings_sorted_store",
+    "delete_cancelled_bookings",
+    "bookings_conform",
+    "users_fill_defaults",
+    "users_replica_zero_nulls",
+    "seed_markets_load",
+)
+
 
 def bookings_append_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the second bookings extract to a table created from bookings, by column name.

@@ -18,6 +18,14 @@ from sparkmart.streaming.cdc import MirrorStream, ReplicaStateStream
 from sparkmart.streaming.rollup import MetricsRollupStream
 from sparkmart.streaming.upsert import UpsertStream
 
+# The named jobs of this module, each a function of (spark, base_dir).
+JOBS = (
+    "mirror_stream_sync",
+    "bookings_current_stream",
+    "bookings_stream_upsert",
+    "metrics_stream_minutely",
+)
+
 
 def mirror_stream_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replicas kept current from the change feed read as a stream; replica rows per table and op."""
