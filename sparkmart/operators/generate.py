@@ -69,7 +69,8 @@ def generate_rows(spark: SparkSession, n: int, key: str, fields: list[T.StructFi
 
 
 def clone_rows(df: DataFrame, include: list[str] | None = None, exclude: list[str] | None = None,
-               aliases: dict[str, str] | None = None, overrides: dict[str, Column] | None = None) -> DataFrame:
+               aliases: dict[str, str] | None = None,
+               overrides: dict[str, Column] | None = None) -> DataFrame:
     """Copy rows: keep ``include`` columns, drop ``exclude``, rename by ``aliases``, then override."""
     out = df.select(*include) if include else df
     if exclude:

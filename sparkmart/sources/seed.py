@@ -60,9 +60,10 @@ def load_seed(lines: DataFrame, column_types: dict[str, T.DataType], sep: str =
     fields = data.select("line_no", split_outside_quotes(F.col("line"), sep).alias("f"))
     raw = [unquote(F.get(F.col("f"), i)).alias(n) for i, n in enumerate(names)]
     parsed = fields.select("line_no", F.size("f").alias("_n"), *raw)
-    typed = [parse_value(F.col(n), column_types.get(n, T.StringType())).alias(n) for n in names]
-    bad_value = [F.when(F.col(n).isNotNull() & parse_value(F.col(n), column_types.get(n, T.StringType())).isNull(),
-                        F.lit(f"{n} is not a {column_types.get(n, T.StringType()).simpleString()}"))
+    types = {n: column_types.get(n, T.StringType()) for n in names}
+    typed = [parse_value(F.col(n), types[n]).alias(n) for n in names]
+    bad_value = [F.when(F.col(n).isNotNull() & parse_value(F.col(n), types[n]).isNull(),
+                        F.lit(f"{n} is not a {types[n].simpleString()}"))
                  for n in names]
     reason = F.when(F.col("_n") != len(names),
                     F.concat(F.lit(f"expected {len(names)} fields, found "), F.col("_n").cast("string")))
