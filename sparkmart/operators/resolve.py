@@ -76,3 +76,29 @@ def apply_batch(state: DataFrame, batch: DataFrame, keys: list[str],
     untouched = state.join(touched, null_safe_on(state, touched, keys), "left_anti")
     hit = state.join(touched, null_safe_on(state, touched, keys), "left_semi")
     return top_per_key(hit.unionByName(batch), keys, primary).unionByName(untouched)
+
+
+BUCKET = "_bucket"
+
+
+def key_bucket(keys: list[str], buckets: int):
+    """Hash bucket of a key, for storing state so that a batch rewrites only its buckets."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def fold_into_store(store, name: str, batch: DataFrame, keys: list[str], buckets: int,
+                    primary: list[str] | None = None) -> DataFrame:
+    """Fold a batch into state stored in ``store`` bucketed by key hash; returns the state.
+
+    Only the buckets the batch touches are read (partition pruning) and rewritten; each is
+    written to a new folder and then repointed. The touched bucket numbers, at most ``buckets``
+    of them, are read to the driver.
+    """
+    batch = batch.withColumn(BUCKET, key_bucket(keys, buckets))
+    touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+    if not touched:
+        return store.read(name)
+    state = store.read(name)
+    hit = state.where(F.col(BUCKET).isin(*touched))
+    merged = top_per_key(hit.unionByName(batch.select(*state.columns)), keys + [BUCKET], primary)
+    return store.replace_partitions(name, merged, BUCKET, touched)

@@ -178,23 +178,25 @@ def users_resync(spark: SparkSession, base_dir: str,
 # -- merges ------------------------------------------------------------------------------------
 
 def bookings_apply_batch(spark: SparkSession, base_dir: str,
-                         cut: datetime = utc("2025-03-16 00:00:00")) -> DataFrame:
+                         cut: datetime = utc("2025-03-16 00:00:00"),
+                         buckets: int = 64) -> DataFrame:
     """Fold the booking changes that arrived from ``cut`` on into the state stored before it.
 
-    The state is written first, then the merged state is written to a new folder and the table
-    repointed, so a failed merge leaves the old state readable. Tombstones stay in the state.
+    The state is stored bucketed by key hash, tombstones kept. The batch reads and rewrites only
+    the buckets it touches: each is written to a new folder and then repointed, so a failed
+    merge leaves the old state readable and untouched buckets are never rewritten.
     """
     rep = Replication(spark, base_dir)
     keys = rep.keys(BOOKINGS)
     cut_ts = instant(cut)
-    snap = rep.snapshot(BOOKINGS)
     log = rep.log(BOOKINGS)
     store = TableStore(spark)
-    state = store.replace(BOOKINGS, resolve.latest(
-        snap.unionByName(log.where(F.col(SYNCED_AT) < cut_ts)), keys))
-    batch = log.where(F.col(SYNCED_AT) >= cut_ts)
-    new_state = store.replace(BOOKINGS, resolve.apply_batch(state, batch, keys))
-    return typed_bookings(new_state)
+    stored = resolve.latest(rep.snapshot(BOOKINGS).unionByName(log.where(F.col(SYNCED_AT) < cut_ts)), keys)
+    store.replace(BOOKINGS, stored.withColumn(resolve.BUCKET, resolve.key_bucket(keys, buckets)),
+                  partition_by=[resolve.BUCKET])
+    new_state = resolve.fold_into_store(store, BOOKINGS, log.where(F.col(SYNCED_AT) >= cut_ts),
+                                        keys, buckets)
+    return typed_bookings(new_state.drop(resolve.BUCKET))
 
 
 def daily_batch_fold(spark: SparkSession, base_dir: str) -> DataFrame:

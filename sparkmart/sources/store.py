@@ -112,6 +112,40 @@ class TableStore:
         return self.read(name)
 
 
+    def replace_partitions(self, name: str, df: DataFrame, partition_col: str,
+                           values: list) -> DataFrame:
+        """Give the partitions ``values`` of a partitioned table the rows of ``df``.
+
+        ``df`` holds the complete new contents of exactly those partitions. They are written to
+        a new folder first; then each partition is pointed at its new folder (or added), so a
+        failure before a partition is repointed leaves that partition's old rows readable, and
+        untouched partitions are never rewritten.
+        """
+        folder = self._new_folder(name)
+        df.write.mode("errorifexists").partitionBy(partition_col).parquet(folder)
+        if not self.exists(name):
+            self.spark.catalog.createTable(f"{self.database}.{name}", path=folder, source="parquet")
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+            return self.read(name)
+        existing = {r[0].split("=", 1)[1]
+                    for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()}
+        written = self.spark.read.parquet(folder).select(partition_col).distinct().collect()
+        present = {str(r[0]) for r in written}
+        for v in values:
+            spec = f"{partition_col}={v!r}" if isinstance(v, str) else f"{partition_col}={v}"
+            location = f"{folder}/{partition_col}={v}"
+            if str(v) in present:
+                if str(v) in existing:
+                    self.spark.sql(f"ALTER TABLE {self.qualified(name)} PARTITION ({spec}) "
+                                   f"SET LOCATION '{location}'")
+                else:
+                    self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD PARTITION ({spec}) "
+                                   f"LOCATION '{location}'")
+            elif str(v) in existing:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP PARTITION ({spec})")
+        return self.read(name)
+
+
 def align_to(df: DataFrame, schema) -> DataFrame:
     """Select the columns of ``schema`` from ``df`` by name, cast strictly to the target types."""
     missing = [f.name for f in schema.fields if f.name not in df.columns]
