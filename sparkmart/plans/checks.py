@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.operators import checks, resolve
+from sparkmart.operators import checks, mirror, resolve
 from sparkmart.plans.common import Replication, instant, utc
 from sparkmart.plans.replication import BOOKINGS, USERS, typed_bookings
 from sparkmart.sources.tables import read_table
@@ -57,25 +57,25 @@ def quality_test_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_freshness(spark: SparkSession, base_dir: str,
                      as_of: datetime = utc("2025-03-31 06:00:00"),
                      warn_after: int = 43_200, error_after: int = 86_400) -> DataFrame:
-    """Age of each replica's newest loaded row at ``as_of`` against warn and error limits."""
+    """Age of each replica's newest loaded row at ``as_of`` against warn and error limits.
+
+    One pass over the feed gives every replica's newest arrival up to ``as_of``; a snapshot
+    counts as loaded at its load time when its source has rows.
+    """
     rep = Replication(spark, base_dir)
     cut = instant(as_of)
-    parts = []
+    routed = mirror.route(rep.feed, rep.mappings).where(F.col("reason").isNull())
+    loads = routed.select("destination_table", F.col("synced_at").alias(SYNCED_AT))
     for m in rep.mappings:
-        dest = m.destination_table
-        if rep.has_snapshot(dest):
-            snap = rep.source_table(dest).select(instant(rep.load_time).alias(SYNCED_AT))
-            rows = snap.unionByName(rep.records(dest).select(F.col("synced_at").alias(SYNCED_AT)))
-        else:
-            rows = rep.records(dest).select(F.col("synced_at").alias(SYNCED_AT))
-        parts.append(rows.where(F.col(SYNCED_AT) <= cut)
-                     .agg(F.max(SYNCED_AT).alias("loaded_at"))
-                     .select(F.lit(dest).alias("destination_table"), "loaded_at"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        if rep.has_snapshot(m.destination_table):
+            snap = rep.source_table(m.destination_table).limit(1).select(
+                F.lit(m.destination_table).alias("destination_table"),
+                instant(rep.load_time).alias(SYNCED_AT))
+            loads = loads.unionByName(snap)
+    newest = (loads.where(F.col(SYNCED_AT) <= cut).groupBy("destination_table")
+              .agg(F.max(SYNCED_AT).alias("loaded_at")))
+    tables = rep.mirror_table.select("destination_table").distinct()
+    out = tables.join(newest, "destination_table", "left")
     age = F.floor((F.unix_micros(cut) - F.unix_micros(F.col("loaded_at"))) / F.lit(1_000_000))
     return out.select("destination_table", "loaded_at", age.cast("bigint").alias("age_seconds"),
                       checks.freshness_status(age, warn_after, error_after).alias("status"))
-
-
