@@ -15,6 +15,7 @@ from sparkmart.functions.values import amount_decimal
 from sparkmart.operators import changes, resolve
 from sparkmart.plans.common import SNAPSHOT_LOAD_TIME, Replication, instant, utc
 from sparkmart.sources.store import TableStore
+from sparkmart.sources.tables import bucket_count, table_path
 from sparkmart.spec import DELETED, SYNCED_AT, VERSION
 
 USERS, BOOKINGS, AUDIT = "app_users", "bookings", "audit_log"
@@ -179,13 +180,16 @@ def users_resync(spark: SparkSession, base_dir: str,
 
 def bookings_apply_batch(spark: SparkSession, base_dir: str,
                          cut: datetime = utc("2025-03-16 00:00:00"),
-                         buckets: int = 64) -> DataFrame:
+                         buckets: int | None = None) -> DataFrame:
     """Fold the booking changes that arrived from ``cut`` on into the state stored before it.
 
-    The state is stored bucketed by key hash, tombstones kept. The batch reads and rewrites only
-    the buckets it touches: each is written to a new folder and then repointed, so a failed
-    merge leaves the old state readable and untouched buckets are never rewritten.
+    The state is stored bucketed by key hash, tombstones kept; the bucket count follows the
+    size of the source table (about 256 MB per bucket). The batch reads and rewrites only the
+    buckets it touches: each is written to a new folder and then repointed, so a failed merge
+    leaves the old state readable and untouched buckets are never rewritten.
     """
+    if buckets is None:
+        buckets = bucket_count(spark, table_path(base_dir, "bookings"))
     rep = Replication(spark, base_dir)
     keys = rep.keys(BOOKINGS)
     cut_ts = instant(cut)

@@ -129,8 +129,7 @@ class TableStore:
             return self.read(name)
         existing = {r[0].split("=", 1)[1]
                     for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()}
-        written = self.spark.read.parquet(folder).select(partition_col).distinct().collect()
-        present = {str(r[0]) for r in written}
+        present = set(_partition_values(self.spark, folder, partition_col))
         for v in values:
             spec = f"{partition_col}={v!r}" if isinstance(v, str) else f"{partition_col}={v}"
             location = f"{folder}/{partition_col}={v}"
@@ -159,3 +158,13 @@ def align_to(df: DataFrame, schema) -> DataFrame:
         else:
             cols.append(df[f.name].cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def _partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """Values of the ``column=value`` sub-folders of a partitioned folder, by listing it."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(base)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]

@@ -35,3 +35,17 @@ def spread(df: DataFrame) -> DataFrame:
 def table_schema(spark: SparkSession, base_dir: str, name: str) -> T.StructType:
     """Schema of a stored table, from the file footers only."""
     return spark.read.parquet(table_path(base_dir, name)).schema
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a file or folder, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def bucket_count(spark: SparkSession, path: str, target_bytes: int = 256 * 1024 * 1024,
+                 max_buckets: int = 4096) -> int:
+    """Hash buckets for state derived from the table at ``path``: about ``target_bytes`` each."""
+    return max(1, min(max_buckets, -(-stored_bytes(spark, path) // target_bytes)))
