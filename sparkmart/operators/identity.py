@@ -28,6 +28,14 @@ def row_counts(records: DataFrame, fields: list[T.StructField]) -> DataFrame:
             .agg(F.sum("d").cast("bigint").alias("n")))
 
 
+def as_rows(counted: DataFrame, count_col: str = "n") -> DataFrame:
+    """The multiset as rows again: each distinct row repeated ``n`` times (``n`` > 0)."""
+    cols = [c for c in counted.columns if c != count_col]
+    return (counted.where(F.col(count_col) > 0)
+            .select(*cols, F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))).alias("_copy"))
+            .drop("_copy"))
+
+
 # How a change finds its row, by replica identity: the key for default and index, the whole old
 # row for full, and no way at all for nothing (only inserts can be applied).
 IDENTITY_MODES = ("default", "index", "full", "nothing")

@@ -4,6 +4,7 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkmart.operators import conform, identity, models, timeseries
 
@@ -41,3 +42,11 @@ def test_schema_name():
     assert models.schema_name("  marts ", "analytics") == "marts"
     assert models.schema_name(None, "analytics") == "analytics"
     assert models.schema_name("  ", "analytics") == "analytics"
+
+
+def test_multiset_counts_round_trip(spark):
+    rows = [("a", None), ("a", None), ("b", "x"), ("a", None)]
+    df = spark.createDataFrame(rows, "k string, v string")
+    counted = df.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    back = identity.as_rows(counted)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: (r[0], r[1] or ""))
