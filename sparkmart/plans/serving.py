@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions import apply_masking, date_id, json_string, row_json, word_lower
-from sparkmart.operators import resolve
+from sparkmart.operators import aggregate, resolve
 from sparkmart.plans.common import Replication
 from sparkmart.plans.replication import BOOKINGS, USERS, bookings_current, typed_bookings, users_current
 from sparkmart.session import run_folder
@@ -126,12 +126,10 @@ def bookings_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
     b = bookings_current(spark, base_dir).select(
         F.upper(F.trim("market_code")).alias("market"), "currency",
         F.lower(F.trim("status")).alias("status"), "amount")
-    return (b.rollup("market", "currency", "status")
-            .agg(F.count(F.lit(1)).alias("n"), F.try_sum("amount").alias("amount_total"),
-                 F.grouping_id().alias("gid"))
-            .select("market", "currency", "status",
-                    F.bit_count("gid").cast("int").alias("level"), "n",
-                    F.col("amount_total").cast("decimal(38,2)").alias("amount_total")))
+    out = aggregate.subtotals(b, ["market", "currency", "status"],
+                              [F.count(F.lit(1)).alias("n"),
+                               F.try_sum("amount").cast("decimal(38,2)").alias("amount_total")])
+    return out.select("market", "currency", "status", "level", "n", "amount_total")
 
 
 def orphan_bookings(spark: SparkSession, base_dir: str) -> DataFrame:

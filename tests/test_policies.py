@@ -6,7 +6,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmart.operators import conform, identity, models, timeseries
+from sparkmart.operators import aggregate, conform, identity, models, timeseries
 
 T0 = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -50,3 +50,16 @@ def test_multiset_counts_round_trip(spark):
     counted = df.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
     back = identity.as_rows(counted)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: (r[0], r[1] or ""))
+
+
+def test_subtotal_modes(spark):
+    df = spark.createDataFrame([("x", "p", 1), ("x", None, 2), ("y", "q", 3)], "a string, b string, v int")
+    aggs = [F.sum("v").alias("s")]
+    rollup = aggregate.subtotals(df, ["a", "b"], aggs)
+    assert sorted(r.level for r in rollup.collect()) == [0, 0, 0, 1, 1, 2]
+    assert rollup.where("level = 0 and a = 'x' and b is null").first().s == 2
+    assert rollup.where("level = 2").first().s == 6
+    cube = aggregate.subtotals(df, ["a", "b"], aggs, mode="cube")
+    assert cube.where("level = 1").count() == 2 + 3
+    sets = aggregate.subtotals(df, ["a", "b"], aggs, mode="sets", sets=[["a"], []])
+    assert sorted((r.a, r.level, r.s) for r in sets.collect() if r.a) == [("x", 1, 3), ("y", 1, 3)]
