@@ -195,7 +195,8 @@ def run_models(spark: SparkSession, project: list[Model], select: set[str], stor
     """Run the selected models and everything they depend on, in dependency order.
 
     Each model reads its inputs by name from the models built before it. Returns one row per
-    model run: name, materialization and rows stored.
+    model run: name, materialization and rows stored (NULL for views, which store nothing and
+    would have to be recomputed to be counted).
     """
     by_name = {m.name: m for m in project}
     needed, todo = set(), list(select)
@@ -222,7 +223,7 @@ def run_models(spark: SparkSession, project: list[Model], select: set[str], stor
             raise ValueError(f"unknown materialization {m.materialized!r} of {name}")
         built[name] = out
         report.append((name, m.materialized, run_id))
-    rows = [(n, mat, rid, built[n].count()) for n, mat, rid in report]
+    rows = [(n, mat, rid, None if mat == "view" else built[n].count()) for n, mat, rid in report]
     return spark.createDataFrame(rows, "model string, materialized string, run_id string, rows bigint")
 
 
