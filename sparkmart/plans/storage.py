@@ -120,7 +120,8 @@ MARKET_TYPES = {"market_code": T.StringType(), "market_name": T.StringType(),
 
 def markets(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected lines of the markets seed file."""
-    lines = read_table(spark, base_dir, "seed_lines").where(F.col("file_name") == "markets.csv")
+    lines = (read_table(spark, base_dir, "seed_lines").where(F.col("file_name") == "markets.csv")
+             .dropDuplicates(["file_name", "line_no"]))  # rows equal in file and line are copies
     return seed.load_seed(lines, MARKET_TYPES, sep=";")
 
 
