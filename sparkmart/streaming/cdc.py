@@ -23,18 +23,20 @@ IDLE_TIMEOUT_SECONDS = 60
 def bounded_parts(df: DataFrame, max_records: int) -> list[DataFrame]:
     """Split a micro-batch into parts of at most ``max_records`` rows each.
 
-    Parts are hash buckets of whole records, so the same batch always splits the same way. The
-    bucket sizes are checked, and the split is refined until every part fits.
+    Parts are hash buckets of each record and its position in the batch, so identical copies
+    spread too, and a batch replayed from the same files splits the same way. The bucket sizes
+    are checked, and the split is refined until every part fits.
     """
     n = df.count()
     if n <= max_records:
         return [df]
+    df = df.withColumn("__pos", F.monotonically_increasing_id())
     k = math.ceil(n / (max_records * 0.9))
     while True:
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(k))
         sizes = df.groupBy(bucket.alias("b")).count().collect()
         if max(r["count"] for r in sizes) <= max_records:
-            return [df.where(bucket == i) for i in range(k)]
+            return [df.where(bucket == i).drop("__pos") for i in range(k)]
         k *= 2
 
 

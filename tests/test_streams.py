@@ -156,3 +156,9 @@ def test_snapshot_then_stream_gives_current_state(spark, sf001, work):
     job.run_to_end()
     expected = resolve.current(rep.candidates("app_users"), ["user_id"])
     assert_same_rows(spark_rows(job.current("app_users"))[1], spark_rows(expected)[1], "current")
+
+
+def test_bounded_parts_spread_identical_copies(spark):
+    df = spark.range(0, 3000).select(F.lit(7).alias("x")).persist()
+    parts = bounded_parts(df, 1000)
+    assert all(p.count() <= 1000 for p in parts) and sum(p.count() for p in parts) == 3000
