@@ -93,7 +93,7 @@ def range_slice(ts: Column, range_min: datetime, size_days: int) -> Column:
     """Slice number of a time: ``floor((ts - range_min) / size)``."""
     size_us = size_days * 86_400_000_000
     lo = F.lit(range_min.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    delta = F.unix_micros(ts.cast("timestamp")) - F.unix_micros(lo.cast("timestamp"))
+    delta = F.timestamp_diff("MICROSECOND", lo, ts)  # wall-clock difference, no time zone
     return F.floor(delta / F.lit(size_us)).cast("int")
 
 
