@@ -33,12 +33,6 @@ def instant(value: datetime | str) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def wall_clock(value: datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal for a wall-clock time."""
-    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S")
-    return F.lit(text).cast("timestamp_ntz")
-
-
 # Configuration rows (mappings, declarations) read per file version: path, mtime and size.
 _CONFIG_CACHE: dict[tuple, object] = {}
 
