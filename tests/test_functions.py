@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmart.functions import (apply_masking, date_id, full_mask, json_string, null_mask,
-                                 row_json, static_mask)
+                                 row_json, static_mask, utc_date, utc_hour, utc_minute)
 from sparkmart.functions.values import amount_decimal, code_upper
 
 
@@ -58,3 +58,19 @@ def test_amount_decimal(spark):
 def test_code_upper(spark):
     df = spark.createDataFrame([(" nl ",), ("NL",), ("",), ("  ",), (None,)], "c string")
     assert [r.c for r in df.select(code_upper("c").alias("c")).collect()] == ["NL", "NL", None, None, None]
+
+
+def test_utc_buckets_ignore_the_session_zone(spark):
+    instant = dt.datetime(2025, 3, 1, 23, 30, 15, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(instant,)], "ts timestamp")
+    seen = []
+    try:
+        for tz in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            r = df.select(utc_date("ts").alias("d"), F.unix_micros(utc_hour("ts")).alias("h"),
+                          F.unix_micros(utc_minute("ts")).alias("m")).first()
+            seen.append((r.d, r.h, r.m))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    hour_us = int(instant.replace(minute=0, second=0).timestamp() * 1_000_000)
+    assert seen == [(dt.date(2025, 3, 1), hour_us, hour_us + 30 * 60_000_000)] * 3
