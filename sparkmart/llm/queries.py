@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import toxicity
+from . import quality_model, quality_rules, secret_scan, toxicity
 from .words import held_out
 
 
@@ -18,3 +18,54 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = documents.select("doc_id", unseen.alias("held_out"),
                               toxicity.toxicity(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the labels outside a held-out quarter."""
+    documents = read_table(spark, base_dir, "documents")
+    unseen = held_out("doc_id", 4, 2)
+    model = quality_model.fit(documents, read_table(spark, base_dir, "labels"), ~unseen)
+    scored = documents.select("doc_id", unseen.alias("held_out"),
+                              quality_model.quality(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality_model.GOOD).cast("int"))
+
+
+def rule_checked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of every document, and whether fixed and risk-controlled quality rules keep it.
+
+    The fixed rules reject texts of under 20 words, and texts with over 30 % repeated words.
+    """
+    documents = read_table(spark, base_dir, "documents")
+    labels = (read_table(spark, base_dir, "labels")
+              .where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
+              .select("doc_id", F.col("quality").cast("long").alias("good")))
+    share = min(1.0, quality_rules.MOST_LABELLED / max(labels.count(), 1))
+    sample = (labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+              .dropDuplicates(["doc_id"]))
+    base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    labelled = documents.join(F.broadcast(sample), "doc_id")
+    cutoffs = quality_rules.certified_cutoffs(
+        quality_rules.measured(labelled, kept=("doc_id", "good")).where(~base_failed))
+    return quality_rules.measured(documents).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        base_failed.alias("base_failed"), quality_rules.failed_rules(cutoffs).alias("failed_rules")
+    ).withColumn("kept", ~F.col("base_failed") & (F.col("failed_rules") == ""))
+
+
+def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and where each of them lies."""
+    documents = read_table(spark, base_dir, "documents")
+    found = documents.select("doc_id", secret_scan.secret_spans(
+        secret_scan.fit(documents)).alias("found"))
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("found", lambda s: s["kind"] != "random")
+    return found.select("doc_id", of("assign").alias("n_assign"), of("access").alias("n_access"),
+                        of("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))

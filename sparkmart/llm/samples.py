@@ -12,8 +12,8 @@ LONGEST_FITTED = 200_000
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: dict[int, int],
-                    usable: Column) -> tuple[list[bytes], list[int]]:
-    """Texts of ``documents`` with their 0/1 ``label``, about ``most[value]`` of each value.
+                    usable: Column, also: Column = F.lit(None)) -> tuple[list, list, list]:
+    """Texts of ``documents``, their 0/1 ``label`` and ``also``; about ``most[value]`` of each value.
 
     Only labels for which ``usable`` (a condition on ``doc_id``) holds are read. A hash of the id
     chooses, so the sample stays the same from run to run. Its size is bounded by ``most``, so
@@ -26,8 +26,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: d
     for value, rows in most.items():
         share = F.when(F.col("label") == value, rows / max(counts.get(value, 0), 1)).otherwise(share)
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
-    rows = (documents.select("doc_id", utf8("text").alias("text"))
+    rows = (documents.select("doc_id", utf8("text").alias("text"), also.alias("also"))
             .where(F.length("text") <= LONGEST_FITTED)
             .join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["label"], r["text"]))
-    return [bytes(r["text"]) for r in rows], [r["label"] for r in rows]
+    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+    return [bytes(r["text"]) for r in rows], [r["label"] for r in rows], [r["also"] for r in rows]

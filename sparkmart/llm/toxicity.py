@@ -100,7 +100,8 @@ def fit_texts(texts: list[bytes], labels: np.ndarray, rounds: int = 40,
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column = F.lit(True)) -> ToxicityModel:
     """Fit on a bounded sample of the documents with a label ``toxic`` for which ``usable`` holds."""
-    return fit_texts(*labelled_sample(documents, labels, "toxic", MOST_FITTED, usable))
+    texts, known, _ = labelled_sample(documents, labels, "toxic", MOST_FITTED, usable)
+    return fit_texts(texts, known)
 
 
 def toxicity(model: ToxicityModel, text: str = "text") -> Column:
