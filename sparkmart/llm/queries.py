@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpointed, run_folder
 from ..sources.tables import read_table
-from . import quality_model, quality_rules, secret_scan, toxicity
+from . import (decontamination, language_model, near_duplicates, packing, quality_model,
+               quality_rules, secret_scan, toxicity, warc)
 from .words import held_out
 
 
@@ -44,8 +49,9 @@ def rule_checked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
               .dropDuplicates(["doc_id"]))
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     labelled = documents.join(F.broadcast(sample), "doc_id")
-    cutoffs = quality_rules.certified_cutoffs(
-        quality_rules.measured(labelled, kept=("doc_id", "good")).where(~base_failed))
+    # Stored before it is filtered, so that no measure is worked out twice.
+    measured = checkpointed(quality_rules.measured(labelled, kept=("good",)))
+    cutoffs = quality_rules.certified_cutoffs(measured.where(~base_failed))
     return quality_rules.measured(documents).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), quality_rules.failed_rules(cutoffs).alias("failed_rules")
@@ -69,3 +75,44 @@ def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", of("assign").alias("n_assign"), of("access").alias("n_access"),
                         of("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's tokens in training sequences; the ids themselves as a checksum."""
+    documents = read_table(spark, base_dir, "documents")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(documents, vocabulary).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.packed(pieces, documents.count())
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the fewest edits of any passage."""
+    documents = read_table(spark, base_dir, "documents")
+    found = [documents.select("doc_id", F.explode(decontamination.leaked_items(block)).alias("leak"))
+             for block in decontamination.passage_blocks(read_table(spark, base_dir, "benchmark"))]
+    return reduce(DataFrame.unionAll, found).select("doc_id", "leak.*")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as read back from the archives that it was written to."""
+    folder = run_folder(spark, "archives")
+    warc.write_archives(read_table(spark, base_dir, "pages"), folder)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, "page:(-?[0-9]+)", 1).try_cast("long")
+
+    return warc.read_archives(spark, folder).where(F.col("kind") != "gap").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+        F.col("kind").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word n-grams are at least 85 % the same."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, base_dir, "documents"), 4, 85)
+
+
+def language_scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document under models of those outside a held-out seventh."""
+    return language_model.language_scores(read_table(spark, base_dir, "documents"),
+                                          ~held_out("doc_id", 7, 2))
