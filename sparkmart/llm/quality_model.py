@@ -107,9 +107,9 @@ def fit_texts(texts: list[bytes], stated: list[float | None], labels: list[int],
     return QualityModel(weights.astype(np.float32), vectors.astype(np.float32))
 
 
-def fit(documents: DataFrame, labels: DataFrame, usable: Column = F.lit(True),
+def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
         stated: str = "n_chars") -> QualityModel:
-    """Fit on a bounded sample of documents with a label ``quality`` for which ``usable`` holds."""
+    """Fit on a bounded sample of documents with a label ``quality`` for which ``usable``, if given, holds."""
     texts, known, lengths = labelled_sample(documents, labels, "quality", MOST_FITTED, usable,
                                             F.col(stated).cast("double"))
     return fit_texts(texts, lengths, known)

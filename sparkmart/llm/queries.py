@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed, run_folder
 from ..sources.tables import read_table
-from . import (decontamination, language_model, near_duplicates, packing, quality_model,
+from . import (decontamination, language_model, licenses, near_duplicates, packing, quality_model,
                quality_rules, secret_scan, toxicity, warc)
 from .words import held_out
 
@@ -116,3 +116,27 @@ def language_scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-probability of every document under models of those outside a held-out seventh."""
     return language_model.language_scores(read_table(spark, base_dir, "documents"),
                                           ~held_out("doc_id", 7, 2))
+
+
+def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that every document mentions: plain phrases, and all labels of the rules."""
+    found = licenses.license_matches(read_table(spark, base_dir, "documents"))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(
+            matches, lambda m: m["label"]))), ",")
+
+    def word_at(place: Column) -> Column:
+        return F.when(F.size("phrases") > 0, licenses.word_count(F.substring("lower", F.lit(1), place)))
+
+    places = F.transform("phrases", lambda m: m["start"])
+    sure = F.create_map(*[F.lit(x) for pair in licenses.CERTAINTY.items() for x in pair])
+    every = F.concat("phrases", "matches")
+    return found.select(
+        "doc_id", licenses.word_count(F.col("lower")).alias("n_words"),
+        F.size("phrases").cast("long").alias("n_base"),
+        word_at(F.array_min(places)).alias("first_word"),
+        word_at(F.array_max(places)).alias("last_word"), labels(F.col("phrases")).alias("base_labels"),
+        labels(every).alias("labels"),
+        F.coalesce(F.array_max(F.transform(every, lambda m: sure[m["priority"]])), F.lit(0.0))
+        .alias("score"))

@@ -12,13 +12,16 @@ LONGEST_FITTED = 200_000
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: dict[int, int],
-                    usable: Column, also: Column = F.lit(None)) -> tuple[list, list, list]:
+                    usable: Column | None = None, also: Column | None = None
+                    ) -> tuple[list, list, list]:
     """Texts of ``documents``, their 0/1 ``label`` and ``also``; about ``most[value]`` of each value.
 
-    Only labels for which ``usable`` (a condition on ``doc_id``) holds are read. A hash of the id
+    Only labels for which ``usable`` (a condition on ``doc_id``), if given, holds are read. A hash of the id
     chooses, so the sample stays the same from run to run. Its size is bounded by ``most``, so
     its ids are broadcast and no document is shuffled.
     """
+    usable = F.lit(True) if usable is None else usable
+    also = F.lit(None) if also is None else also
     known = labels.where(usable & F.col("doc_id").isNotNull()).select(
         "doc_id", F.col(label).cast("int").alias("label")).where(F.col("label").isin(*most))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}

@@ -98,8 +98,8 @@ def fit_texts(texts: list[bytes], labels: np.ndarray, rounds: int = 40,
     return ToxicityModel((weight * ratio).astype(np.float32), bias)
 
 
-def fit(documents: DataFrame, labels: DataFrame, usable: Column = F.lit(True)) -> ToxicityModel:
-    """Fit on a bounded sample of the documents with a label ``toxic`` for which ``usable`` holds."""
+def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None) -> ToxicityModel:
+    """Fit on a bounded sample of the documents with a label ``toxic`` for which ``usable``, if given, holds."""
     texts, known, _ = labelled_sample(documents, labels, "toxic", MOST_FITTED, usable)
     return fit_texts(texts, known)
 
