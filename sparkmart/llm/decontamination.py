@@ -1,9 +1,9 @@
 """Benchmark passages in documents, also where some characters were edited.
 
-Benchmark items are cut into passages of a dozen words or more. A passage of m characters may differ by k edits,
-one for every 16 characters. Cut into k + 1 pieces, at least one piece of an edited copy is still
-exact, so all pieces are searched in one pass over a text, and around each hit the edit distance
-is computed by Myers' bit-parallel method. Both sides are compared as lower-case words of letters
+Benchmark items are cut into passages of a dozen words or more. A copy of a passage may differ by
+one edit for every 16 characters. Cut into one piece more than that, the passage has at least one
+piece that is still exact in the copy. So all pieces are searched in one pass over a text, and
+around each hit the edit distance is computed by Myers' bit-parallel method. Both sides are compared as lower-case words of letters
 and digits, one blank apart, with each UTF-8 byte as one character.
 """
 
@@ -34,7 +34,8 @@ _PLAIN = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in
 
 def plain(text: bytes) -> str:
     """Lower-case words of a text, one blank apart."""
-    return b" ".join(text.lower().translate(_PLAIN).split()).decode("latin-1")
+    lower = text.decode("utf-8", "replace").lower().encode()
+    return b" ".join(lower.translate(_PLAIN).split()).decode("latin-1")
 
 
 def edit_distance(pattern: str, text: str) -> int:

@@ -18,16 +18,16 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: Names that state a version or variant.
 NAMES = r"""
 0bsd: (bsd zero clause|zero clause bsd|free public) licen[cs]e
-afl-2.1: academic free licen[cs]e (version |v )?2.1
-afl-3.0: academic free licen[cs]e (version |v )?3
-agpl-3.0: (gnu )?affero general public licen[cs]e (as published by the free software foundation )?(either )?(version |v )?3
+afl-2.1: academic free licen[cs]e (version |v ?)?2.1
+afl-3.0: academic free licen[cs]e (version |v ?)?3
+agpl-3.0: (gnu )?affero general public licen[cs]e (as published by the free software foundation )?(either )?(version |v ?)?3
 aladdin: aladdin free public licen[cs]e
-apache-1.0: apache (software )?licen[cs]e (version |v )?1.0
-apache-1.1: apache (software )?licen[cs]e (version |v )?1.1
-apache-2.0: apache (software )?licen[cs]e (version |v )?2
+apache-1.0: apache (software )?licen[cs]e (version |v ?)?1.0
+apache-1.1: apache (software )?licen[cs]e (version |v ?)?1.1
+apache-2.0: apache (software )?licen[cs]e (version |v ?)?2
 apsl-2.0: apple public source licen[cs]e
-artistic-1.0: artistic licen[cs]e (version |v )?1
-artistic-2.0: artistic licen[cs]e (version |v )?2
+artistic-1.0: artistic licen[cs]e (version |v ?)?1
+artistic-2.0: artistic licen[cs]e (version |v ?)?2
 beerware: (the )?beer ?ware licen[cs]e
 bittorrent-1.1: bittorrent open source licen[cs]e
 bsd-1-clause: (bsd )?(1|one) clause (bsd )?licen[cs]e
@@ -48,28 +48,28 @@ cc-by-nc-sa-4.0: creative commons attribution non ?commercial share ?alike 4.0(
 cc-by-nd-4.0: creative commons attribution no ?deriv(ative|atives|s) 4.0( international)?( public)? licen[cs]e
 cc-by-sa-3.0: creative commons attribution share ?alike 3.0( unported)? licen[cs]e
 cc-by-sa-4.0: creative commons attribution share ?alike 4.0( international)?( public)? licen[cs]e
-cddl-1.0: common development and distribution licen[cs]e( version| v)? 1.0
-cddl-1.1: common development and distribution licen[cs]e( version| v)? 1.1
+cddl-1.0: common development and distribution licen[cs]e( version| v)? ?1.0
+cddl-1.1: common development and distribution licen[cs]e( version| v)? ?1.1
 cecill-2.1: cecill( free software)? licen[cs]e
 cpal-1.0: common public attribution licen[cs]e
 cpl-1.0: common public licen[cs]e
 ecl-2.0: educational community licen[cs]e
 efl-2.0: eiffel forum licen[cs]e
-elastic-2.0: elastic licen[cs]e( version| v)? 2
-epl-1.0: eclipse public licen[cs]e( version| v)? 1
-epl-2.0: eclipse public licen[cs]e( version| v)? 2
+elastic-2.0: elastic licen[cs]e( version| v)? ?2
+epl-1.0: eclipse public licen[cs]e( version| v)? ?1
+epl-2.0: eclipse public licen[cs]e( version| v)? ?2
 eudatagrid: eu datagrid software licen[cs]e
-eupl-1.1: european union public licen[cs]e( version| v)? 1.1
-eupl-1.2: european union public licen[cs]e( version| v)? 1.2
+eupl-1.1: european union public licen[cs]e( version| v)? ?1.1
+eupl-1.2: european union public licen[cs]e( version| v)? ?1.2
 fair: fair licen[cs]e
 frameworx-1.0: frameworx open licen[cs]e
 ftl: freetype (project )?licen[cs]e
-gfdl-1.1: free documentation licen[cs]e( version| v)? 1.1
-gfdl-1.2: free documentation licen[cs]e( version| v)? 1.2
-gfdl-1.3: free documentation licen[cs]e( version| v)? 1.3
-gpl-1.0: general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? 1
-gpl-2.0: general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? 2
-gpl-3.0: general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? 3
+gfdl-1.1: free documentation licen[cs]e( version| v)? ?1.1
+gfdl-1.2: free documentation licen[cs]e( version| v)? ?1.2
+gfdl-1.3: free documentation licen[cs]e( version| v)? ?1.3
+gpl-1.0: general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? ?1
+gpl-2.0: general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? ?2
+gpl-3.0: general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? ?3
 hpnd: historical permission notice and disclaimer
 icu: icu licen[cs]e
 ijg: independent jpeg group licen[cs]e
@@ -78,16 +78,16 @@ ipa: ipa font licen[cs]e
 ipl-1.0: ibm public licen[cs]e
 isc: isc licen[cs]e
 json: json licen[cs]e
-lgpl-2.0: (library|lesser) general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? 2.0
-lgpl-2.1: lesser general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? 2.1
-lgpl-3.0: lesser general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? 3
+lgpl-2.0: (library|lesser) general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? ?2.0
+lgpl-2.1: lesser general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? ?2.1
+lgpl-3.0: lesser general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? ?3
 liliq-p-1.1: licence libre du qu..?bec
 lpl-1.02: lucent public licen[cs]e
 lppl-1.3c: latex project public licen[cs]e
 mit-0: mit no attribution licen[cs]e
-mpl-1.0: mozilla public licen[cs]e( version| v)? 1.0
-mpl-1.1: mozilla public licen[cs]e( version| v)? 1.1
-mpl-2.0: mozilla public licen[cs]e( version| v)? 2
+mpl-1.0: mozilla public licen[cs]e( version| v)? ?1.0
+mpl-1.1: mozilla public licen[cs]e( version| v)? ?1.1
+mpl-2.0: mozilla public licen[cs]e( version| v)? ?2
 ms-pl: microsoft public licen[cs]e
 ms-rl: microsoft reciprocal licen[cs]e
 mulanpsl-2.0: mulan permissive software licen[cs]e
@@ -100,7 +100,7 @@ odc-by-1.0: open data commons attribution licen[cs]e
 ofl-1.1: (sil )?open font licen[cs]e
 ogl-uk-3.0: open government licen[cs]e
 openssl: openssl licen[cs]e
-osl-3.0: open software licen[cs]e( version| v)? 3
+osl-3.0: open software licen[cs]e( version| v)? ?3
 pddl-1.0: public domain dedication and licen[cs]e
 php-3.01: php licen[cs]e
 postgresql: postgresql licen[cs]e
@@ -178,7 +178,8 @@ lgpl: (library|lesser) general public licen[cs]e
 agpl: affero general public licen[cs]e
 mit: (licensed|released|distributed) under (the )?(terms of the )?mit
 mpl: mozilla public licen[cs]e
-proprietary: (proprietary and confidential|unauthorized copying of this file)
+proprietary: proprietary and confidential
+proprietary: unauthorized copying of this file
 public-domain: (released into|placed in|dedicated to) the public domain
 """
 

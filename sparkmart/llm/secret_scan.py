@@ -29,6 +29,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 #: Runs that the Markov models judge.
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: A random run has digits and letters; words in capitals and long numbers don't.
+MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+#: Transitions that overall frequencies count as.
+PRIOR = 20
+#: Different characters that a random run has at least; rulers and fillers have fewer.
+LEAST_VARIETY = 8
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -70,7 +76,7 @@ class RandomnessModel:
 
     ratios: np.ndarray
     #: Mean ratio per transition from which a run counts as random.
-    least: float = 0.6
+    least: float = 3.3
 
     def ratio(self, run: str) -> float:
         codes = _CODES[np.frombuffer(run.encode("ascii", "replace"), np.uint8)]
@@ -82,17 +88,22 @@ class RandomnessModel:
         found = list(known)
         for m in RUN.finditer(text):
             if all(m.end() <= start or end <= m.start() for _, start, end in known) \
+                    and len(set(m[0])) >= LEAST_VARIETY and MIXED.match(m[0]) \
                     and self.ratio(m[0]) >= self.least:
                 found.append(("random", *m.span()))
         return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def fit_strings(random: Iterable[str], ordinary: Iterable[str]) -> RandomnessModel:
-    """Fit from strings labelled as random and as ordinary; each transition counts once more."""
+    """Fit from strings labelled as random and as ordinary.
+
+    After a character that was seen seldom, the overall frequency of each character counts more.
+    """
     logs = []
     for strings in (random, ordinary):
-        counts = transitions(strings) + 1
-        logs.append(np.log(counts / counts.sum(1, keepdims=True)))
+        counts = transitions(strings)
+        overall = (counts.sum(0) + 1) / (counts.sum() + len(counts))
+        logs.append(np.log((counts + PRIOR * overall) / (counts.sum(1, keepdims=True) + PRIOR)))
     return RandomnessModel(logs[0] - logs[1])
 
 

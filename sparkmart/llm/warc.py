@@ -91,7 +91,8 @@ def _plain_record(data: bytes, at: int) -> tuple[dict, int] | None:
     if not data.startswith(VERSION, at):
         return None
     end = data.find(b"\r\n\r\n", at, at + LONGEST_HEADERS)
-    if end < 0:
+    # A second version line tells that the rest of a cut record was lost, and another one begins.
+    if end < 0 or re.search(rb"WARC/1\.[0-9]\r\n", data[at + len(VERSION):end]):
         return None
     lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
