@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from .words import utf8
+from .words import slices, utf8
 
 STATES = 8
-ROUNDS = 4
+ROUNDS = 8
 #: Words with this share of all tokens are symbols of their own: at most as many as its inverse.
 OWN_SYMBOL = 1 / 2_000
 #: Words with this share of all tokens are looked up inside tasks; the rarer ones are joined.
@@ -93,7 +93,7 @@ def encoded(texts: DataFrame, known: Vocabulary) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = math.log10(known.texts + 1)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch.column(3).to_pylist():
                 words = text.lower().split()
@@ -195,13 +195,18 @@ def _from_counts(counts: np.ndarray, symbols: int) -> HiddenMarkovModel:
 
 
 def trained(texts: DataFrame, symbols: int, rounds: int = ROUNDS) -> HiddenMarkovModel:
-    """Baum-Welch over the column ``symbols`` of all texts, from a fixed random start."""
+    """Baum-Welch over the column ``symbols`` of all texts.
+
+    The start is random but fixed, with states that mostly stay, as languages and styles do.
+    """
     size = STATES + STATES * STATES + symbols * STATES
-    model = _from_counts(np.random.default_rng(5).random(size), symbols)
+    start = np.random.default_rng(5).random(size) ** 4
+    start[STATES:STATES + STATES * STATES] = (np.eye(STATES) * STATES + 0.5).ravel()
+    model = _from_counts(start, symbols)
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for batch in batches:
+        for batch in slices(batches):
             cut = [(s[i:i + SEGMENT], i == 0) for b in batch.column(0).to_pylist()
                    for s in [np.frombuffer(b, "<u2")] for i in range(0, len(s), SEGMENT)]
             cut.sort(key=lambda c: -len(c[0]))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from .components import connected_components
-from .words import WordHashes, utf8
+from .words import WordHashes, slices, utf8
 
 #: Min-hashes in a band.
 BAND = 5
@@ -147,7 +147,7 @@ def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Size, digest and band keys of each document's set; digest and keys are null if it is empty."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bands = WordHashes(), Bands(percent)
-        for batch in batches:
+        for batch in slices(batches):
             sets = [ngram_set(t, words, hashes) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -174,7 +174,7 @@ def _member_sets(documents: DataFrame, members: DataFrame, words: int) -> DataFr
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             found = [ngram_set(t, words, hashes) for t in batch.column("bytes").to_pylist()]
             same = [xxhash.xxh3_128_digest(s) == d
                     for s, d in zip(found, batch.column("digest").to_pylist())]

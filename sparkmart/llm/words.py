@@ -6,7 +6,10 @@ tab, line feed, vertical tab, form feed and carriage return only, whatever the l
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +40,18 @@ def held_out(column: str, parts: int, part: int) -> Column:
     """Whether the CRC-32 of an id, written as text, leaves remainder ``part`` by ``parts``."""
     text = F.coalesce(F.col(column).cast("string"), F.lit(""))
     return F.crc32(text.cast("binary")) % parts == part
+
+
+def slices(batches: Iterable[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in parts of about ``most`` bytes of text in their last column.
+
+    Words held as objects take many times the memory of their text, so parts are kept small.
+    """
+    for batch in batches:
+        sizes = np.cumsum([len(text.as_buffer()) for text in batch.column(batch.num_columns - 1)])
+        first = 0
+        while first < batch.num_rows:
+            done = sizes[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(sizes, done + most, "right")))
+            yield batch.slice(first, last - first)
+            first = last
