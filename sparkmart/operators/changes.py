@@ -63,7 +63,12 @@ def stamp(records: DataFrame, fields: list[T.StructField]) -> DataFrame:
     Values come from ``after`` (``before`` for deletes), restricted to ``fields``; the system
     columns are the record's version, a delete flag and its arrival time.
     """
-    return records.select(*image_fields(needed_image(), fields), *system_columns())
+    return records.select(*stamped_columns(fields))
+
+
+def stamped_columns(fields: list[T.StructField]) -> list[Column]:
+    """The columns of a replica row, from a change record."""
+    return [*image_fields(needed_image(), fields), *system_columns()]
 
 
 def system_columns() -> list[Column]:

@@ -1,49 +1,17 @@
-"""Heavy hitters: keys holding at least a given share of all rows, found in two passes.
+"""Heavy hitters: keys holding at least a given share of all rows.
 
-A key with a share of at least ``t`` of all rows has a share of at least ``t`` in some partition
-(otherwise its count would stay under ``t`` times the total). So each task nominates the keys
-that are heavy within its own rows, at most ``1 / t`` of them, and the nominees are then counted
-exactly. No pass shuffles the keys of the whole table.
+Counts are combined before the shuffle, so a key with a third of all rows sends one row per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Candidate sets larger than this are joined by shuffling instead of being broadcast.
-BROADCAST_CANDIDATES_LIMIT = 2_000_000
-
-
-def _local_heavy(keys: list[str], threshold: float):
-    def nominate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, total = None, 0
-        for pdf in batches:
-            total += len(pdf)
-            c = pdf.groupby(keys, dropna=False).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or total == 0:
-            return
-        heavy = counts[counts >= threshold * total]
-        if len(heavy):
-            yield heavy.reset_index()[keys]
-    return nominate
-
 
 def heavy_keys(df: DataFrame, keys: list[str], threshold: float) -> DataFrame:
     """Keys with at least ``threshold`` of the rows of ``df``, with their exact share."""
     total = df.count()
-    if total == 0:
-        return df.select(*keys).limit(0).withColumn("share", F.lit(0.0))
-    candidates = (df.select(*keys).mapInPandas(_local_heavy(keys, threshold),
-                                               df.select(*keys).schema)
-                  .distinct())
-    if candidates.count() <= BROADCAST_CANDIDATES_LIMIT:
-        candidates = F.broadcast(candidates)
-    counted = (df.join(candidates, keys, "left_semi").groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("c")))
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
     return (counted.where(F.col("c") >= F.lit(threshold * total))
-            .select(*keys, (F.col("c") / F.lit(float(total))).alias("share")))
+            .select(*keys, (F.col("c") / F.lit(float(total or 1))).alias("share")))

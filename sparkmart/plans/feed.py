@@ -65,11 +65,7 @@ def approx_distinct_bookers_daily(spark: SparkSession, base_dir: str, rsd: float
 
 
 def approx_heavy_keys(spark: SparkSession, base_dir: str, threshold: float = 0.01) -> DataFrame:
-    """Keys receiving at least ``threshold`` of all keyed change records, with their share.
-
-    Each task nominates the keys heavy within its own records; only the nominees are counted,
-    so the full key space is never shuffled.
-    """
+    """Keys receiving at least ``threshold`` of all keyed change records, with their share."""
     feed = read_table(spark, base_dir, "change_feed", ["table_name", "row_key"])
     keyed = feed.where(F.col("row_key").isNotNull())
     return (heavy.heavy_keys(keyed, ["table_name", "row_key"], threshold)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators import changes, mirror, resolve
-from sparkmart.streaming import versioned
 from sparkmart.streaming.common import StreamJob, stream_source
+from sparkmart.streaming.versioned import BucketedState
 
 # The most change records one micro-batch applies, and how long a batch waits for input.
 MAX_BATCH_RECORDS = 1_000_000
@@ -68,7 +68,7 @@ class MirrorStream(StreamJob):
                 bid = f"{epoch:012d}-{j:05d}"
                 staged = mirror.stage(self.rep, part, f"{self.root}/_stage/{bid}")
                 for m in self.rep.mappings:
-                    rows = mirror.destination_rows(self.rep, staged, m.destination_table)
+                    rows = mirror.destination_rows(staged, m.destination_table)
                     _write_batch(rows, f"{self.root}/{m.destination_table}", bid)
                 _write_batch(mirror.quarantine_rows(staged), f"{self.root}/_quarantine", bid)
                 _write_batch(mirror.op_counts(staged), f"{self.root}/_counts", bid)
@@ -107,30 +107,29 @@ class MirrorStream(StreamJob):
 class ReplicaStateStream(StreamJob):
     """Keeps the latest row per key (tombstones kept) of one replica current from the feed.
 
-    The state is a versioned folder: version 0 is the initial state, and batch ``n`` writes
-    version ``n + 1`` from the newest committed version below it.
+    The state lies in buckets by key: version 0 is the initial state, and batch ``n`` writes
+    version ``n + 1`` by rewriting the buckets that its records touch.
     """
 
     prefix = "state"
 
     def __init__(self, rep, destination: str, feed_path: str, state_root: str, checkpoint: str,
-                 files_per_trigger: int = 1):
+                 files_per_trigger: int = 1, buckets: int = 64):
         super().__init__(rep.spark, checkpoint)
         self.rep, self.destination = rep, destination
-        self.feed_path, self.state_root = feed_path, state_root.rstrip("/")
-        self.files_per_trigger = files_per_trigger
+        self.feed_path, self.files_per_trigger = feed_path, files_per_trigger
         self.keys = rep.keys(destination)
+        self.rows = BucketedState(rep.spark, state_root, resolve.key_bucket(self.keys, buckets))
 
     def initialise(self, initial: DataFrame) -> None:
-        if versioned.latest(self.spark, self.state_root) is None:
-            versioned.write_version(resolve.latest(initial, self.keys), self.state_root, 0)
+        """Store the state before the stream; a state that exists stays."""
+        if self.rows.latest() is None:
+            self.rows.update(0, initial, lambda rows: resolve.latest(rows, self.keys))
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        state = versioned.read_latest(self.spark, self.state_root, below=epoch + 1)
         source = self.rep.mapping(self.destination).source_table
         rows = changes.stamp(changes.table_records(batch, source), self.rep.fields(self.destination))
-        new_state = resolve.apply_batch(state, rows, self.keys)
-        versioned.write_version(new_state, self.state_root, epoch + 1)
+        self.rows.update(epoch + 1, rows, lambda stored: resolve.latest(stored, self.keys))
 
     def build(self, trigger: dict):
         source = stream_source(self.spark, self.feed_path, self.files_per_trigger)
@@ -138,4 +137,4 @@ class ReplicaStateStream(StreamJob):
                 .option("checkpointLocation", self.checkpoint).trigger(**trigger).start())
 
     def state(self) -> DataFrame:
-        return versioned.read_latest(self.spark, self.state_root)
+        return self.rows.read()

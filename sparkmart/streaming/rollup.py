@@ -1,8 +1,8 @@
-"""A streaming one-minute roll-up of metric samples that still counts late samples.
+"""A streaming one-minute roll-up of metric samples that counts every sample once, however late.
 
-Copies are dropped by a streaming de-duplication bounded by an event-time watermark; each
-micro-batch's samples are then rolled up and merged into the stored roll-up, whose partial
-aggregates (count, maximum, latest value) combine exactly in any batch split.
+The state holds the distinct samples, in buckets by hour, so a micro-batch rewrites only the hours
+that it has samples of. Roll-ups are worked out from the state, so neither the order of files nor
+the way they are cut into micro-batches matters.
 """
 
 from __future__ import annotations
@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.streaming import versioned
 from sparkmart.streaming.common import StreamJob, stream_source
+from sparkmart.streaming.versioned import BucketedState
 
 KEYS = ["container", "metric", "window_start"]
+SAMPLE = ["container", "metric", "ts"]
+#: Buckets that the containers of an hour are spread over.
+SPREAD = 16
 
 
 def minute_rollup(samples: DataFrame) -> DataFrame:
@@ -24,46 +27,30 @@ def minute_rollup(samples: DataFrame) -> DataFrame:
                  F.max_by("value", "ts").alias("last_value"), F.max("ts").alias("last_ts")))
 
 
-def merge_rollups(a: DataFrame, b: DataFrame) -> DataFrame:
-    return (a.unionByName(b).groupBy(*KEYS)
-            .agg(F.sum("n").alias("n"), F.max("max_value").alias("max_value"),
-                 F.max_by("last_value", "last_ts").alias("last_value"),
-                 F.max("last_ts").alias("last_ts")))
-
-
 class MetricsRollupStream(StreamJob):
     prefix = "rollup"
 
     def __init__(self, spark, source_path: str, root: str, checkpoint: str,
-                 lateness: str = "130 minutes", files_per_trigger: int = 1):
+                 files_per_trigger: int = 1, spread: int = SPREAD):
         super().__init__(spark, checkpoint)
-        self.source_path, self.root = source_path, root.rstrip("/")
-        self.lateness, self.files_per_trigger = lateness, files_per_trigger
+        self.source_path, self.files_per_trigger = source_path, files_per_trigger
+        hour = F.floor(F.unix_seconds("ts") / 3600)
+        self.samples = BucketedState(spark, root, (hour * spread + F.pmod(
+            F.xxhash64("container"), F.lit(spread))).cast("long"))
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        previous = versioned.read_latest(self.spark, self.root, below=epoch + 1)
-        fresh = minute_rollup(batch)
-        if previous is None:
-            merged = fresh
-        else:
-            touched = fresh.select(*KEYS)
-            hit = previous.join(touched, KEYS, "left_semi")
-            untouched = previous.join(touched, KEYS, "left_anti")
-            merged = merge_rollups(hit, fresh).unionByName(untouched)
-        versioned.write_version(merged, self.root, epoch + 1)
+        rows = batch.where(F.col("value").isNotNull()).select(*SAMPLE, "value")
+        self.samples.update(epoch + 1, rows, lambda stored: stored.dropDuplicates(SAMPLE))
 
     def build(self, trigger: dict):
-        samples = (stream_source(self.spark, self.source_path, self.files_per_trigger)
-                   .where(F.col("value").isNotNull())
-                   .withWatermark("ts", self.lateness)
-                   .dropDuplicatesWithinWatermark(["container", "metric", "ts"]))
+        samples = stream_source(self.spark, self.source_path, self.files_per_trigger)
         return (samples.writeStream.queryName(self.name).foreachBatch(self.process)
                 .option("checkpointLocation", self.checkpoint).trigger(**trigger).start())
 
     def result(self) -> DataFrame:
-        out = versioned.read_latest(self.spark, self.root)
-        if out is None:
-            return self.spark.createDataFrame(
-                [], "container string, metric string, window_start timestamp, n bigint, "
-                    "max_value double, last_value double")
-        return out.select(*KEYS, F.col("n").cast("bigint"), "max_value", "last_value")
+        samples = self.samples.read()
+        if samples is None:
+            samples = self.spark.createDataFrame(
+                [], "container string, metric string, ts timestamp, value double")
+        return minute_rollup(samples).select(*KEYS, F.col("n").cast("bigint"), "max_value",
+                                             "last_value")

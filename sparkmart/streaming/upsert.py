@@ -1,7 +1,8 @@
 """A keyed upsert stream: micro-batches of new rows replace the model's rows with their key.
 
 Among rows of the stream the latest by the cursor column wins, whatever the batch boundaries;
-any stream row beats a row the model had before the stream. The model is a versioned folder.
+any stream row beats a row the model had before the stream. The model is stored in buckets by key,
+and a micro-batch rewrites only those it touches.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators import resolve
-from sparkmart.streaming import versioned
 from sparkmart.streaming.common import StreamJob, stream_source
+from sparkmart.streaming.versioned import BucketedState
 
 _ORIGIN = "_from_stream"
 
@@ -21,21 +22,22 @@ class UpsertStream(StreamJob):
 
     def __init__(self, spark, source_path: str, model_root: str, checkpoint: str,
                  keys: list[str], cursor: str, drop_columns: tuple[str, ...] = (),
-                 files_per_trigger: int = 1):
+                 files_per_trigger: int = 1, buckets: int = 64):
         super().__init__(spark, checkpoint)
-        self.source_path, self.model_root = source_path, model_root.rstrip("/")
+        self.source_path = source_path
         self.keys, self.cursor, self.drop_columns = keys, cursor, drop_columns
         self.files_per_trigger = files_per_trigger
+        self.rows = BucketedState(spark, model_root, resolve.key_bucket(keys, buckets))
 
     def initialise(self, target: DataFrame) -> None:
-        if versioned.latest(self.spark, self.model_root) is None:
-            versioned.write_version(target.withColumn(_ORIGIN, F.lit(0)), self.model_root, 0)
+        """Store the model as it is before the stream; a model that exists stays."""
+        if self.rows.latest() is None:
+            self.rows.update(0, target.withColumn(_ORIGIN, F.lit(0)), lambda rows: rows)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        model = versioned.read_latest(self.spark, self.model_root, below=epoch + 1)
         rows = batch.drop(*self.drop_columns).dropDuplicates().withColumn(_ORIGIN, F.lit(1))
-        merged = resolve.apply_batch(model, rows, self.keys, primary=[_ORIGIN, self.cursor])
-        versioned.write_version(merged, self.model_root, epoch + 1)
+        self.rows.update(epoch + 1, rows, lambda stored: resolve.top_per_key(
+            stored, self.keys, primary=[_ORIGIN, self.cursor]))
 
     def build(self, trigger: dict):
         source = stream_source(self.spark, self.source_path, self.files_per_trigger)
@@ -43,4 +45,4 @@ class UpsertStream(StreamJob):
                 .option("checkpointLocation", self.checkpoint).trigger(**trigger).start())
 
     def model(self) -> DataFrame:
-        return versioned.read_latest(self.spark, self.model_root).drop(_ORIGIN)
+        return self.rows.read().drop(_ORIGIN)

@@ -1,51 +1,94 @@
-"""State that a stream rewrites once per micro-batch, stored as one folder per batch id.
+"""State that a stream keeps in buckets, of which each micro-batch rewrites only those it touches.
 
-Batch ``n`` reads the newest committed version below ``n`` and writes ``v=n``; a version counts
-once its folder holds a success marker. A replayed batch rewrites its own folder from the same
-input, so replays change nothing, and readers never see half a batch.
+Batch ``n`` reads the newest version below ``n``, writes the touched buckets to a folder of its own
+and then a manifest that names the folder of every bucket. A version counts once its manifest has
+its final name, so a failed batch leaves the old state readable in full, and a replayed one writes
+the same again. Folders that no manifest in use names can be pruned by an operator; none is
+deleted here.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
-
-_VERSION = re.compile(r"^v=(\d+)$")
-
-
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, jvm = _fs(spark, root)
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    if not fs.exists(base):
-        return []
-    out = []
-    for status in fs.listStatus(base):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def folder(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:012d}"
-
-
-def latest(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    versions = [v for v in committed_versions(spark, root) if below is None or v < below]
-    return versions[-1] if versions else None
-
-
-def read_latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
-    v = latest(spark, root, below)
-    return None if v is None else spark.read.parquet(folder(root, v))
-
-
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(folder(root, version))
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sparkmart.operators.resolve import BUCKET
+
+
+class BucketedState:
+    """Rows under ``root``, dealt into buckets by ``bucket``, an integer expression over them."""
+
+    def __init__(self, spark: SparkSession, root: str, bucket: Column):
+        self.spark, self.root, self.bucket = spark, root.rstrip("/"), bucket
+
+    def _path(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def latest(self, below: int | None = None) -> int | None:
+        """The newest committed version, or the newest one below a number."""
+        folder, fs = self._path("manifests")
+        if not fs.exists(folder):
+            return None
+        names = [s.getPath().getName() for s in fs.listStatus(folder)]
+        found = [int(n) for n in names if n.isdigit() and (below is None or int(n) < below)]
+        return max(found, default=None)
+
+    def _manifest(self, version: int) -> dict:
+        path, fs = self._path(f"manifests/{version:012d}")
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
+                stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _commit(self, version: int, manifest: dict) -> None:
+        """Write the manifest under a name of its own, then give it its final one."""
+        temporary, fs = self._path(f"manifests/.{uuid.uuid4().hex}")
+        out = fs.create(temporary)
+        out.write(bytearray(json.dumps(manifest).encode()))
+        out.close()
+        final, _ = self._path(f"manifests/{version:012d}")
+        if not fs.exists(final) and not fs.rename(temporary, final):
+            raise OSError(f"cannot commit version {version} of {self.root}")
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+        """Rows of a version, by default the newest; with ``buckets`` those of these only."""
+        version = self.latest() if version is None else version
+        if version is None:
+            return None
+        manifest = self._manifest(version)
+        schema = T.StructType.fromJson(manifest["schema"])
+        wanted = manifest["buckets"] if buckets is None else [str(b) for b in buckets]
+        paths = [f"{self.root}/{manifest['buckets'][b]}/{BUCKET}={b}" for b in wanted
+                 if b in manifest["buckets"]]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def update(self, version: int, rows: DataFrame,
+               merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Commit ``version``: the touched buckets get ``merge`` of their old and new rows.
+
+        Rows are brought together by bucket before they are written, so the number of files follows
+        the buckets and not the tasks. Only bucket numbers are read to the driver.
+        """
+        base = self.latest(below=version)
+        manifest = self._manifest(base) if base is not None else {
+            "schema": rows.schema.jsonValue(), "buckets": {}}
+        if base is not None:
+            rows = rows.select(*[f["name"] for f in manifest["schema"]["fields"]])
+        touched = sorted(r[0] for r in rows.select(self.bucket).distinct().collect())
+        if touched:
+            stored = rows if base is None else self.read(base, touched).unionByName(rows)
+            folder = f"data/{version:012d}-{uuid.uuid4().hex[:8]}"
+            (merge(stored).withColumn(BUCKET, self.bucket).repartition(len(touched), BUCKET)
+             .write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}"))
+            manifest["buckets"] |= {str(b): folder for b in touched}
+        self._commit(version, manifest)

@@ -14,9 +14,10 @@ from sparkmart.plans import mirror as mirror_jobs
 from sparkmart.plans.common import Replication
 from sparkmart.plans.models import new_booking_rows
 from sparkmart.sources.tables import read_table
-from sparkmart.streaming import rollup, versioned
+from sparkmart.streaming import rollup
 from sparkmart.streaming.cdc import MirrorStream, ReplicaStateStream, bounded_parts
 from sparkmart.streaming.upsert import UpsertStream
+from sparkmart.streaming.versioned import BucketedState
 
 
 def land(spark, df, folder, parts, order_col):
@@ -96,13 +97,37 @@ def test_state_stream_equals_batch_and_replay_is_harmless(spark, sf001, work):
     job.run_to_end()
     expected = resolve.latest(rep.candidates("bookings"), ["booking_id"])
     assert_same_rows(spark_rows(job.state())[1], spark_rows(expected)[1], "state")
-    last = versioned.latest(spark, state_root)
+    last = job.rows.latest()
     before = spark_rows(job.state())[1]
     batch = spark.read.parquet(os.path.join(landing, "part-003.parquet"))
     job.process(batch, last - 1)
     assert_same_rows(spark_rows(job.state())[1], before, "replayed")
 
 
+def test_a_batch_rewrites_only_its_buckets(spark, work):
+    state = BucketedState(spark, os.path.join(work, "buckets"), F.col("k") % 4)
+    state.update(0, spark.range(400).select(F.col("id").alias("k"), F.lit("old").alias("v")), lambda r: r)
+
+    def files():
+        return set(state.read().inputFiles())
+
+    def latest(rows):
+        return resolve.top_per_key(rows, ["k"], primary=["v"])
+
+    before = files()
+    changed = spark.createDataFrame([(5, "z"), (405, "z")], "k long, v string").repartition(20)
+    state.update(1, changed, latest)
+    assert len(files() - before) == 1 and len(before - files()) == 1
+    assert state.read().where("v = 'z'").count() == 2 and state.read().count() == 401
+
+    def failing(rows):
+        return rows.withColumn("v", F.raise_error(F.lit("made up for the test")).cast("string"))
+
+    with pytest.raises(Exception, match="made up"):
+        state.update(2, changed, failing)
+    assert state.latest() == 1 and state.read().count() == 401
+
+
 def test_upsert_stream_equals_one_shot(spark, sf001, work):
     landing = os.path.join(work, "extract")
     land(spark, read_table(spark, sf001, "booking_batch"), landing, 3, "booking_id")
@@ -126,6 +151,14 @@ def test_rollup_stream_counts_late_samples_once(spark, sf001, work):
     clean = samples.where(F.col("value").isNotNull()).dropDuplicates(["container", "metric", "ts"])
     expected = rollup.minute_rollup(clean).select(*rollup.KEYS, "n", "max_value", "last_value")
     assert_same_rows(spark_rows(job.result())[1], spark_rows(expected)[1], "rollup")
+    # Files that arrive in the opposite order, as their modification times tell, give the same.
+    names = sorted(os.listdir(landing), reverse=True)
+    for n, name in enumerate(names):
+        os.utime(os.path.join(landing, name), (1_700_000_000 + 60 * n,) * 2)
+    back = rollup.MetricsRollupStream(spark, landing, os.path.join(work, "rollup-back"),
+                                      os.path.join(work, "rollup-back-cp"))
+    back.run_to_end()
+    assert_same_rows(spark_rows(back.result())[1], spark_rows(expected)[1], "reversed files")
 
 
 def test_start_is_idempotent_and_stream_can_be_stopped(spark, sf001, work):
