@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkmart.spec import SYSTEM_COLUMNS
+
 STATIC_MASK = "*" * 8  # the fixed text of the static mask: eight asterisks
 
 
@@ -39,14 +41,18 @@ POLICIES: dict[str, Callable[[Column, T.DataType | None], Column]] = {
 
 def apply_masking(df: DataFrame, policies: dict[str, str | None],
                   registry: dict[str, Callable] | None = None) -> DataFrame:
-    """Mask each column of ``df`` by the policy named for it; columns without one pass through.
+    """Mask each column of ``df`` by the policy named for it.
 
-    ``policies`` maps column name to policy name (or None). Raises on an unknown policy name.
+    ``policies`` maps every declared column to its policy name, or to None to pass it through.
+    Besides them only system columns pass. Raises on any other column and on an unknown policy.
     """
     registry = registry or POLICIES
     unknown = {p for p in policies.values() if p is not None and p not in registry}
     if unknown:
         raise ValueError(f"unknown masking policy: {', '.join(sorted(unknown))}")
+    undeclared = [c for c in df.columns if c not in policies and c not in SYSTEM_COLUMNS]
+    if undeclared:
+        raise ValueError(f"undeclared columns: {', '.join(undeclared)}")
     types = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for name in df.columns:

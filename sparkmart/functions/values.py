@@ -13,21 +13,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def amount_decimal(c: Column | str, dtype: T.DecimalType = MONEY) -> Column:
     """Exported numeric text as a decimal, rounded half up to the type's scale.
 
     Surrounding white space is removed. NULL, empty text, text that is not a number and values
     that do not fit the type become NULL.
     """
-    return F.trim(_col(c)).try_cast(dtype)
+    return trimmed(c).try_cast(dtype)
 
 
 def code_upper(c: Column | str) -> Column:
     """A code trimmed and upper-cased; empty text becomes NULL."""
-    v = F.upper(F.trim(_col(c)))
+    v = F.upper(trimmed(c))
     return F.when(v != "", v)
 
 
 def word_lower(c: Column | str) -> Column:
     """A word trimmed and lower-cased, for case-insensitive comparisons."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(trimmed(c))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmart.functions.values import amount_decimal
-from sparkmart.spec import Declaration
+from sparkmart.spec import Declaration, value_range
 
 
 def _typed(raw: Column, source: T.DataType, target: T.DataType) -> Column:
@@ -35,6 +35,9 @@ def conform(df: DataFrame, decl: Declaration, key: str) -> tuple[DataFrame, Data
     for c in present:
         raw = F.col(c.name)
         value = _typed(raw, types[c.name], c.spark_type)
+        if limits := value_range(c.data_type):
+            low, high = (F.lit(str(x)).cast(T.DecimalType(38, 0)) for x in limits)
+            value = F.when(value.between(low, high), value)
         typed.append(value.alias(c.name))
         bad = raw.isNotNull() & value.isNull()
         if not c.nullable:

@@ -56,21 +56,24 @@ def _conform_columns(target: DataFrame, new: DataFrame, mode: str) -> tuple[Data
         raise ValueError(f"unknown schema change mode {mode!r}")
     added = [c for c in new.columns if c not in target.columns]
     removed = [c for c in target.columns if c not in new.columns]
+    types = {f.name: f.dataType for f in (*new.schema.fields, *target.schema.fields)}
     if mode == "ignore":
-        return target, new.select(*[c for c in target.columns if c in new.columns])
+        return target, _with_columns(new, target.columns, types)
     if mode == "fail":
         if added or removed:
             raise SchemaChangeError(
                 f"source columns changed: added {added or '[]'}, removed {removed or '[]'}")
         return target, new
     if mode == "append_new_columns":
-        types = {f.name: f.dataType for f in new.schema.fields}
-        widened = target.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in added])
-        return widened, new
-    types = {f.name: f.dataType for f in new.schema.fields}
-    synced = target.select(*[F.col(c) if c in target.columns else F.lit(None).cast(types[c]).alias(c)
-                             for c in new.columns])
-    return synced, new
+        columns = [*target.columns, *added]
+        return _with_columns(target, columns, types), _with_columns(new, columns, types)
+    return _with_columns(target, new.columns, types), new
+
+
+def _with_columns(df: DataFrame, columns: list[str], types: dict) -> DataFrame:
+    """``df`` with exactly these columns; those that it lacks are NULL."""
+    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c)
+                       for c in columns])
 
 
 def incremental_upsert(store, name: str, new: DataFrame, keys: list[str],
@@ -100,12 +103,12 @@ def range_slice(ts: Column, range_min: datetime, size_days: int) -> Column:
 def build_slices(store, name: str, rows: DataFrame, slices: list[int] | None = None) -> DataFrame:
     """Write model rows (with a ``slice`` column) partitioned by slice.
 
-    Only the slices present are replaced; with ``slices`` only those are (re)built, and every
-    other stored slice is left alone.
+    Only the slices present are replaced; with ``slices`` exactly those are rebuilt, also to
+    nothing where they have no rows any more, and every other stored slice is left alone.
     """
-    if slices is not None:
-        rows = rows.where(F.col("slice").isin(*slices))
-    return store.overwrite_partitions(name, rows, ["slice"])
+    if slices is None:
+        return store.overwrite_partitions(name, rows, ["slice"])
+    return store.replace_partitions(name, rows.where(F.col("slice").isin(*slices)), "slice", slices)
 
 
 def history_intervals(history: DataFrame, keys: list[str], tracked: list[str], version: str,

@@ -54,25 +54,16 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-# Batches touching at most this many keys have their keys broadcast to the state's tasks.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
 def apply_batch(state: DataFrame, batch: DataFrame, keys: list[str],
-                primary: list[str] | None = None,
-                broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
+                primary: list[str] | None = None) -> DataFrame:
     """Fold a batch of replica rows into stored state (latest row per key, tombstones kept).
 
     Only the state rows of keys the batch touches take part in the resolution; the others pass
-    through unchanged. The batch's distinct keys are counted first: up to
-    ``broadcast_keys_limit`` they are broadcast, so the state is split into touched and untouched
-    rows without being shuffled; beyond it both joins shuffle on the key. Applying the same batch
-    again yields the same state.
+    through unchanged. Adaptive execution broadcasts the batch's keys where they are few. Applying
+    the same batch again yields the same state.
     """
     batch = batch.select(*state.columns)
     touched = batch.select(*keys).distinct()
-    if touched.count() <= broadcast_keys_limit:
-        touched = F.broadcast(touched)
     untouched = state.join(touched, null_safe_on(state, touched, keys), "left_anti")
     hit = state.join(touched, null_safe_on(state, touched, keys), "left_semi")
     return top_per_key(hit.unionByName(batch), keys, primary).unionByName(untouched)
@@ -101,4 +92,5 @@ def fold_into_store(store, name: str, batch: DataFrame, keys: list[str], buckets
     state = store.read(name)
     hit = state.where(F.col(BUCKET).isin(*touched))
     merged = top_per_key(hit.unionByName(batch.select(*state.columns)), keys + [BUCKET], primary)
-    return store.replace_partitions(name, merged, BUCKET, touched)
+    # Together by bucket, so that the number of files follows the buckets and not the tasks.
+    return store.replace_partitions(name, merged.repartition(len(touched), BUCKET), BUCKET, touched)

@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmart.operators import changes
-from sparkmart.sources.tables import read_table, spread, table_path
+from sparkmart.sources.tables import read_table, spread
 from sparkmart.spec import Declaration, read_declaration
 
 # Load time stamped on the initial snapshots, as a UTC instant.
 SNAPSHOT_LOAD_TIME = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
-# A mirror configuration lists at most this many mappings before it stops being configuration.
-MAX_MAPPINGS = 10_000
-# A source table has at most this many distinct image field names before it stops being a schema.
-MAX_FIELDS = 10_000
-
 
 def utc(text: str) -> datetime:
     """A UTC instant from ``YYYY-MM-DD HH:MM:SS`` text."""
@@ -33,26 +28,6 @@ def instant(value: datetime | str) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-# Configuration rows (mappings, declarations) read per file version: path, mtime and size.
-_CONFIG_CACHE: dict[tuple, object] = {}
-
-
-def file_signature(spark: SparkSession, path: str) -> tuple:
-    """Path, modification time and length of a stored file or folder, on any file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
-    return (path, status.getModificationTime(), status.getLen())
-
-
-def cached_config(spark: SparkSession, path: str, what: str, load):
-    """``load()`` once per version of the configuration file at ``path``."""
-    key = (file_signature(spark, path), what)
-    if key not in _CONFIG_CACHE:
-        _CONFIG_CACHE[key] = load()
-    return _CONFIG_CACHE[key]
-
-
 def bare_name(table: str) -> str:
     """``public.app_users`` -> ``app_users``."""
     return table.rsplit(".", 1)[-1]
@@ -80,12 +55,7 @@ class Replication:
 
     @cached_property
     def mappings(self) -> list:
-        def load():
-            rows = self.mirror_table.limit(MAX_MAPPINGS + 1).collect()
-            if len(rows) > MAX_MAPPINGS:
-                raise ValueError("mirror configuration is too large")
-            return sorted(rows, key=lambda r: r.source_table)
-        return cached_config(self.spark, table_path(self.base_dir, "mirror_tables"), "mappings", load)
+        return sorted(self.mirror_table.collect(), key=lambda r: r.source_table)
 
     def mapping(self, destination: str):
         for m in self.mappings:
@@ -95,9 +65,7 @@ class Replication:
 
     def declaration(self, destination: str) -> Declaration:
         if destination not in self._declarations:
-            self._declarations[destination] = cached_config(
-                self.spark, table_path(self.base_dir, "declared_columns"), f"declaration:{destination}",
-                lambda: read_declaration(self.declared_columns, destination))
+            self._declarations[destination] = read_declaration(self.declared_columns, destination)
         return self._declarations[destination]
 
     def keys(self, destination: str) -> list[str]:
@@ -121,9 +89,7 @@ class Replication:
         recs = self.feed.where(F.col("table_name") == source_table)
         names = (recs.select(F.explode(F.json_object_keys("after")).alias("k"))
                  .unionByName(recs.select(F.explode(F.json_object_keys("before")).alias("k")))
-                 .distinct().limit(MAX_FIELDS + 1).collect())
-        if len(names) > MAX_FIELDS:
-            raise ValueError(f"{source_table} images have too many fields to be a schema")
+                 .distinct().collect())
         return sorted(r.k for r in names)
 
     def source_columns(self, destination: str) -> list[str]:

@@ -47,9 +47,7 @@ def bookings_incremental_append(spark: SparkSession, base_dir: str) -> DataFrame
     store = TableStore(spark)
     models.incremental_append(store, "bookings_model", read_table(spark, base_dir, "bookings"),
                               "modified_at")
-    for _ in range(2):
-        models.incremental_append(store, "bookings_model", _extract(spark, base_dir), "modified_at")
-    return store.read("bookings_model")
+    return models.incremental_append(store, "bookings_model", _extract(spark, base_dir), "modified_at")
 
 
 def new_booking_rows(spark, base_dir, keep_channel: bool = False) -> DataFrame:
@@ -61,9 +59,7 @@ def bookings_incremental_upsert(spark: SparkSession, base_dir: str) -> DataFrame
     """Keyed incremental model: extract rows replace every target row with the same booking_id."""
     store = TableStore(spark)
     store.replace("bookings_model", read_table(spark, base_dir, "bookings"))
-    for _ in range(2):
-        models.incremental_upsert(store, "bookings_model", new_booking_rows(spark, base_dir), KEY)
-    return store.read("bookings_model")
+    return models.incremental_upsert(store, "bookings_model", new_booking_rows(spark, base_dir), KEY)
 
 
 def bookings_schema_change(spark: SparkSession, base_dir: str,
@@ -152,7 +148,7 @@ def daily_market_model(bookings: DataFrame, names: DataFrame, run_id: str) -> Da
     b = bookings.where(F.col("ts").isNotNull()).select(
         date_id("ts").alias("date_id"), F.upper(F.trim("market_code")).alias("market"), "amount")
     agg = b.groupBy("date_id", "market").agg(F.count(F.lit(1)).alias("n"),
-                                             F.try_sum("amount").alias("amount_total"))
+                                             F.sum("amount").alias("amount_total"))
     j = agg.join(names, agg.market == names.market_code, "left")
     return models.stamp_run(j.select("date_id", "market", "n",
                                      F.col("amount_total").cast("decimal(38,2)").alias("amount_total"),
@@ -160,20 +156,22 @@ def daily_market_model(bookings: DataFrame, names: DataFrame, run_id: str) -> Da
 
 
 def bookings_model_run(spark: SparkSession, base_dir: str, run_id: str = "run-0001",
-                       full_refresh: bool = True) -> DataFrame:
+                       full_refresh: bool = True, store: TableStore | None = None) -> DataFrame:
     """Scheduled model run: daily live bookings per market, audited, contract-checked, published.
 
     The model is published as a view; on full refresh it is also written as a table, after its
-    contract is checked. Rows written per model and run id go to an audit table.
+    contract is checked. Rows written per model and run id are added to an audit table.
     """
     model = daily_market_model(bookings_current(spark, base_dir), market_names(spark, base_dir),
                                run_id)
     view = models.publish_view(model, "bookings_daily_market")
     if not full_refresh:
         return view
-    store = TableStore(spark)
+    store = store or TableStore(spark)
     written = store.replace("bookings_daily_market", checks.enforce_contract(view, DAILY_MODEL))
-    store.replace("model_audit", models.rows_per_run(written, "bookings_daily_market"))
+    audit = models.rows_per_run(written, "bookings_daily_market")
+    store.create_if_absent("model_audit", audit.limit(0))
+    store.append("model_audit", audit)
     return written
 
 
@@ -188,13 +186,15 @@ class Model:
     unique_key: tuple[str, ...] = ()
     cursor: str | None = None
     tags: set[str] = field(default_factory=set)
+    on_schema_change: str = "ignore"
 
 
 def run_models(spark: SparkSession, project: list[Model], select: set[str], store: TableStore,
-               run_id: str) -> DataFrame:
+               run_id: str, full_refresh: bool = False) -> DataFrame:
     """Run the selected models and everything they depend on, in dependency order.
 
-    Each model reads its inputs by name from the models built before it. Returns one row per
+    Each model reads its inputs by name from the models built before it. With ``full_refresh``,
+    incremental models are built anew from all of their source. Returns one row per
     model run: name, materialization and rows stored (NULL for views, which store nothing and
     would have to be recomputed to be counted).
     """
@@ -212,11 +212,12 @@ def run_models(spark: SparkSession, project: list[Model], select: set[str], stor
         df = m.build(built)
         if m.materialized == "view":
             out = models.publish_view(df, name)
-        elif m.materialized == "table":
+        elif m.materialized == "table" or full_refresh and m.materialized == "incremental":
             out = store.replace(name, df)
         elif m.materialized == "incremental":
             if m.unique_key:
-                out = models.incremental_upsert(store, name, df, list(m.unique_key))
+                out = models.incremental_upsert(store, name, df, list(m.unique_key),
+                                                m.on_schema_change)
             else:
                 out = models.incremental_append(store, name, df, m.cursor)
         else:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import code_upper, date_id
@@ -33,6 +33,7 @@ JOBS = (
     "users_key_updates",
     "users_as_of",
     "users_resync",
+    "replica_compaction",
     "bookings_apply_batch",
     "daily_batch_fold",
 )
@@ -145,13 +146,13 @@ def users_as_of(spark: SparkSession, base_dir: str,
     return _live_columns(resolve.current(upto.drop("commit_ts"), rep.keys(USERS)))
 
 
-def users_resync(spark: SparkSession, base_dir: str,
-                 cut: datetime = utc("2025-03-16 00:00:00")) -> DataFrame:
+def users_resync(spark: SparkSession, base_dir: str, cut: datetime = utc("2025-03-16 00:00:00"),
+                 store: TableStore | None = None) -> DataFrame:
     """Rebuild the users replica from a fresh snapshot taken at ``cut``.
 
     The fresh snapshot is the live state from changes committed before the cut. Its rows are
     stamped with the feed version at the cut, keys it lacks become tombstones at that version,
-    and changes committed from the cut on still win. The result replaces the replica.
+    and changes committed from the cut on still win. The result replaces the replica in ``store``.
     """
     rep = Replication(spark, base_dir)
     keys = rep.keys(USERS)
@@ -161,19 +162,40 @@ def users_resync(spark: SparkSession, base_dir: str,
     after = cands.where(F.col("commit_ts") >= cut_ts).drop("commit_ts")
     cut_version = F.lit(rep.feed.where(F.col("commit_ts") < cut_ts)
                          .agg(F.max("version")).first()[0]).cast("bigint")
-    fresh = resolve.current(before, keys)
-    seen = before.select(*keys).distinct()
-    gone = seen.join(fresh.select(*keys), resolve.null_safe_on(seen, fresh, keys), "left_anti")
-    data_cols = [c for c in fresh.columns if c not in (VERSION, DELETED, SYNCED_AT)]
-    types = {f.name: f.dataType for f in fresh.schema.fields}
-    fresh_rows = fresh.select(*data_cols, cut_version.alias(VERSION),
-                              F.lit(0).cast("tinyint").alias(DELETED), cut_ts.alias(SYNCED_AT))
-    tomb_rows = gone.select(
-        *[F.col(c) if c in keys else F.lit(None).cast(types[c]).alias(c) for c in data_cols],
-        cut_version.alias(VERSION), F.lit(1).cast("tinyint").alias(DELETED),
-        cut_ts.alias(SYNCED_AT))
-    resynced = resolve.latest(fresh_rows.unionByName(tomb_rows).unionByName(after), keys)
-    return TableStore(spark).replace(USERS, resynced)
+    stamped = {VERSION: cut_version, SYNCED_AT: cut_ts}
+
+    def at_cut(name: str) -> Column:
+        """The row's column as the snapshot has it: a key that is gone keeps nothing else."""
+        if name in stamped:
+            return stamped[name].alias(name)
+        if name in keys or name == DELETED:
+            return F.col(name)
+        return F.when(F.col(DELETED) == 0, F.col(name)).alias(name)
+
+    fresh = resolve.latest(before, keys)
+    fresh = fresh.select(*[at_cut(c) for c in fresh.columns])
+    return (store or TableStore(spark)).replace(USERS, resolve.latest(fresh.unionByName(after), keys))
+
+
+def replica_compaction(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rewrite the keyed replica logs to each key's latest row; returns those rows' system columns.
+
+    Current state then reads one row per key. Tombstones stay, so an older change that arrives
+    later still loses. Logs that ``store`` lacks are first written to it, from the snapshots and
+    the feed. A compacted log is complete before it takes the place of the old one.
+    """
+    rep = Replication(spark, base_dir)
+    store = store or TableStore(spark)
+    compacted = []
+    for name in (USERS, BOOKINGS):
+        keys = rep.keys(name)
+        if not store.exists(name):
+            store.replace(name, rep.candidates(name))
+        log = store.replace(name, resolve.latest(store.read(name), keys))
+        compacted.append(log.select(F.lit(name).alias("destination_table"),
+                                    F.col(keys[0]).cast("bigint").alias("row_key"),
+                                    VERSION, DELETED, SYNCED_AT))
+    return compacted[0].unionByName(compacted[1])
 
 
 # -- merges ------------------------------------------------------------------------------------
@@ -196,8 +218,8 @@ def bookings_apply_batch(spark: SparkSession, base_dir: str,
     log = rep.log(BOOKINGS)
     store = TableStore(spark)
     stored = resolve.latest(rep.snapshot(BOOKINGS).unionByName(log.where(F.col(SYNCED_AT) < cut_ts)), keys)
-    store.replace(BOOKINGS, stored.withColumn(resolve.BUCKET, resolve.key_bucket(keys, buckets)),
-                  partition_by=[resolve.BUCKET])
+    bucketed = stored.withColumn(resolve.BUCKET, resolve.key_bucket(keys, buckets))
+    store.replace(BOOKINGS, bucketed.repartition(buckets, resolve.BUCKET), partition_by=[resolve.BUCKET])
     new_state = resolve.fold_into_store(store, BOOKINGS, log.where(F.col(SYNCED_AT) >= cut_ts),
                                         keys, buckets)
     return typed_bookings(new_state.drop(resolve.BUCKET))

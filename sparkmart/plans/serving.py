@@ -128,7 +128,7 @@ def bookings_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lower(F.trim("status")).alias("status"), "amount")
     out = aggregate.subtotals(b, ["market", "currency", "status"],
                               [F.count(F.lit(1)).alias("n"),
-                               F.try_sum("amount").cast("decimal(38,2)").alias("amount_total")])
+                               F.sum("amount").cast("decimal(38,2)").alias("amount_total")])
     return out.select("market", "currency", "status", "level", "n", "amount_total")
 
 

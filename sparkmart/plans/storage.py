@@ -45,18 +45,16 @@ def bookings_append_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.append("bookings", read_table(spark, base_dir, "booking_batch"))
 
 
-def bookings_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+def bookings_reload(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Create ``bookings_copy`` from bookings if absent, then empty it and load the extract.
 
-    Running the sequence again gives the same table: the create is skipped and the reload
-    replaces the contents.
+    Running the sequence again on the same store gives the same table: the create is skipped and
+    the reload replaces the contents.
     """
-    store = TableStore(spark)
-    for _ in range(2):
-        store.create_if_absent("bookings_copy", read_table(spark, base_dir, "bookings"))
-        store.truncate("bookings_copy")
-        store.append("bookings_copy", read_table(spark, base_dir, "booking_batch"))
-    return store.read("bookings_copy")
+    store = store or TableStore(spark)
+    store.create_if_absent("bookings_copy", read_table(spark, base_dir, "bookings"))
+    store.truncate("bookings_copy")
+    return store.append("bookings_copy", read_table(spark, base_dir, "booking_batch"))
 
 
 def bookings_sorted_store(spark: SparkSession, base_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
@@ -79,9 +77,7 @@ def delete_cancelled_bookings(spark: SparkSession, base_dir: str,
     store.replace("bookings", read_table(spark, base_dir, "bookings"))
     predicate = ((word_lower("status") == "cancelled")
                  & (F.col("ts") < F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")))
-    for _ in range(2):
-        store.replace("bookings", delete_where(store.read("bookings"), predicate))
-    return store.read("bookings")
+    return store.replace("bookings", delete_where(store.read("bookings"), predicate))
 
 
 def delete_where(df: DataFrame, predicate) -> DataFrame:

@@ -24,11 +24,8 @@ def spread(df: DataFrame) -> DataFrame:
     single file or row group) is dealt round-robin over all cores. Filters and column pruning
     still reach the scan.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # a session without direct access to its plan's partitions
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
     return df if splits >= cores else df.repartition(cores)
 
 
@@ -45,7 +42,6 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
-def bucket_count(spark: SparkSession, path: str, target_bytes: int = 256 * 1024 * 1024,
-                 max_buckets: int = 4096) -> int:
+def bucket_count(spark: SparkSession, path: str, target_bytes: int = 256 * 1024 * 1024) -> int:
     """Hash buckets for state derived from the table at ``path``: about ``target_bytes`` each."""
-    return max(1, min(max_buckets, -(-stored_bytes(spark, path) // target_bytes)))
+    return max(1, -(-stored_bytes(spark, path) // target_bytes))

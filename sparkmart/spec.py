@@ -51,6 +51,30 @@ def unwrap_type(type_text: str) -> tuple[str, bool]:
         text = m.group(2).strip()
 
 
+def split_arguments(text: str) -> list[str]:
+    """Type arguments cut at commas outside brackets."""
+    depth, parts = 0, [""]
+    for c in text:
+        depth += (c == "(") - (c == ")")
+        if c == "," and not depth:
+            parts.append("")
+        else:
+            parts[-1] += c
+    return [p.strip() for p in parts]
+
+
+def _named_type(text: str, place: int) -> tuple[str, T.DataType]:
+    """A tuple element such as ``city String``; one without a name goes by its place."""
+    name, _, rest = text.partition(" ")
+    return (name, warehouse_type(rest)) if rest and "(" not in name else (str(place), warehouse_type(text))
+
+
+def value_range(type_text: str) -> tuple[int, int] | None:
+    """Smallest and largest value of an unsigned integer type, which Spark stores in a wider one."""
+    m = re.fullmatch(r"UInt(8|16|32|64|128)", unwrap_type(type_text)[0])
+    return (0, min(2 ** int(m[1]), 10 ** 38) - 1) if m else None
+
+
 def warehouse_type(type_text: str) -> T.DataType:
     """Spark type for a warehouse column type such as ``LowCardinality(Nullable(String))``.
 
@@ -66,6 +90,13 @@ def warehouse_type(type_text: str) -> T.DataType:
         return T.DecimalType(min(precision, 38), scale)
     if name == "Array":
         return T.ArrayType(warehouse_type(args))
+    if name == "Map":
+        return T.MapType(*[warehouse_type(a) for a in split_arguments(args)])
+    if name in ("Tuple", "Nested"):
+        fields = [T.StructField(*_named_type(a, i)) for i, a in enumerate(split_arguments(args), 1)]
+        return T.StructType(fields) if name == "Tuple" else T.ArrayType(T.StructType(fields))
+    if name in ("JSON", "Variant", "Dynamic"):
+        return T.VariantType()
     if name not in _SCALAR_TYPES:
         raise ValueError(f"unsupported column type {type_text!r}")
     return _SCALAR_TYPES[name]
@@ -116,20 +147,13 @@ class Declaration:
         return [by_name[c.name] for c in self.columns if c.name in by_name]
 
 
-# A declaration table lists at most this many rows before it stops being metadata.
-MAX_DECLARED_ROWS = 100_000
-
-
 def read_declaration(declared_columns: DataFrame, table: str) -> Declaration:
     """Collect the declaration of ``table`` from a declared-columns table.
 
     Rows equal in (table_name, column_name) are copies, so each column is kept once.
     """
     rows = (declared_columns.where(declared_columns.table_name == table)
-            .dropDuplicates(["table_name", "column_name"])
-            .limit(MAX_DECLARED_ROWS + 1).collect())
-    if len(rows) > MAX_DECLARED_ROWS:
-        raise ValueError(f"declaration of {table} is too large to be metadata")
+            .dropDuplicates(["table_name", "column_name"]).collect())
     cols = sorted(
         (DeclaredColumn(r.column_name, r.data_type, bool(r.is_nullable), int(r.position),
                         r.masking_policy, r.default_value) for r in rows),

@@ -53,17 +53,3 @@ def test_spread_leaves_many_split_inputs_alone(spark, tmp_path):
     assert "RoundRobinPartitioning" not in plan_text(spread(many))
     one = spark.range(0, 10).coalesce(1)
     assert "RoundRobinPartitioning" in plan_text(spread(one))
-
-
-def test_batch_fold_broadcasts_small_key_sets_only(spark):
-    schema = "id long, v string, _version long, _is_deleted tinyint, _synced_at timestamp"
-    state = spark.createDataFrame([(i, "a", 0, 0, None) for i in range(50)], schema)
-    batch = spark.createDataFrame([(3, "b", 1, 0, None)], schema)
-    small = plan_text(resolve.apply_batch(state, batch, ["id"]))
-    assert "BroadcastHashJoin" in small or "BroadcastNestedLoopJoin" in small
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = plan_text(resolve.apply_batch(state, batch, ["id"], broadcast_keys_limit=0))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in big or "ShuffledHashJoin" in big
