@@ -24,6 +24,17 @@ def previous_value(df: DataFrame, keys: list[str], order: str, value: Column, na
 
     With ``descending`` the neighbour is the next row instead. NULL for a key's first row.
     """
+    return _neighbour(df, keys, order, value, name, slices, descending, skip_nulls=False)
+
+
+def last_known_value(df: DataFrame, keys: list[str], order: str, value: Column, name: str,
+                     slices: int | None = None) -> DataFrame:
+    """Adds ``name``: the last non-null ``value`` on an earlier row of the same key in ``order``."""
+    return _neighbour(df, keys, order, value, name, slices, descending=False, skip_nulls=True)
+
+
+def _neighbour(df: DataFrame, keys: list[str], order: str, value: Column, name: str,
+               slices: int | None, descending: bool, skip_nulls: bool) -> DataFrame:
     spark = df.sparkSession
     n = slices or max(spark.sparkContext.defaultParallelism,
                       int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -33,15 +44,25 @@ def previous_value(df: DataFrame, keys: list[str], order: str, value: Column, na
               .withColumn(_SLICE, F.spark_partition_id()))
     ranged = checkpointed(ranged)
     within_w = Window.partitionBy(*keys, _SLICE).orderBy(order_col)
-    within = (ranged.withColumn(_PREV, F.lag("__v").over(within_w))
+    earlier = (Window.unboundedPreceding, -1)
+
+    def before(column: str, window) -> Column:
+        return (F.last(column, ignorenulls=True).over(window.rowsBetween(*earlier)) if skip_nulls
+                else F.lag(column).over(window))
+
+    within = (ranged.withColumn(_PREV, before("__v", within_w))
               .withColumn(_RN, F.row_number().over(within_w)))
     pick_last = F.min_by if descending else F.max_by
-    last = ranged.groupBy(*keys, _SLICE).agg(pick_last("__v", F.col(order)).alias("__last"))
-    carry = (last.withColumn(_CARRY, F.lag("__last").over(Window.partitionBy(*keys).orderBy(_SLICE)))
+    # An order of NULL takes a row out of the choice.
+    counted = F.when(F.col("__v").isNotNull(), F.col(order)) if skip_nulls else F.col(order)
+    last = ranged.groupBy(*keys, _SLICE).agg(pick_last("__v", counted).alias("__last"))
+    carry = (last.withColumn(_CARRY, before("__last", Window.partitionBy(*keys).orderBy(_SLICE)))
              .select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col(_SLICE).alias("__s"), _CARRY))
     right = carry.select(*[F.col(f"__k_{k}").alias(k) for k in keys], "__s", _CARRY)
     cond = null_safe_on(within, right, keys) & (within[_SLICE] == right["__s"])
     joined = within.join(right, cond, "left")
     out = joined.select(within["*"], right[_CARRY])
-    return (out.withColumn(name, F.when(F.col(_RN) == 1, F.col(_CARRY)).otherwise(F.col(_PREV)))
+    found = (F.coalesce(_PREV, _CARRY) if skip_nulls
+             else F.when(F.col(_RN) == 1, F.col(_CARRY)).otherwise(F.col(_PREV)))
+    return (out.withColumn(name, found)
             .drop(_SLICE, _RN, _PREV, _CARRY, "__v"))

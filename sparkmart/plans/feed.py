@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmart.functions import utc_date, utc_hour
-from sparkmart.operators import changes, heavy
+from sparkmart.operators import changes, heavy, mirror
+from sparkmart.plans.common import Replication
 from sparkmart.sources.tables import read_table
 
 _US = 1_000_000
@@ -19,6 +20,7 @@ JOBS = (
     "top_changed_keys",
     "approx_distinct_bookers_daily",
     "approx_heavy_keys",
+    "bookings_late_changes",
 )
 
 
@@ -70,3 +72,35 @@ def approx_heavy_keys(spark: SparkSession, base_dir: str, threshold: float = 0.0
     keyed = feed.where(F.col("row_key").isNotNull())
     return (heavy.heavy_keys(keyed, ["table_name", "row_key"], threshold)
             .select("table_name", "row_key", F.col("share").cast(T.DoubleType())))
+
+
+def bookings_late_changes(spark: SparkSession, base_dir: str, late_after_s: int = 3600) -> DataFrame:
+    """Changes that arrived late, per replica and day, and for how long the replica was stale.
+
+    A replica is stale from the commit of a late change until its first arrival; overlapping spans
+    count once. Spans are cut at midnight, so a day's spans are merged apart from other days'.
+    """
+    rep = Replication(spark, base_dir)
+    valid = mirror.route(rep.feed, rep.mappings).where(F.col("reason").isNull())
+    images = F.sha2(F.to_json(F.struct("before", "after")), 256)
+    arrived = valid.groupBy("destination_table", "version", "op", "row_key", "commit_ts",
+                            images.alias("images")).agg(F.min("synced_at").alias("synced_at"))
+    start, end = F.unix_micros("commit_ts"), F.unix_micros("synced_at")
+    late = arrived.select("destination_table", start.alias("start"), end.alias("end")).where(
+        F.col("end") - F.col("start") > late_after_s * _US)
+    day_us = 86_400 * _US
+    first, last = F.floor(F.col("start") / day_us), F.floor((F.col("end") - 1) / day_us)
+    days = late.withColumn("day", F.explode(F.sequence(first, last))).select(
+        "destination_table", "day", (F.col("day") == first).alias("committed"),
+        (F.col("end") - F.col("start")).alias("delay"),
+        F.greatest(F.col("start"), F.col("day") * day_us).alias("start"),
+        F.least(F.col("end"), (F.col("day") + 1) * day_us).alias("end"))
+    before = (Window.partitionBy("destination_table", "day").orderBy("start", "end")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    covered = F.coalesce(F.max("end").over(before), F.lit(0))
+    added = F.greatest(F.col("end") - F.greatest(F.col("start"), covered), F.lit(0))
+    return (days.withColumn("stale", added).groupBy("destination_table", "day")
+            .agg(F.count_if("committed").alias("late_changes"),
+                 (F.max(F.when(F.col("committed"), F.col("delay"))) / _US).alias("max_delay_s"),
+                 (F.sum("stale") / _US).alias("stale_s"))
+            .withColumn("day", F.date_from_unix_date(F.col("day").cast("int"))))

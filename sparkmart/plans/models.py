@@ -7,11 +7,12 @@ from datetime import datetime
 from graphlib import TopologicalSorter
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import date_id, word_lower
 from sparkmart.operators import checks, generate, models, resolve
+from sparkmart.operators.sequence import last_known_value
 from sparkmart.plans.common import Replication, instant, utc
 from sparkmart.plans.replication import BOOKINGS, USERS, bookings_current, users_current
 from sparkmart.plans.storage import markets
@@ -28,6 +29,8 @@ JOBS = (
     "bookings_schema_change",
     "bookings_range_backfill",
     "users_history_intervals",
+    "bookings_extract_history",
+    "bookings_history_with_users",
     "bookings_model_run",
     "model_selection_run",
     "clone_bookings_changes",
@@ -120,6 +123,50 @@ def bookings_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
                                     VERSION, DELETED, "_start")
 
 
+def bookings_extract_history(spark: SparkSession, base_dir: str, store: TableStore | None = None
+                             ) -> DataFrame:
+    """Type-2 history of bookings kept without a change log, from two extracts of the table.
+
+    Of a booking's rows in an extract the last modified one counts; bookings with several such rows
+    are reported in the table ``ambiguous_bookings`` and left as they are.
+    """
+    store = store or TableStore(spark)
+    compared = ["user_id", "market_code", "ts", "amount", "currency", "status"]
+    for table, at in (("bookings", "2025-03-01 00:00:00"), ("booking_batch", "2025-03-16 00:00:00")):
+        rows = read_table(spark, base_dir, table, [*KEY, *compared, "modified_at"]).distinct()
+        newest = Window.partitionBy(*KEY).orderBy(F.desc("modified_at"))
+        ranked = (rows.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank")
+                  .withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*KEY))))
+        unclear = ranked.where("_rows > 1").select(*KEY, instant(at).alias("extract")).distinct()
+        store.create_if_absent("ambiguous_bookings", unclear.limit(0))
+        store.append("ambiguous_bookings", unclear)
+        models.compare_extract(store, "bookings_history", ranked.where("_rows = 1").drop("_rows"),
+                               KEY[0], compared, instant(at))
+    return store.read("bookings_history")
+
+
+def bookings_history_with_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every booking with its user as that user stood at that version.
+
+    Versions of users and bookings are put in one order, so no pairs are formed, and a user with
+    very many bookings is spread over several tasks.
+    """
+    rep = Replication(spark, base_dir)
+    bookings = resolve.history(rep.candidates(BOOKINGS), rep.keys(BOOKINGS)).where(F.col(DELETED) == 0)
+    users = resolve.history(rep.candidates(USERS), rep.keys(USERS))
+    state = F.struct(F.col(VERSION).alias("version"), F.col(DELETED).alias("deleted"), "country")
+    # At the same version the user's row comes first.
+    events = (bookings.select("user_id", "booking_id", VERSION, (F.col(VERSION) * 2 + 1).alias("place"),
+                              F.lit(True).alias("booking"))
+              .unionByName(users.select("user_id", (F.col(VERSION) * 2).alias("place"), state.alias("state"),
+                                        F.lit(False).alias("booking")), allowMissingColumns=True))
+    found = last_known_value(events, ["user_id"], "place", F.col("state"), "user").where("booking")
+    user = F.when(F.col("user_id").isNotNull(), F.col("user"))
+    live = F.coalesce(user["deleted"] == 0, F.lit(False))
+    return found.select("booking_id", VERSION, "user_id", user["version"].alias("user_version"),
+                        live.alias("user_live"), F.when(live, user["country"]).alias("country"))
+
+
 # Declaration of the daily bookings model: its contract.
 DAILY_MODEL = Declaration("bookings_daily_market", (
     DeclaredColumn("date_id", "Int32", False, 1),

@@ -34,6 +34,7 @@ JOBS = (
     "users_as_of",
     "users_resync",
     "replica_compaction",
+    "mirror_reinstall",
     "bookings_apply_batch",
     "daily_batch_fold",
 )
@@ -156,25 +157,66 @@ def users_resync(spark: SparkSession, base_dir: str, cut: datetime = utc("2025-0
     """
     rep = Replication(spark, base_dir)
     keys = rep.keys(USERS)
-    cut_ts = instant(cut)
     cands = rep.candidates(USERS, extra=["commit_ts"])
-    before = cands.where(F.col("commit_ts").isNull() | (F.col("commit_ts") < cut_ts)).drop("commit_ts")
-    after = cands.where(F.col("commit_ts") >= cut_ts).drop("commit_ts")
-    cut_version = F.lit(rep.feed.where(F.col("commit_ts") < cut_ts)
-                         .agg(F.max("version")).first()[0]).cast("bigint")
-    stamped = {VERSION: cut_version, SYNCED_AT: cut_ts}
+    before = cands.where(F.col("commit_ts").isNull() | (F.col("commit_ts") < instant(cut)))
+    after = cands.where(F.col("commit_ts") >= instant(cut)).drop("commit_ts")
+    fresh = fresh_snapshot(before.drop("commit_ts"), keys, version_at(rep, cut), cut)
+    return (store or TableStore(spark)).replace(USERS, resolve.latest(fresh.unionByName(after), keys))
+
+
+def version_at(rep: Replication, cut: datetime) -> int | None:
+    """The feed's last version before a commit time."""
+    return rep.feed.where(F.col("commit_ts") < instant(cut)).agg(F.max("version")).first()[0]
+
+
+def fresh_snapshot(log: DataFrame, keys: list[str], version: int | None, cut: datetime) -> DataFrame:
+    """One row for each key of a replica log, live or tombstone, stamped as taken at ``cut``."""
+    stamped = {VERSION: F.lit(version).cast("bigint"), SYNCED_AT: instant(cut)}
 
     def at_cut(name: str) -> Column:
-        """The row's column as the snapshot has it: a key that is gone keeps nothing else."""
         if name in stamped:
             return stamped[name].alias(name)
         if name in keys or name == DELETED:
             return F.col(name)
+        # Of a key that is gone nothing else is kept.
         return F.when(F.col(DELETED) == 0, F.col(name)).alias(name)
 
-    fresh = resolve.latest(before, keys)
-    fresh = fresh.select(*[at_cut(c) for c in fresh.columns])
-    return (store or TableStore(spark)).replace(USERS, resolve.latest(fresh.unionByName(after), keys))
+    latest = resolve.latest(log, keys)
+    return latest.select(*[at_cut(c) for c in latest.columns])
+
+
+def mirror_reinstall(spark: SparkSession, base_dir: str, cut: datetime = utc("2025-03-16 00:00:00"),
+                     store: TableStore | None = None) -> DataFrame:
+    """Install all mirrors over existing replicas, then sync the feed from ``cut`` on.
+
+    A keyed table whose mapping says ``resync`` gets a fresh snapshot in place of its log; the
+    other logs stay as they are. Replicas that ``store`` lacks are first built up to ``cut``.
+    Returns the size of each log, and its live and tombstoned keys.
+    """
+    rep = Replication(spark, base_dir)
+    store = store or TableStore(spark)
+    version, reports = version_at(rep, cut), []
+    for mapping in rep.mappings:
+        name, keys = mapping.destination_table, rep.keys(mapping.destination_table)
+        changes_of = rep.log(name, extra=["commit_ts"])
+        if not store.exists(name):
+            old = changes_of.where(F.col("commit_ts") < instant(cut)).drop("commit_ts")
+            store.replace(name, rep.snapshot(name).unionByName(old) if rep.has_snapshot(name) else old)
+        resynced = bool(mapping.resync and keys)
+        if resynced:
+            store.replace(name, fresh_snapshot(store.read(name), keys, version, cut))
+        log = store.append(name, changes_of.where(F.col("commit_ts") >= instant(cut)).drop("commit_ts"))
+        totals = log.agg(F.count(F.lit(1)).alias("log_rows"))
+        if keys:
+            tops = resolve.latest(log.select(*keys, VERSION, DELETED, SYNCED_AT), keys).agg(
+                F.count_if(F.col(DELETED) == 0).alias("live"),
+                F.count_if(F.col(DELETED) == 1).alias("tombstoned")).first()
+            live, tombstoned = tops["live"], tops["tombstoned"]
+        else:
+            live = tombstoned = None
+        reports.append((name, resynced, totals.first()["log_rows"], live, tombstoned))
+    return spark.createDataFrame(reports, "destination_table string, resynced boolean, "
+                                          "log_rows bigint, live bigint, tombstoned bigint")
 
 
 def replica_compaction(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from sparkmart.plans.common import Replication
 from sparkmart.plans.replication import BOOKINGS, USERS, bookings_current, typed_bookings, users_current
 from sparkmart.session import run_folder
 from sparkmart.sources import export
+from sparkmart.sources.store import TableStore
 from sparkmart.sources.tables import read_table
 from sparkmart.spec import DELETED
 
@@ -28,6 +29,7 @@ JOBS = (
     "users_masked_model",
     "users_json_text",
     "api_records_export",
+    "user_documents",
     "bookings_param_query",
     "bookings_users_join",
     "user_booking_counts_outer",
@@ -75,6 +77,33 @@ def api_records_export(spark: SparkSession, base_dir: str, country: str = "NL")
     return export.read_records(spark, folder, key="user_id", key_type="bigint")
 
 
+def user_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One nested document per live user: profile, live bookings, and their number per status.
+
+    The documents are stored as a table with nested types and exported as JSON, one record each.
+    """
+    users = users_current(spark, base_dir).select(
+        "user_id", F.struct("username", "email", "country").alias("profile"))
+    booking = F.struct("booking_id", "ts", "amount", "status")
+    # Grouped by status first: what meets for a user is one row for each status.
+    by_status = (bookings_current(spark, base_dir).where(F.col("user_id").isNotNull())
+                 .groupBy("user_id", "status")
+                 .agg(F.collect_list(booking).alias("bookings"), F.count(F.lit(1)).alias("n")))
+    per_user = by_status.groupBy("user_id").agg(
+        F.sort_array(F.flatten(F.collect_list("bookings"))).alias("bookings"),
+        F.map_from_entries(F.filter(F.collect_list(F.struct("status", "n")),
+                                    lambda s: s["status"].isNotNull())).alias("by_status"))
+    documents = users.join(per_user, "user_id", "left")
+    types = per_user.schema
+    documents = documents.select(
+        "user_id", "profile",
+        F.coalesce("bookings", F.array().cast(types["bookings"].dataType)).alias("bookings"),
+        F.coalesce("by_status", F.create_map().cast(types["by_status"].dataType)).alias("by_status"))
+    stored = TableStore(spark).replace("user_documents", documents)
+    export.write_records(stored, run_folder(spark, "user-documents"))
+    return stored
+
+
 def bookings_param_query(spark: SparkSession, base_dir: str, table: str = "bookings",
                          columns: tuple[str, ...] = ("booking_id", "user_id", "amount"),
                          statuses: tuple[str, ...] = ("confirmed", "pending"),
