@@ -109,6 +109,13 @@ def distinct_changes(feed: DataFrame) -> DataFrame:
     return feed.drop("synced_at").dropDuplicates()
 
 
+def with_image_digest(feed: DataFrame) -> DataFrame:
+    """Change records with one digest in place of both images: enough to tell copies, and short."""
+    images = F.concat_ws("", *[part for c in ("before", "after") for part in (
+        F.coalesce(F.length(c).cast("string"), F.lit("-")), F.lit(":"), F.col(c))])
+    return feed.withColumn("images", F.unhex(F.sha2(images, 256))).drop("before", "after")
+
+
 def snapshot_rows(source: DataFrame, fields: list[T.StructField], load_time: Column) -> DataFrame:
     """Replica rows of an initial snapshot: declared columns, version 0, not deleted, load time."""
     return source.select(

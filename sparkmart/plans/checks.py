@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparkmart.operators import checks, mirror, resolve
 from sparkmart.plans.common import Replication, instant, utc
 from sparkmart.plans.replication import BOOKINGS, USERS, typed_bookings
+from sparkmart.session import checkpointed
 from sparkmart.sources.tables import read_table
 from sparkmart.spec import SYNCED_AT
 
@@ -36,10 +37,15 @@ def contract_violations(spark: SparkSession, base_dir: str, tables=("app_users",
 
 
 def quality_test_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the data tests over the current users and bookings; every failing row is returned."""
+    """Run the data tests over the current users and bookings; every failing row is returned.
+
+    Current state is resolved once and stored with the tested columns only; all tests read that.
+    """
     rep = Replication(spark, base_dir)
-    users = resolve.current(rep.candidates(USERS), rep.keys(USERS))
-    bookings = typed_bookings(resolve.current(rep.candidates(BOOKINGS), rep.keys(BOOKINGS)))
+    users = checkpointed(resolve.current(rep.candidates(USERS), rep.keys(USERS))
+                         .select("user_id", "username"))
+    bookings = checkpointed(typed_bookings(resolve.current(rep.candidates(BOOKINGS), rep.keys(BOOKINGS)))
+                            .select("booking_id", "user_id", "status", "amount"))
     tests = {
         "not_null_user_id": checks.not_null(bookings, "user_id", "booking_id"),
         "unique_username": checks.unique(users, "username", "user_id"),

@@ -37,7 +37,8 @@ def feed_lag_by_table_hour(spark: SparkSession, base_dir: str, late_after_s: flo
 
 def feed_volume_by_table_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct changes and keys per source table, UTC commit day and op."""
-    distinct = changes.distinct_changes(read_table(spark, base_dir, "change_feed"))
+    distinct = changes.distinct_changes(
+        changes.with_image_digest(read_table(spark, base_dir, "change_feed")))
     return (distinct.select("table_name", utc_date("commit_ts").alias("day"), "op", "row_key")
             .groupBy("table_name", "day", "op")
             .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("row_key").alias("keys")))
@@ -50,7 +51,7 @@ def top_changed_keys(spark: SparkSession, base_dir: str, k: int = 20) -> DataFra
     ``k`` keys per table.
     """
     feed = read_table(spark, base_dir, "change_feed").where(F.col("row_key").isNotNull())
-    counts = (changes.distinct_changes(feed).groupBy("table_name", "row_key")
+    counts = (changes.distinct_changes(changes.with_image_digest(feed)).groupBy("table_name", "row_key")
               .agg(F.count(F.lit(1)).alias("changes")))
     w = Window.partitionBy("table_name").orderBy(F.desc("changes"), F.asc("row_key"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -82,9 +83,8 @@ def bookings_late_changes(spark: SparkSession, base_dir: str, late_after_s: int
     """
     rep = Replication(spark, base_dir)
     valid = mirror.route(rep.feed, rep.mappings).where(F.col("reason").isNull())
-    images = F.sha2(F.to_json(F.struct("before", "after")), 256)
-    arrived = valid.groupBy("destination_table", "version", "op", "row_key", "commit_ts",
-                            images.alias("images")).agg(F.min("synced_at").alias("synced_at"))
+    arrived = changes.with_image_digest(valid).groupBy(
+        "destination_table", "version", "op", "row_key", "commit_ts", "images").agg(F.min("synced_at").alias("synced_at"))
     start, end = F.unix_micros("commit_ts"), F.unix_micros("synced_at")
     late = arrived.select("destination_table", start.alias("start"), end.alias("end")).where(
         F.col("end") - F.col("start") > late_after_s * _US)
