@@ -116,17 +116,18 @@ def history_intervals(history: DataFrame, keys: list[str], tracked: list[str], v
                       deleted: str, start: str) -> DataFrame:
     """Type-2 intervals from a versioned history.
 
-    A live row opens an interval unless its tracked columns equal (NULL equal to NULL) those of
-    the key's preceding live row; a tombstone opens none. An interval ends at the start of the
-    key's next opening row or tombstone. Neighbouring rows are found without sending a key's
-    whole history to one task, so a key with a huge history is split across tasks.
+    A live row opens an interval unless the key's row directly before it is live too and has equal
+    tracked columns (NULL equal to NULL); so a row inserted again after a delete opens one. An
+    interval ends at the start of the key's next opening row or tombstone. Neighbouring rows are
+    found without sending a key's whole history to one task, so a key with a huge history is split
+    across tasks.
     """
-    cur = F.struct(*[F.col(c) for c in tracked])
-    live = previous_value(history.where(F.col(deleted) == 0), keys, version, cur, "_prev")
-    opened = (live.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(cur))
-              .drop("_prev").withColumn("_opens", F.lit(True)))
-    closers = history.where(F.col(deleted) == 1).withColumn("_opens", F.lit(False))
-    events = previous_value(opened.unionByName(closers), keys, version, F.col(start),
+    row = F.struct(F.col(deleted).alias("_gone"), *[F.col(c) for c in tracked])
+    live = previous_value(history, keys, version, row, "_prev")
+    opens = (F.col(deleted) == 0) & ~F.col("_prev").eqNullSafe(row)
+    live = live.withColumn("_opens", opens).drop("_prev")
+    opened = live.where(F.col("_opens") | (F.col(deleted) == 1))
+    events = previous_value(opened, keys, version, F.col(start),
                             "valid_to", descending=True)
     return (events.where(F.col("_opens"))
             .select(*keys, F.col(version).alias("from_version"),

@@ -5,14 +5,15 @@ with h as (
     left join (select distinct version, commit_ts from change_feed
                where table_name = 'public.app_users') f
       on h._version = f.version and h._version <> 0
-), live as (
-    select *, lag(struct_pack(username, email, age, country))
+), neighbours as (
+    select *, lag(struct_pack(_is_deleted, username, email, age, country))
                   over (partition by user_id order by _version) as prev
-    from h where _is_deleted = 0
+    from h
 ), opens as (
     select user_id, _version, start_ts, username, email, age, country, true as opens
-    from live
-    where prev is null or prev is distinct from struct_pack(username, email, age, country)
+    from neighbours
+    where _is_deleted = 0
+      and prev is distinct from struct_pack(_is_deleted, username, email, age, country)
 ), events as (
     select * from opens
     union all

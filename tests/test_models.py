@@ -70,8 +70,8 @@ def test_history_intervals(spark):
         return dt.datetime(2025, 3, 1, h)
     hist = spark.createDataFrame(
         [(1, 0, 0, t(0), "a"), (1, 1, 0, t(1), "a"), (1, 2, 0, t(2), "b"), (1, 3, 1, t(3), None),
-         (1, 4, 0, t(4), "c")],
+         (1, 4, 0, t(4), "b")],
         "id long, v long, del int, start timestamp_ntz, name string")
     out = models.history_intervals(hist, ["id"], ["name"], "v", "del", "start").orderBy("from_version").collect()
     assert [(r.from_version, r.valid_from, r.valid_to, r.name, r.is_current) for r in out] == [
-        (0, t(0), t(2), "a", False), (2, t(2), t(3), "b", False), (4, t(4), None, "c", True)]
+        (0, t(0), t(2), "a", False), (2, t(2), t(3), "b", False), (4, t(4), None, "b", True)]
