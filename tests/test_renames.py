@@ -1,10 +1,13 @@
 """Key rename chains against a brute-force walk, on hand-made renames and on the feed."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from sparkmart.operators import mirror
 from sparkmart.plans import mirror as mirror_jobs
 from sparkmart.plans.common import Replication
+from sparkmart.plans.replication import bookings_current, users_key_updates
 
 
 def brute_force(edges):
@@ -47,3 +50,17 @@ def test_feed_chains_match_brute_force(spark, sf001):
     got = {r.start_key: (r.final_key, r.hops, r.last_version)
            for r in mirror_jobs.key_rename_chains(spark, sf001).collect()}
     assert got == brute_force(edges)
+
+
+def test_bookings_follow_their_user(spark, sf0001):
+    rep = Replication(spark, sf0001)
+    renames = sorted((r["version"], r["new"], r["old"]) for r in mirror_jobs.user_renames(rep).collect())
+    owned = Counter()
+    for b in bookings_current(spark, sf0001).where("user_id is not null").collect():
+        owner, last = b["user_id"], b["_version"] - 1
+        while step := min((r for r in renames if r[2] == owner and r[0] > last), default=None):
+            last, owner = step[:2]
+        owned[owner] += 1
+    found = mirror_jobs.users_key_update_current(spark, sf0001).collect()
+    assert {r["user_id"]: r["n_bookings"] for r in found} == {r["user_id"]: owned[r["user_id"]] for r in found}
+    assert len(found) == users_key_updates(spark, sf0001).count()
