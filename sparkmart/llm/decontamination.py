@@ -3,8 +3,8 @@
 Benchmark items are cut into passages of a dozen words or more. A copy of a passage may differ by
 one edit for every 16 characters. Cut into one piece more than that, the passage has at least one
 piece that is still exact in the copy. So all pieces are searched in one pass over a text, and
-around each hit the edit distance is computed by Myers' bit-parallel method. Both sides are compared as lower-case words of letters
-and digits, one blank apart, with each UTF-8 byte as one character.
+around each hit the edit distance is computed by Myers' bit-parallel method. Both sides are compared
+as lower-case words of letters and digits, one blank apart, with each UTF-8 byte as one character.
 """
 
 from __future__ import annotations

@@ -168,7 +168,7 @@ def pack_lengths(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray,
 
 def packed(pieces: DataFrame, documents: int, window: int = WINDOW) -> DataFrame:
     """Pieces with ``sequence_id`` and ``offset``; other columns stay. ``documents``: about how
-    many the pieces come from, which sets the number of shards."""
+    many the pieces come from, which sets the number of shards. Repeated rows are packed each."""
     shards = max(1, -(-documents // SHARD_DOCUMENTS))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:

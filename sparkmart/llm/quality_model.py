@@ -109,7 +109,10 @@ def fit_texts(texts: list[bytes], stated: list[float | None], labels: list[int],
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
         stated: str = "n_chars") -> QualityModel:
-    """Fit on a bounded sample of documents with a label ``quality`` for which ``usable``, if given, holds."""
+    """Fit on a bounded sample of the documents with a label ``quality``.
+
+    With ``usable``, a condition on ``doc_id``, only labels for which it holds are read.
+    """
     texts, known, lengths = labelled_sample(documents, labels, "quality", MOST_FITTED, usable,
                                             F.col(stated).cast("double"))
     return fit_texts(texts, lengths, known)

@@ -16,9 +16,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: d
                     ) -> tuple[list, list, list]:
     """Texts of ``documents``, their 0/1 ``label`` and ``also``; about ``most[value]`` of each value.
 
-    Only labels for which ``usable`` (a condition on ``doc_id``), if given, holds are read. A hash of the id
-    chooses, so the sample stays the same from run to run. Its size is bounded by ``most``, so
-    its ids are broadcast and no document is shuffled.
+    Only labels for which ``usable`` (a condition on ``doc_id``), if given, holds are read. A hash of
+    the id chooses, so the sample stays the same from run to run. Its size is bounded by ``most``,
+    so its ids are broadcast and no document is shuffled.
     """
     usable = F.lit(True) if usable is None else usable
     also = F.lit(None) if also is None else also

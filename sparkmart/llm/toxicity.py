@@ -99,7 +99,10 @@ def fit_texts(texts: list[bytes], labels: np.ndarray, rounds: int = 40,
 
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None) -> ToxicityModel:
-    """Fit on a bounded sample of the documents with a label ``toxic`` for which ``usable``, if given, holds."""
+    """Fit on a bounded sample of the documents with a label ``toxic``.
+
+    With ``usable``, a condition on ``doc_id``, only labels for which it holds are read.
+    """
     texts, known, _ = labelled_sample(documents, labels, "toxic", MOST_FITTED, usable)
     return fit_texts(texts, known)
 
