@@ -84,7 +84,8 @@ def bookings_late_changes(spark: SparkSession, base_dir: str, late_after_s: int
     rep = Replication(spark, base_dir)
     valid = mirror.route(rep.feed, rep.mappings).where(F.col("reason").isNull())
     arrived = changes.with_image_digest(valid).groupBy(
-        "destination_table", "version", "op", "row_key", "commit_ts", "images").agg(F.min("synced_at").alias("synced_at"))
+        "destination_table", "version", "op", "row_key", "commit_ts", "images").agg(
+        F.min("synced_at").alias("synced_at"))
     start, end = F.unix_micros("commit_ts"), F.unix_micros("synced_at")
     late = arrived.select("destination_table", start.alias("start"), end.alias("end")).where(
         F.col("end") - F.col("start") > late_after_s * _US)
