@@ -68,19 +68,22 @@ def fit_texts(texts: list[bytes], labels: np.ndarray, rounds: int = 40,
     labels = np.asarray(labels, np.float32)
     stamp = np.zeros(2 ** BITS, np.int32)
     rows = [ngram_features(t, stamp) for t in texts]
-    lengths = np.array([len(r) for r in rows], np.int64)
     prior = (labels.sum() + 0.5) / (len(labels) + 1)
     bias = float(np.log(prior / (1 - prior)))
-    if not lengths.sum() or not 0 < labels.sum() < len(labels):
+    seen, positive = np.zeros(2 ** BITS), np.zeros(2 ** BITS)
+    for row, label in zip(rows, labels):
+        seen[row] += 1
+        positive[row] += label
+    if not seen.any() or not 0 < labels.sum() < len(labels):
         return ToxicityModel(np.zeros(2 ** BITS, np.float32), bias)
-    flat, of_row = np.concatenate(rows), np.repeat(np.arange(len(rows)), lengths)
-    seen = np.bincount(flat, minlength=2 ** BITS)
-    positive = np.bincount(flat, labels[of_row], 2 ** BITS)
     ratio = np.log((positive + 1) / (labels.sum() + 2)) - np.log(
         (seen - positive + 1) / (len(labels) - labels.sum() + 2))
     ratio[(seen < 5) | (np.abs(ratio) < 0.5)] = 0
-    telling = ratio[flat] != 0
-    flat, of_row = flat[telling], of_row[telling]
+    # Row by row, only telling features are kept, which bounds the memory of what follows.
+    for place, row in enumerate(rows):
+        rows[place] = row[ratio[row] != 0]
+    of_row = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
+    flat = np.concatenate(rows).astype(np.intp)
     scaled = ratio[flat].astype(np.float32)
     # Gradient descent with momentum; the step follows from the largest row norm.
     weight = np.zeros(2 ** BITS)
