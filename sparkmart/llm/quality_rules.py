@@ -1,10 +1,11 @@
 """Quality rules whose thresholds keep false rejections within a stated risk.
 
 Each rule compares one measure of a text with a cutoff of the text's stratum, such as its language.
-Labelled texts that no threshold was chosen on before give, for each candidate cutoff, how many
-good texts it would reject; an exact binomial bound turns that count into a certified rate. A
-cutoff is used only when the bound stays within the rule's share of the risk, with the error
-probability divided over all rules and strata, and candidates tried from the loosest on.
+Labelled texts tell how many good texts each candidate cutoff would reject, and an exact binomial
+bound turns that count into a certified rate. A cutoff is used only when the bound stays within the
+rule's share of the risk, with the error probability divided over all rules and strata, and
+candidates tried from the loosest on.
+
 All work is done by built-in functions: one pass over the texts, without a shuffle of them.
 """
 
@@ -40,11 +41,6 @@ def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
-def _window_hashes(words: Column) -> Column:
-    """A hash for each window of ``WINDOW`` words: pairs, then pairs of pairs, and so on."""
-    return F.transform(words, lambda w: F.xxhash64(w))
-
-
 def _paired(hashes: str, apart: int) -> Column:
     """Combined hash of each element and the one ``apart`` places after it."""
     value = F.col(hashes)
@@ -91,7 +87,8 @@ def measured(documents: DataFrame, text: str = "text", kept: tuple[str, ...] = (
         .alias("n_capitals"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _window_hashes(F.col("words")).alias("hashes"))
+        F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    # Hashes of windows of eight words: of pairs, then pairs of pairs, then pairs of those.
     for apart in (1, 2, 4):
         counted = counted.withColumn("hashes", _paired("hashes", apart))
     repeats = F.size("hashes") > F.size(F.array_distinct("hashes"))
