@@ -60,6 +60,26 @@ class Vocabulary:
         return SHARED + 1 + sum(s > SHARED for _, s in self.frequent.values())
 
 
+class WordCodes(dict):
+    """A number for each word: the shared symbol of a rarer word, then one per frequent word.
+
+    ``counted``, ``parts`` and ``symbols`` hold, by that number, the log of the count plus one, the
+    log of the word's part of its symbol as far as it is known here, and the symbol.
+    """
+
+    def __init__(self, known: Vocabulary):
+        super().__init__((word, SHARED + i) for i, word in enumerate(known.frequent))
+        logs, symbols = (np.array(x) for x in zip(*known.frequent.values())) if known.frequent else (
+            np.zeros(0), np.zeros(0, int))
+        self.counted = np.append(np.zeros(SHARED), logs)
+        self.symbols = np.append(np.arange(SHARED), symbols).astype("<u2")
+        shared = np.append(known.shared, np.zeros(1))[np.minimum(self.symbols, SHARED)]
+        self.parts = np.where(self.symbols < SHARED, self.counted - shared, 0.0)
+
+    def __missing__(self, word: bytes) -> int:
+        return shared_symbol(word)
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often each word occurs in all texts: ``word`` as bytes, and ``n``."""
     lower = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), *LETTERS)
@@ -88,36 +108,31 @@ def vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
 def encoded(texts: DataFrame, known: Vocabulary) -> DataFrame:
     """Symbols of each text, sums over its frequent words, and its rarer words with their counts.
 
-    ``texts`` has ``row``, ``doc_id``, ``training`` and ``text``. ``counted`` sums log counts for the unigram
-    score, ``parts`` the logs of words' parts of their symbols.
+    ``texts`` has ``row``, ``doc_id``, ``training`` and ``text``. ``counted`` sums log counts for the
+    unigram score, ``parts`` the logs of words' parts of their symbols.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = math.log10(known.texts + 1)
+        end, codes = math.log10(known.texts + 1), WordCodes(known)
         for batch in slices(batches):
-            rows = []
+            rows, rare, times, ends = [], [], [], [0]
             for text in batch.column(3).to_pylist():
                 words = text.lower().split()
-                tally, symbol_of = Counter(words), {}
-                counted, parts, seen, rare = end, 0.0, int(known.texts > 0), []
-                for word, times in tally.items():
-                    found = known.frequent.get(word)
-                    if found:
-                        log, symbol = found
-                        counted, seen = counted + times * log, seen + times
-                    else:
-                        log, symbol = 0.0, shared_symbol(word)
-                        rare.append({"word": word, "times": times})
-                    if symbol < SHARED:
-                        parts += times * (log - known.shared[symbol])
-                    symbol_of[word] = symbol
-                symbols = np.fromiter(map(symbol_of.__getitem__, words), "<u2", len(words))
-                rows.append((len(words) + 1, seen, counted, parts,
-                             np.append(symbols, np.uint16(SHARED)).tobytes(), rare))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(),
-                     pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))]
+                found = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
+                seldom = np.nonzero(found < SHARED)[0].tolist()
+                tally = Counter([words[i] for i in seldom])
+                rare += tally.keys()
+                times += tally.values()
+                ends.append(len(rare))
+                rows.append((len(words) + 1, len(words) - len(seldom) + int(known.texts > 0),
+                             end + codes.counted[found].sum(), codes.parts[found].sum(),
+                             np.append(codes.symbols[found], np.uint16(SHARED)).tobytes()))
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
             columns = zip(*rows) if rows else [[]] * len(kinds)
+            counts = pa.StructArray.from_arrays(
+                [pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], *map(pa.array, columns, kinds)],
+                [*batch.columns[:3], *map(pa.array, columns, kinds),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), counts)],
                 ["row", "doc_id", "training", "tokens", "seen", "counted", "parts", "symbols", "rare"])
 
     return texts.select("row", "doc_id", "training", utf8("text")).mapInArrow(
@@ -154,21 +169,25 @@ class HiddenMarkovModel:
         ``opening`` tells which segments begin a text.
         """
         table = _side_by_side(segments)
+        shown = [self.emitted[symbols] for symbols in table]
         states, scales, counts = [], [], np.zeros_like(self.emitted)
+        every, back = np.ones((len(self.steps), 1)), np.ascontiguousarray(self.steps.T)
         state = np.where(opening[:, None], self.first, self.steady)
-        for t, symbols in enumerate(table):
-            state = (state[:len(symbols)] @ self.steps if t else state) * self.emitted[symbols]
-            scales.append(state.sum(1, keepdims=True))
-            state = state / scales[-1]
+        for t, likely in enumerate(shown):
+            state = (state[:len(likely)] @ self.steps if t else state) * likely
+            scales.append(1 / (state @ every))
+            state *= scales[-1]
             states.append(state)
         steps, later = np.zeros_like(self.steps), np.ones_like(states[-1])
         shares = [None] * len(table)
         for t in range(len(table) - 1, -1, -1):
             if t < len(table) - 1:
-                ahead = later * self.emitted[table[t + 1]] / scales[t + 1]
+                ahead = later * shown[t + 1]
+                ahead *= scales[t + 1]
                 steps += states[t][:len(ahead)].T @ ahead
-                later = np.ones_like(states[t])
-                later[:len(ahead)] = ahead @ self.steps.T
+                later = ahead @ back
+                if len(later) < len(states[t]):  # segments that end here have nothing after them
+                    later = np.concatenate([later, np.ones((len(states[t]) - len(later), len(back)))])
             shares[t] = states[t] * later
         flat, share = np.concatenate(table), np.concatenate(shares)
         for k in range(share.shape[1]):
