@@ -11,6 +11,7 @@ All work is done by built-in functions: one pass over the texts, without a shuff
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +25,6 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Words in a window; a window found twice in a text makes its words repeated.
 WINDOW = 8
 
-#: Labelled texts that cutoffs are certified on, at most about.
-MOST_LABELLED = 40_000
 #: Share of a stratum's good texts that all rules together may reject.
 RISK = 0.04
 #: Probability that any certified rate is wrong, over all rules and strata.
@@ -106,16 +105,21 @@ def measured(documents: DataFrame, text: str = "text", kept: tuple[str, ...] = (
 
 
 def _binomial_tail(most: Column, trials: Column, rate: float) -> Column:
-    """Probability of ``most`` or fewer successes in ``trials`` at ``rate``, term by term."""
-    first = F.pow(F.lit(1 - rate), trials)
+    """Probability of ``most`` or fewer successes in ``trials`` at ``rate``, term by term.
+
+    Terms are summed as logarithms, because the first ones are too small for a double where there
+    are many trials.
+    """
+    first = trials * math.log1p(-rate)
 
     def step(done: Column, i: Column) -> Column:
-        term = done["term"] * (trials - i + 1) / i * (rate / (1 - rate))
-        return F.struct(term.alias("term"), (done["total"] + term).alias("total"))
+        term = done["term"] + F.log((trials - i + 1) / i * (rate / (1 - rate)))
+        high, low = F.greatest(term, done["total"]), F.least(term, done["total"])
+        return F.struct(term.alias("term"), (high + F.log1p(F.exp(low - high))).alias("total"))
 
-    return F.when(most == 0, first).otherwise(F.aggregate(
+    return F.exp(F.when(most == 0, first).otherwise(F.aggregate(
         F.sequence(F.lit(1).cast("long"), F.greatest(most, F.lit(1))),
-        F.struct(first.alias("term"), first.alias("total")), step, lambda done: done["total"]))
+        F.struct(first.alias("term"), first.alias("total")), step, lambda done: done["total"])))
 
 
 @dataclass(frozen=True)

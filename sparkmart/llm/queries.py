@@ -40,19 +40,15 @@ def rule_checked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The fixed rules reject texts of under 20 words, and texts with over 30 % repeated words.
     """
-    documents = read_table(spark, base_dir, "documents")
     labels = (read_table(spark, base_dir, "labels")
               .where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
-              .select("doc_id", F.col("quality").cast("long").alias("good")))
-    share = min(1.0, quality_rules.MOST_LABELLED / max(labels.count(), 1))
-    sample = (labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+              .select("doc_id", F.col("quality").cast("long").alias("good"))
               .dropDuplicates(["doc_id"]))
+    # Stored, so that no text is measured twice, and labels are joined to counts and not to texts.
+    measured = checkpointed(quality_rules.measured(read_table(spark, base_dir, "documents")))
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    labelled = documents.join(F.broadcast(sample), "doc_id")
-    # Stored before it is filtered, so that no measure is worked out twice.
-    measured = checkpointed(quality_rules.measured(labelled, kept=("good",)))
-    cutoffs = quality_rules.certified_cutoffs(measured.where(~base_failed))
-    return quality_rules.measured(documents).select(
+    cutoffs = quality_rules.certified_cutoffs(measured.where(~base_failed).join(labels, "doc_id"))
+    return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), quality_rules.failed_rules(cutoffs).alias("failed_rules")
     ).withColumn("kept", ~F.col("base_failed") & (F.col("failed_rules") == ""))

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from sparkmart.llm import quality_rules
+from sparkmart.llm import quality_rules, queries
 
 BLANK = "[\x20\x09-\x0D]"
 
@@ -41,6 +41,15 @@ def test_binomial_tail(spark):
         assert math.isclose(found, exact, rel_tol=1e-9)
 
 
+def test_binomial_tail_of_many_trials(spark):
+    most, trials, rate = 1_950, 200_000, 0.01
+    found = spark.range(1).select(quality_rules._binomial_tail(
+        F.lit(most).cast("long"), F.lit(trials).cast("long"), rate)).first()[0]
+    logs = [math.lgamma(trials + 1) - math.lgamma(i + 1) - math.lgamma(trials - i + 1)
+            + i * math.log(rate) + (trials - i) * math.log1p(-rate) for i in range(most + 1)]
+    assert math.isclose(found, math.fsum(map(math.exp, logs)), rel_tol=1e-6)
+
+
 def labelled(spark, rows):
     measures = {m: F.when(F.col("measure") == m, F.col("value")).otherwise(0.0)
                 for m in quality_rules.MEASURES}
@@ -66,6 +75,19 @@ def test_few_labels_certify_nothing(spark):
     assert quality_rules.certified_cutoffs(few.limit(0)).values == {}
 
 
+def test_a_rare_language_keeps_its_cutoffs_in_a_large_table(spark, tmp_path):
+    rare, bad = F.col("id") % 100 == 0, F.col("id") % 1_000 == 0
+    words = F.concat_ws(" ", *[F.lit(f"word{i}") for i in range(30)])
+    rows = spark.range(120_000)
+    rows.select(F.col("id").alias("doc_id"), F.when(rare, "de").otherwise("en").alias("lang"),
+                F.when(bad, F.concat(words, F.lit("#" * 200))).otherwise(words).alias("text")
+                ).write.parquet(f"{tmp_path}/documents.parquet")
+    rows.select(F.col("id").alias("doc_id"), F.when(bad, 0).otherwise(1).alias("quality")
+                ).write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.rule_checked_documents(spark, str(tmp_path))
+    assert found.where("failed_rules = 'symbols'").count() == found.where("not kept").count() == 120
+
+
 def test_no_python_in_the_plan(documents):
     plan = quality_rules.measured(documents(["a"]))._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow|Exchange", plan)
