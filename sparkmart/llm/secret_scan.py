@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 #: Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -38,8 +40,13 @@ LEAST_VARIETY = 8
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
-#: Documents whose words teach the model of identifiers, at most about.
-MOST_FITTED = 4_000
+#: Transitions that a word counts as at most, however long it is.
+WORD_WEIGHT = 40
+#: Times that the model of identifiers is fitted at most, each time without random-looking words.
+FITS = 8
+#: Mean ratio above which a word is left out of the second fit. The first one still has random words
+#: among the ordinary, so it rates them too low; later fits leave out what is likelier random.
+DOUBTFUL = -0.5
 #: Random strings generated to teach the other model.
 RANDOM_STRINGS = 6_000
 
@@ -56,18 +63,34 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+SIZE = len(ALPHABET) + 1
 _CODES = np.full(256, len(ALPHABET), np.uint8)
 _CODES[np.frombuffer(ALPHABET, np.uint8)] = np.arange(len(ALPHABET))
 
 
-def transitions(strings: Iterable[str]) -> np.ndarray:
-    """How often each character follows each other; characters outside the alphabet are one."""
-    size = len(ALPHABET) + 1
-    counts = np.zeros(size * size)
-    for s in strings:
-        codes = _CODES[np.frombuffer(s.encode("ascii", "replace"), np.uint8)].astype(np.int64)
-        counts += np.bincount(codes[:-1] * size + codes[1:], minlength=size * size)
-    return counts.reshape(size, size)
+def _pairs(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code of each transition within the strings, and the number of the string it lies in."""
+    lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+    codes = _CODES[np.frombuffer("".join(strings).encode("ascii", "replace"), np.uint8)]
+    owner = np.repeat(np.arange(len(strings)), lengths)
+    within = owner[:-1] == owner[1:]
+    return (codes[:-1].astype(np.int64) * SIZE + codes[1:])[within], owner[:-1][within]
+
+
+def transitions(strings: Iterable[str], model: RandomnessModel | None = None,
+                most: float = 0.0) -> np.ndarray:
+    """How often each character follows each other; characters outside the alphabet are one.
+
+    Long strings count with less weight. Those with a mean ratio over ``most`` under ``model``, if it
+    is given, don't count.
+    """
+    strings = list(strings)
+    pairs, owner = _pairs(strings)
+    sizes = np.maximum(np.bincount(owner, minlength=len(strings)), 1)
+    weights = np.minimum(1, WORD_WEIGHT / sizes)
+    if model is not None:
+        weights[np.bincount(owner, model.ratios.ravel()[pairs], len(strings)) > most * sizes] = 0
+    return np.bincount(pairs, weights[owner], SIZE * SIZE).reshape(SIZE, SIZE)
 
 
 @dataclass(frozen=True)
@@ -94,19 +117,23 @@ class RandomnessModel:
         return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def fit_strings(random: Iterable[str], ordinary: Iterable[str]) -> RandomnessModel:
-    """Fit from strings labelled as random and as ordinary.
+def fit_counts(random: np.ndarray, ordinary: np.ndarray) -> RandomnessModel:
+    """Fit from the transitions of random and of ordinary strings.
 
     After a character that was seen seldom, the overall frequency of each character counts more.
     """
     logs = []
-    for strings in (random, ordinary):
-        counts = transitions(strings)
+    for counts in (random, ordinary):
         overall = (counts.sum(0) + 1) / (counts.sum() + len(counts))
         logs.append(np.log((counts + PRIOR * overall) / (counts.sum(1, keepdims=True) + PRIOR)))
     return RandomnessModel(logs[0] - logs[1])
 
 
+def fit_strings(random: Iterable[str], ordinary: Iterable[str]) -> RandomnessModel:
+    """Fit from strings labelled as random and as ordinary."""
+    return fit_counts(transitions(random), transitions(ordinary))
+
+
 def random_strings(count: int) -> list[str]:
     """Strings as key generators write them: base 64, base 32 and hexadecimal digests in turn."""
     digests = [hashlib.sha256(str(n).encode()).digest() for n in range(count)]
@@ -116,26 +143,49 @@ def random_strings(count: int) -> list[str]:
 
 
 def fit(documents: DataFrame) -> RandomnessModel:
-    """Fit on generated random strings and on the long words of a bounded sample of documents.
+    """Fit on generated random strings and on the distinct long words of all documents.
 
-    Words inside a pattern's span are secrets and teach nothing about identifiers.
+    Words inside a pattern's span are secrets and teach nothing about identifiers. Nor do words that
+    look random themselves: the fit is repeated without them until no more are found.
     """
-    share = min(1.0, MOST_FITTED / max(documents.count(), 1))
-    chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
-
     @F.arrow_udf("array<string>")
     def words(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
-            for _, start, end in reversed(sorted(pattern_spans(text), key=lambda s: s[1])):
-                text = text[:start] + " " + text[end:]
-            rows.append(sorted(set(re.findall(r"[A-Za-z0-9+/_=-]{8,}", text))))
+            parts, at = [], 0
+            for _, start, end in sorted(pattern_spans(text), key=lambda s: s[1]):
+                parts.append(text[at:max(at, start)])
+                at = max(at, end)
+            rows.append(list(set(re.findall(r"[A-Za-z0-9+/_=-]{8,}", " ".join([*parts, text[at:]])))))
         return pa.array(rows, pa.list_(pa.string()))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = chosen.select(F.explode(words(text)).alias("word")).distinct()
-    known = found.orderBy(F.xxhash64("word"), "word").limit(200_000).collect()
-    return fit_strings(random_strings(RANDOM_STRINGS), [r["word"] for r in known])
+    known = checkpointed(documents.select(F.explode(words(text)).alias("word")).distinct())
+    random, model, total = transitions(random_strings(RANDOM_STRINGS)), None, 0.0
+    for done in range(FITS):
+        ordinary = _summed_transitions(known, model, DOUBTFUL if done == 1 else 0.0)
+        model = fit_counts(random, ordinary)
+        if done > 1 and abs(ordinary.sum() - total) <= 1e-4 * total:
+            break
+        total = ordinary.sum()
+    return model
+
+
+def _summed_transitions(words: DataFrame, model: RandomnessModel | None, most: float) -> np.ndarray:
+    """Transitions of all words in the table, summed in tasks."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((SIZE, SIZE))
+        for batch in batches:
+            total += transitions(batch.column(0).to_pylist(), model, most)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total.ravel()[seen])],
+                                         ["pair", "count"])
+
+    counts = np.zeros(SIZE * SIZE)
+    for row in words.mapInArrow(counted, "pair long, count double").groupBy("pair").agg(
+            F.sum("count").alias("total")).collect():
+        counts[row["pair"]] = row["total"]
+    return counts.reshape(SIZE, SIZE)
 
 
 def secret_spans(model: RandomnessModel, text: str = "text") -> Column:

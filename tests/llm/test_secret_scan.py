@@ -38,3 +38,12 @@ def test_columns_on_odd_rows(documents, model):
     texts = [r[0] for r in found.select(secret_scan.redacted("text", "s")).collect()]
     assert texts == [None, "", "a [secret] b [secret] c", "plain"]
     assert secret_scan.fit(documents([None, ""])).ratios.shape == (len(secret_scan.ALPHABET) + 1,) * 2
+
+
+def test_keys_in_the_corpus_do_not_pass_as_ordinary(documents, prose):
+    # Keys and a long encoded blob, made up for the test, beside ordinary prose.
+    keys = secret_scan.random_strings(9_000)[6_000:]
+    texts = [prose(i, 60) for i in range(300)] + [" ".join(keys), "".join(keys)]
+    found = secret_scan.fit(documents(texts))
+    assert found.spans(f"see {RANDOM} here") == [("random", 4, 4 + len(RANDOM))]
+    assert not any(found.spans(t) for t in texts[:300])
