@@ -1,7 +1,7 @@
 """Benchmark passages in documents, also where some characters were edited.
 
-Benchmark items are cut into passages of a dozen words or more. A copy of a passage may differ by
-one edit for every 16 characters. Cut into one piece more than that, the passage has at least one
+Benchmark items are searched as overlapping passages of a dozen words or more, so that a copy may lack
+words at its ends. A copy of a passage may differ by one edit for every 16 characters. Cut into one piece more than that, the passage has at least one
 piece that is still exact in the copy. So all pieces are searched in one pass over a text, and
 around each hit the edit distance is computed by Myers' bit-parallel method. Both sides are compared
 as lower-case words of letters and digits, one blank apart, with each UTF-8 byte as one character.
@@ -21,12 +21,14 @@ from .words import utf8
 
 #: Words of a passage at least; shorter items are one passage, if they are long enough to search.
 PASSAGE_WORDS = 12
-#: Shorter items, in characters, occur in ordinary text and are not searched.
+#: Words from the start of one passage to that of the next.
+STEP_WORDS = 4
+#: Shorter passages, in characters, are found as exact whole words only.
 SHORTEST = 32
 #: Characters for each allowed edit.
 PER_EDIT = 16
 #: Items searched at once; larger benchmarks take one pass over the documents for each block.
-BLOCK_ITEMS = 5_000
+BLOCK_ITEMS = 2_500
 LEAKS = "array<struct<item_id:long,distance:int,found:int,passages:int>>"
 
 _PLAIN = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -58,12 +60,19 @@ def edit_distance(pattern: str, text: str) -> int:
 
 @dataclass(frozen=True)
 class Passage:
-    item_id: int
+    item_id: int | None
+    #: With a blank at both ends if it is found as whole words only.
     text: str
+    #: Tells items without an id apart.
+    item_text: str = ""
+
+    @property
+    def item(self) -> tuple[bool, int, str]:
+        return self.item_id is not None, self.item_id or 0, self.item_text
 
     @property
     def budget(self) -> int:
-        return len(self.text) // PER_EDIT
+        return 0 if self.text.startswith(" ") else len(self.text) // PER_EDIT
 
     def pieces(self) -> Iterator[tuple[int, str]]:
         """Start and text of one more piece than there may be edits."""
@@ -72,13 +81,19 @@ class Passage:
         return ((a, self.text[a:b]) for a, b in zip(cuts, cuts[1:]))
 
 
-def passages(item_id: int, text: bytes) -> list[Passage]:
-    """Passages of an item, of about equal numbers of words."""
+def passages(item_id: int | None, text: bytes) -> list[Passage]:
+    """Passages of an item: parts of about equal numbers of words, and overlapping ones of a dozen."""
     words = plain(text).split()
+    if not words:
+        return []
     parts = max(1, len(words) // PASSAGE_WORDS)
     cuts = [len(words) * i // parts for i in range(parts + 1)]
-    found = (Passage(item_id, " ".join(words[a:b])) for a, b in zip(cuts, cuts[1:]))
-    return [p for p in found if len(p.text) >= SHORTEST]
+    last = max(0, len(words) - PASSAGE_WORDS)
+    places = [*zip(cuts, cuts[1:]), *((a, min(a + PASSAGE_WORDS, len(words)))
+                                      for a in (*range(0, last, STEP_WORDS), last))]
+    found = (" ".join(words[a:b]) for a, b in dict.fromkeys(places))
+    own = "" if item_id is not None else " ".join(words)
+    return [Passage(item_id, p if len(p) >= SHORTEST else f" {p} ", own) for p in found]
 
 
 class Searcher:
@@ -90,7 +105,7 @@ class Searcher:
         self.block, self.totals = block, {}
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, passage in enumerate(block):
-            self.totals[passage.item_id] = self.totals.get(passage.item_id, 0) + 1
+            self.totals[passage.item] = self.totals.get(passage.item, 0) + 1
             for start, piece in passage.pieces():
                 pieces.setdefault(piece, []).append((number, start + len(piece)))
         self.automaton = ahocorasick.Automaton()
@@ -103,7 +118,7 @@ class Searcher:
         """Items with passages in a text: least distance, and how many of their passages it has."""
         if not self.block:
             return []
-        words, best = plain(text), {}
+        words, best = f" {plain(text)} ", {}
         for end, uses in self.automaton.iter(words):
             for number, piece_end in uses:
                 if best.get(number) == 0:
@@ -114,10 +129,11 @@ class Searcher:
                 distance = 0 if passage.text in around else edit_distance(passage.text, around)
                 if distance <= budget:
                     best[number] = min(distance, best.get(number, distance))
-        items: dict[int, list[int]] = {}
+        items: dict[tuple, list[int]] = {}
         for number, distance in best.items():
-            items.setdefault(self.block[number].item_id, []).append(distance)
-        return [{"item_id": i, "distance": min(d), "found": len(d), "passages": self.totals[i]}
+            items.setdefault(self.block[number].item, []).append(distance)
+        return [{"item_id": i[1] if i[0] else None, "distance": min(d), "found": len(d),
+                 "passages": self.totals[i]}
                 for i, d in sorted(items.items())]
 
 
@@ -136,11 +152,12 @@ def leaked_items(block: list[Passage], text: str = "text") -> Column:
 
 
 def passage_blocks(benchmark: DataFrame) -> Iterator[list[Passage]]:
-    """The benchmark's passages in blocks of bounded size; items without an id are left out."""
-    items = benchmark.where(F.col("item_id").isNotNull()).select(
-        F.col("item_id").cast("long").alias("item_id"), utf8("text").alias("text"))
+    """The benchmark's passages in blocks of bounded size; each text without an id is an item."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), utf8("text").alias("text"))
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
+    own = F.xxhash64("item_id", F.when(F.col("item_id").isNull(), F.col("text")))
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        rows = sorted({(r["item_id"], bytes(r["text"])) for r in rows})
-        yield [p for item_id, text in rows for p in passages(item_id, text)]
+        rows = items.where(F.pmod(own, F.lit(blocks)) == block).collect()
+        rows = {(r["item_id"], bytes(r["text"])) for r in rows}
+        yield [p for item_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+               for p in passages(item_id, text)]

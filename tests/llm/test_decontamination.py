@@ -48,7 +48,7 @@ def test_exact_edited_and_clean_texts(spark, documents, prose, items, monkeypatc
     texts = [None, "", prose(1, 400), f"{prose(2, 90)} {one} {prose(3, 90)}", one.upper().replace(" ", ",\n "),
              f"{prose(4, 20)} {changed}", " ".join(many.split()[20:50]), "short", f"{many} {one} {many}"]
     found = leaks(documents, spark, texts, items)
-    assert [(d, i) for d, i, _ in found] == [(3, 7), (4, 7), (5, 7), (6, 8), (8, 7), (8, 8)]
+    assert [(d, i) for d, i, _ in found] == [(3, 7), (4, 7), (5, 7), (6, 8), (7, 9), (8, 7), (8, 8)]
     assert {d for d, _, distance in found if distance} == {5}
 
 
@@ -63,5 +63,20 @@ def test_every_copy_within_the_budget_is_found(prose):
         assert searcher.leaks(f"before {''.join(text)} after".encode())
 
 
+def test_copies_that_lack_words_at_their_ends(prose):
+    for count, start, end in ((23, 2, 21), (23, 4, 23), (35, 2, 33)):
+        item = prose(count, count)
+        searcher = decontamination.Searcher(decontamination.passages(1, item.encode()))
+        assert searcher.leaks(" ".join(item.split()[start:end]).encode())
+
+
+def test_short_items_and_items_without_an_id(prose):
+    items = [(1, b"What is 2+2?"), (None, b"Who am I?"), (None, prose(6, 20).encode())]
+    searcher = decontamination.Searcher([p for i in items for p in decontamination.passages(*i)])
+    assert [r["item_id"] for r in searcher.leaks(b"so what is 2 2, and who am i")] == [None, 1]
+    assert searcher.leaks(b"what is 2 22 and who am it") == []
+    assert [r["item_id"] for r in searcher.leaks(items[2][1])] == [None]
+
+
 def test_no_benchmark(spark, documents):
     assert leaks(documents, spark, ["a", None], {}) == []
