@@ -31,8 +31,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 #: Runs that the Markov models judge.
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-#: A random run has digits and letters; words in capitals and long numbers don't.
-MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+#: A random run has letters; long numbers don't.
+LETTER = re.compile(r"[A-Za-z]")
 #: Transitions that overall frequencies count as.
 PRIOR = 20
 #: Different characters that a random run has at least; rulers and fillers have fewer.
@@ -101,18 +101,29 @@ class RandomnessModel:
     #: Mean ratio per transition from which a run counts as random.
     least: float = 3.3
 
-    def ratio(self, run: str) -> float:
+    def ratio(self, run: str, beyond: np.ndarray | None = None) -> float:
+        """Mean ratio of a run's transitions, or of those to or from the characters ``beyond``."""
         codes = _CODES[np.frombuffer(run.encode("ascii", "replace"), np.uint8)]
-        return float(self.ratios[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
+        ratios = self.ratios[codes[:-1], codes[1:]]
+        if beyond is not None:
+            ratios = ratios[beyond[:-1] | beyond[1:]]
+        return float(ratios.mean()) if len(ratios) else 0.0
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
-        """All spans of a text: those of the patterns, and random runs that touch none of them."""
+        """All spans of a text: those of the patterns, and random runs that reach beyond them.
+
+        What lies beyond must look random too; a name before a secret doesn't.
+        """
         known = pattern_spans(text)
         found = list(known)
         for m in RUN.finditer(text):
-            if all(m.end() <= start or end <= m.start() for _, start, end in known) \
-                    and len(set(m[0])) >= LEAST_VARIETY and MIXED.match(m[0]) \
-                    and self.ratio(m[0]) >= self.least:
+            if len(set(m[0])) < LEAST_VARIETY or not LETTER.search(m[0]) \
+                    or self.ratio(m[0]) < self.least:
+                continue
+            beyond = np.ones(len(m[0]), bool)
+            for _, start, end in known:
+                beyond[max(0, start - m.start()):max(0, end - m.start())] = False
+            if beyond.all() or beyond.any() and self.ratio(m[0], beyond) > 0:
                 found.append(("random", *m.span()))
         return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
@@ -120,10 +131,14 @@ class RandomnessModel:
 def fit_counts(random: np.ndarray, ordinary: np.ndarray) -> RandomnessModel:
     """Fit from the transitions of random and of ordinary strings.
 
-    After a character that was seen seldom, the overall frequency of each character counts more.
+    Ordinary strings count once more in capitals, so that words in capitals are ordinary too. After a
+    character that was seen seldom, the overall frequency of each character counts more.
     """
+    upper, capitals = np.arange(SIZE), np.zeros_like(ordinary)
+    upper[26:52] -= 26
+    np.add.at(capitals, (upper[:, None], upper), ordinary)
     logs = []
-    for counts in (random, ordinary):
+    for counts in (random, ordinary + capitals):
         overall = (counts.sum(0) + 1) / (counts.sum() + len(counts))
         logs.append(np.log((counts + PRIOR * overall) / (counts.sum(1, keepdims=True) + PRIOR)))
     return RandomnessModel(logs[0] - logs[1])

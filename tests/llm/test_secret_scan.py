@@ -47,3 +47,12 @@ def test_keys_in_the_corpus_do_not_pass_as_ordinary(documents, prose):
     found = secret_scan.fit(documents(texts))
     assert found.spans(f"see {RANDOM} here") == [("random", 4, 4 + len(RANDOM))]
     assert not any(found.spans(t) for t in texts[:300])
+
+
+def test_letters_only_and_keys_around_a_pattern(model):
+    # Keys made up for the test.
+    letters, longer = "qZrTxWbLkPvYcDfGhJsmNaEu", f"q7Zr/T1xWb9+LkP{HEX}YcQ3DfGh8sJm"
+    assert model.spans(f"a {letters} b") == [("random", 2, 2 + len(letters))]
+    assert model.spans(longer) == [("random", 0, len(longer)), ("hex", 15, 15 + len(HEX))]
+    assert [k for k, *_ in model.spans(f"anthermarli_{HEX}")] == ["hex"]
+    assert model.spans("ANTHERMARLITHOERANLI") == []
