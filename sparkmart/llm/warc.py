@@ -25,8 +25,9 @@ LEAST_SHARED = 1_000
 #: A gzip member without content. It ends, as any member of less than 16 MB does, with a zero byte.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
-#: Headers longer than this, in bytes, count as damaged.
+#: Longer headers, in bytes, count as damaged where no checksum of a gzip member covers them.
 LONGEST_HEADERS = 65_536
+SECOND_RECORD = re.compile(rb"(?is)WARC/1\.[0-9]\r\n(?:.*\n)?WARC-Type:")
 STEP = 65_536
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 COLUMNS = ("kind string, start long, length long, record_id string, target_uri string, "
@@ -86,13 +87,15 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
      .write.option("lineSep", "\0").text(path))
 
 
-def _plain_record(data: bytes, at: int) -> tuple[dict, int] | None:
+def _plain_record(data: bytes, at: int, longest: int | None = LONGEST_HEADERS
+                  ) -> tuple[dict, int] | None:
     """The uncompressed record at a place and where it ends; None if any check fails."""
     if not data.startswith(VERSION, at):
         return None
-    end = data.find(b"\r\n\r\n", at, at + LONGEST_HEADERS)
-    # A second version line tells that the rest of a cut record was lost, and another one begins.
-    if end < 0 or re.search(rb"WARC/1\.[0-9]\r\n", data[at + len(VERSION):end]):
+    end = data.find(b"\r\n\r\n", at, len(data) if longest is None else at + longest)
+    # A second version line tells that the rest of a cut record was lost, and another one begins. Its
+    # type follows; after a URL that only ends like a version line, none does.
+    if end < 0 or SECOND_RECORD.search(data, at + len(VERSION), end):
         return None
     lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
@@ -154,7 +157,7 @@ def _valid_at(data: bytes, at: int) -> tuple[list[dict], int] | None:
     content, end = member
     records, inner = [], 0
     while inner < len(content):
-        found = _plain_record(content, inner)
+        found = _plain_record(content, inner, None)
         if found is None:
             return None
         records.append(found[0])

@@ -59,6 +59,15 @@ def test_damage_costs_only_the_damaged_records(packed):
     assert sum(r["length"] for r in found) == len(data)
 
 
+@pytest.mark.parametrize("url, packed", [("http://a.example/" + "x" * 100_000, True),
+                                         ("http://a.example/WARC/1.1", True),
+                                         ("http://a.example/WARC/1.0", False)])
+def test_odd_urls_come_back(url, packed):
+    record = warc.record(1, url, b"page", None, "2025-01-01T00:00:00Z")
+    found = list(warc.salvaged(gzip.compress(record, mtime=0) if packed else record))
+    assert [(r["kind"], r.get("target_uri")) for r in found] == [("response", url)]
+
+
 def test_files_without_records():
     assert list(warc.salvaged(b"")) == []
     assert list(warc.salvaged(b"WARC/1.1\r\n")) == [{"kind": "gap", "start": 0, "length": 10}]
