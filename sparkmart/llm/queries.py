@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed, run_folder
 from ..sources.tables import read_table
-from . import (decontamination, language_model, licenses, near_duplicates, packing, quality_model,
+from . import (decontamination, fingerprints, language_model, licenses, near_duplicates, packing, quality_model,
                quality_rules, secret_scan, toxicity, warc)
 from .words import held_out
 
@@ -136,3 +136,28 @@ def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         labels(every).alias("labels"),
         F.coalesce(F.array_max(F.transform(every, lambda m: sure[m["priority"]])), F.lit(0.0))
         .alias("score"))
+
+
+def fingerprinted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document, and of the same text with its last third replaced.
+
+    The new end is the start of the next document, by descending id, so the job shows how likeness
+    falls with an edit, and what unrelated texts have. A document without an id has no next one.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    documents = read_table(spark, base_dir, "documents").select(
+        "doc_id", text.alias("text"), fingerprints.fingerprint("text").alias("print"))
+    size, third = F.length("text"), F.floor(F.length("text") / 3).cast("int")
+    start = F.coalesce(F.substring(F.col("next.text"), F.lit(1), third), F.lit(""))
+    pairs = fingerprints.with_next(documents, "doc_id").withColumn(
+        "edited", F.concat(F.substring(F.col("text"), F.lit(1), size - third), start)).withColumn(
+        "edited_print", fingerprints.fingerprint("edited"))
+
+    def shown(column: str) -> Column:
+        return F.lower(F.hex(column))
+
+    return pairs.select(
+        "doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        shown("print").alias("fingerprint"), shown("edited_print").alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        fingerprints.likeness(F.col("print"), F.col("next.print")).alias("near_next"))
