@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed, run_folder
 from ..sources.tables import read_table
 from . import (decontamination, fingerprints, language_model, licenses, near_duplicates, packing, quality_model,
-               quality_rules, secret_scan, toxicity, warc)
+               quality_rules, secret_scan, spelling, toxicity, warc)
 from .words import held_out
 
 
@@ -161,3 +161,8 @@ def fingerprinted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         shown("print").alias("fingerprint"), shown("edited_print").alias("edited_fingerprint"),
         fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         fingerprints.likeness(F.col("print"), F.col("next.print")).alias("near_next"))
+
+
+def spelling_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of all documents with their variants one edit away and the common form behind them."""
+    return spelling.spelling_variants(spelling.word_counts(read_table(spark, base_dir, "documents")))
