@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed, run_folder
 from ..sources.tables import read_table
-from . import (decontamination, fingerprints, language_model, licenses, near_duplicates, packing, quality_model,
-               quality_rules, secret_scan, spelling, toxicity, warc)
+from . import (decontamination, fingerprints, language_model, licenses, near_duplicates, packing, phrases,
+               quality_model, quality_rules, secret_scan, spelling, toxicity, warc)
 from .words import held_out
 
 
@@ -166,3 +166,8 @@ def fingerprinted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def spelling_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of all documents with their variants one edit away and the common form behind them."""
     return spelling.spelling_variants(spelling.word_counts(read_table(spark, base_dir, "documents")))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 closest phrases of two and three words of each language."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
