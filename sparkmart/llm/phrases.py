@@ -13,11 +13,11 @@ bits of fixed size tells tasks so; it may let others pass, which the exact count
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +29,8 @@ CHUNK = 16
 #: Characters that no phrase crosses; inside a chunk a full stop stands for all of them.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 STOP = b"."
-#: Distinct phrases that a task counts before it passes the counts on.
-COUNTED = 1_000_000
+#: Bytes of chunks in which a task counts phrases at once.
+COUNTED = 8 << 20
 #: Bits that tell which pairs are frequent: 32 MB.
 BITS = 1 << 28
 
@@ -63,63 +63,78 @@ def chunk_dictionary(documents: DataFrame) -> DataFrame:
             .groupBy("lang", "chunk").agg(F.count("*").alias("times")).select("lang", "times", "chunk"))
 
 
-def words_and_pairs(lang: str, words: list[bytes]) -> Iterable[bytes]:
-    yield from words[:-2]
-    yield from map(b" ".join, zip(words[:-2], words[1:]))
+def phrase_counts(dictionary: DataFrame, sizes: tuple[int, ...], frequent: bytes | None = None) -> DataFrame:
+    """How often each phrase of so many words occurs: ``lang``, ``phrase``, ``f``.
 
-
-def triples(frequent: bytes) -> Callable[[str, list[bytes]], Iterable[bytes]]:
-    """Phrases of three words, as far as the table of bits has both pairs."""
-    bits = np.frombuffer(frequent, np.uint8)
-
-    def found(lang: str, words: list[bytes]) -> Iterable[bytes]:
-        start = zlib.crc32(lang.encode() + b":")
-        codes = np.fromiter((zlib.crc32(b"%s %s" % pair, start) for pair in zip(words, words[1:])),
-                            np.int64, len(words) - 1) % BITS
-        known = bits[codes >> 3] >> (codes & 7) & 1
-        return [b" ".join(words[i:i + 3]) for i in np.flatnonzero(known[:-1] & known[1:]).tolist()]
-
-    return found
-
-
-def phrase_counts(dictionary: DataFrame, phrases: Callable[[str, list[bytes]], Iterable[bytes]]
-                  ) -> DataFrame:
-    """How often each of ``phrases``, made from a chunk's words, occurs: ``lang``, ``phrase``, ``f``.
-
-    The empty phrase has the count of all single words.
+    With ``frequent``, a table of bits, only phrases of which it has all pairs are counted. The empty
+    phrase has the count of all single words.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = defaultdict(Counter)
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for lang, found in counts.items():
-                kept = [(phrase, f) for phrase, f in found.items() if STOP not in phrase]
-                kept.sort()
-                kept.append((b"", sum(f for phrase, f in kept if b" " not in phrase)))
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(b.column("chunk").nbytes for b in waiting) >= COUNTED:
+                yield from counted(pa.concat_batches(waiting), sizes, frequent)
+                waiting = []
+        if waiting:
+            yield from counted(pa.concat_batches(waiting), sizes, frequent)
+
+    return dictionary.mapInArrow(count, "lang string, phrase string, f long").groupBy(
+        "lang", "phrase").agg(F.sum("f").alias("f"))
+
+
+def counted(chunks: pa.RecordBatch, sizes: tuple[int, ...], frequent: bytes | None
+            ) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases in some chunks; words are told apart by numbers until the end."""
+    split = pc.split_pattern(chunks.column("chunk"), " ")
+    coded, langs = split.flatten().dictionary_encode(), chunks.column("lang").dictionary_encode()
+    names, words, ends = coded.dictionary, coded.indices.to_numpy(), split.offsets.to_numpy()
+    ends = ends - ends[0]
+    lengths = np.diff(ends)
+    chunk = np.repeat(np.arange(len(lengths)), lengths)
+    stop = names.index(STOP.decode()).as_py()
+    # The last two words of a chunk begin no phrase of its own.
+    starts = np.flatnonzero((np.arange(len(words)) < ends[1:][chunk] - 2) & (words != stop))
+    if frequent is not None:
+        bits = np.frombuffer(frequent, np.uint8)
+        codes = [np.array([zlib.crc32(x.encode()) for x in texts.to_pylist()], np.int64)
+                 for texts in (langs.dictionary, names)]
+        first = codes[0][langs.indices.to_numpy()[chunk]]
+    for size in range(1, max(sizes) + 1):
+        if size > 1:
+            starts = starts[words[starts + size - 1] != stop]
+            if frequent is not None:
+                place = pair_place(first[starts], *(codes[1][words[starts + size - i]] for i in (2, 1)))
+                starts = starts[bits[place >> 3] >> (place & 7) & 1 > 0]
+        if size not in sizes:
+            continue
+        keys = [f"word{i}" for i in range(size)]
+        rows = pa.table({"lang": langs.indices.take(pa.array(chunk[starts])),
+                         **{key: words[starts + i] for i, key in enumerate(keys)},
+                         "f": chunks.column("times").take(pa.array(chunk[starts]))})
+        found = rows.group_by(["lang", *keys], use_threads=False).aggregate([("f", "sum")])
+        found = found.combine_chunks().to_batches()
+        for rows in found:
+            phrases = pc.binary_join_element_wise(*(names.take(rows.column(k)) for k in keys), " ")
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(rows.column("lang")), phrases,
+                                              rows.column("f_sum")], ["lang", "phrase", "f"])
+            if size == 1:
+                total = rows.select(["lang", "f_sum"])
+                total = pa.table(total).group_by("lang").aggregate([("f_sum", "sum")]).combine_chunks()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(kept), pa.string()), pa.array([p for p, _ in kept], pa.string()),
-                     pa.array([f for _, f in kept], pa.int64())], ["lang", "phrase", "f"])
-            counts.clear()
+                    [langs.dictionary.take(total["lang"].chunk(0)), pa.array([""] * len(total), pa.string()),
+                     total["f_sum_sum"].chunk(0)], ["lang", "phrase", "f"])
 
-        for batch in slices(batches):
-            for lang, times, chunk in zip(*(column.to_pylist() for column in batch.columns)):
-                found, into = phrases(lang, chunk.split()), counts[lang]
-                if times == 1:
-                    into.update(found)
-                else:
-                    for phrase in found:
-                        into[phrase] += times
-            if sum(map(len, counts.values())) >= COUNTED:
-                yield from counted()
-        yield from counted()
 
-    return dictionary.select("lang", "times", F.col("chunk").cast("binary")).mapInArrow(
-        count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+def pair_place(lang, first, second):
+    """Bit of a pair in the table, from the CRC-32 of its language and its words."""
+    return (lang * 3 + first * 5 + second * 7) % BITS
 
 
 def pair_bits(pairs: DataFrame) -> bytes:
     """A table of ``BITS`` bits with those of all ``pairs`` set."""
-    place = F.crc32(F.concat_ws(":", "lang", "phrase").cast("binary")) % BITS
+    place = pair_place(*(F.crc32(c.cast("binary")) for c in (
+        F.col("lang"), F.substring_index("phrase", " ", 1), F.substring_index("phrase", " ", -1))))
     rows = pairs.select(place.alias("place")).groupBy(F.expr("place div 32768").alias("block")).agg(
         F.bitmap_construct_agg(F.col("place") % 32768).alias("bits")).collect()
     table = bytearray(BITS // 8)
@@ -139,11 +154,10 @@ def collocations(documents: DataFrame, least: int = 10, most: int = 2_000) -> Da
     folder = run_folder(documents.sparkSession, "chunks")
     chunk_dictionary(documents).write.option("compression", "zstd").parquet(folder)
     dictionary = documents.sparkSession.read.parquet(folder)
-    short = checkpointed(phrase_counts(dictionary, words_and_pairs).where(
+    short = checkpointed(phrase_counts(dictionary, (1, 2)).where(
         (F.col("f") >= least) | (F.col("phrase") == "")))
     pairs = short.where("instr(phrase, ' ') > 0")
-    long = checkpointed(phrase_counts(dictionary, triples(pair_bits(pairs))).where(
-        (F.col("f") >= least) & (F.col("phrase") != "")))
+    long = checkpointed(phrase_counts(dictionary, (3,), pair_bits(pairs)).where(F.col("f") >= least))
     # Both pairs of a phrase of three words, with the highest count of a phrase around each.
     within = long.select("lang", "f", F.explode(F.array(
         F.substring_index("phrase", " ", 2), F.substring_index("phrase", " ", -2))).alias("phrase"))
