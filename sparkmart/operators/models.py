@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators.resolve import null_safe_on, top_per_key
 from sparkmart.operators.sequence import previous_value
-from sparkmart.session import checkpointed
 from sparkmart.spec import RUN_ID
 
 SCHEMA_CHANGE_MODES = ("ignore", "fail", "append_new_columns", "sync_all_columns")
@@ -52,7 +51,8 @@ def incremental_append(store, name: str, source: DataFrame, cursor: str) -> Data
     return store.append(name, fresh)
 
 
-def _conform_columns(target: DataFrame, new: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
+def conformed_columns(target: DataFrame, new: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
+    """Both with the columns that the target has after an incremental run in a schema change mode."""
     if mode not in SCHEMA_CHANGE_MODES:
         raise ValueError(f"unknown schema change mode {mode!r}")
     added = [c for c in new.columns if c not in target.columns]
@@ -86,7 +86,7 @@ def incremental_upsert(store, name: str, new: DataFrame, keys: list[str],
     """
     if not store.exists(name):
         return store.replace(name, new)
-    target, new = _conform_columns(store.read(name), new, on_schema_change)
+    target, new = conformed_columns(store.read(name), new, on_schema_change)
     new = new.select(*target.columns)
     new_keys = new.select(*keys).distinct()
     kept = target.join(new_keys, null_safe_on(target, new_keys, keys), "left_anti")
@@ -135,29 +135,6 @@ def history_intervals(history: DataFrame, keys: list[str], tracked: list[str], v
                     F.col("valid_to").isNull().alias("is_current")))
 
 
-def compare_extract(store, name: str, extract: DataFrame, key: str, compared: list[str],
-                    at: Column) -> DataFrame:
-    """Continue the type-2 history of a table without a change log by a new extract of it.
-
-    ``extract`` has one row per key. A key without an open row, or whose open row differs in a
-    ``compared`` column (NULL equal to NULL), opens a row at the time ``at`` and closes its old one.
-    Keys that the extract lacks stay open. The same extract again changes nothing.
-    """
-    fresh = extract.withColumn("valid_from", at).withColumn("valid_to", F.lit(None).cast("timestamp"))
-    if not store.exists(name):
-        return store.replace(name, fresh)
-    stored = store.read(name)
-    open_rows = stored.where(F.col("valid_to").isNull()).select(
-        key, F.struct(*compared).alias("_old"), F.lit(True).alias("_open"))
-    differs = F.col("_open").isNull() | ~F.struct(*compared).eqNullSafe(F.col("_old"))
-    opened = checkpointed(fresh.join(open_rows, key, "left").where(differs).drop("_old", "_open"))
-    changed = opened.select(key, F.lit(True).alias("_changed"))
-    closes = F.col("_changed") & F.col("valid_to").isNull()
-    kept = stored.join(changed, key, "left").withColumn(
-        "valid_to", F.when(closes, at).otherwise(F.col("valid_to"))).select(*stored.columns)
-    return store.replace(name, kept.unionByName(opened.select(*stored.columns)))
-
-
 def stamp_run(df: DataFrame, run_id: str) -> DataFrame:
     """Stamp every row with the run that wrote it."""
     return df.withColumn(RUN_ID, F.lit(run_id))

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions import date_id, word_lower
 from sparkmart.operators import checks, generate, models, resolve
+from sparkmart.operators.extracts import ExtractHistory
 from sparkmart.operators.sequence import last_known_value
 from sparkmart.plans.common import Replication, instant, utc
 from sparkmart.plans.replication import BOOKINGS, USERS, bookings_current, users_current
 from sparkmart.plans.storage import markets
+from sparkmart.session import run_folder
 from sparkmart.sources.store import TableStore
-from sparkmart.sources.tables import read_table
+from sparkmart.sources.tables import bucket_count, read_table, table_path
 from sparkmart.spec import DELETED, SYNCED_AT, VERSION, Declaration, DeclaredColumn
 
 KEY = ["booking_id"]
@@ -123,26 +125,27 @@ def bookings_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
                                     VERSION, DELETED, "_start")
 
 
-def bookings_extract_history(spark: SparkSession, base_dir: str, store: TableStore | None = None
-                             ) -> DataFrame:
+def bookings_extract_history(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Type-2 history of bookings kept without a change log, from two extracts of the table.
 
     Of a booking's rows in an extract the last modified one counts; bookings with several such rows
-    are reported in the table ``ambiguous_bookings`` and left as they are.
+    are left as they are, and reported in the folder ``ambiguous`` under ``root``. The job can go on
+    with the history that an earlier run left there.
     """
-    store = store or TableStore(spark)
+    root = root or run_folder(spark, "bookings-history")
     compared = ["user_id", "market_code", "ts", "amount", "currency", "status"]
+    history = ExtractHistory(spark, root, KEY[0], compared, bucket_count(spark, table_path(base_dir, "bookings")))
     for table, at in (("bookings", "2025-03-01 00:00:00"), ("booking_batch", "2025-03-16 00:00:00")):
+        if utc(at).isoformat() in history.extracts:
+            continue
         rows = read_table(spark, base_dir, table, [*KEY, *compared, "modified_at"]).distinct()
         newest = Window.partitionBy(*KEY).orderBy(F.desc("modified_at"))
         ranked = (rows.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank")
                   .withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*KEY))))
-        unclear = ranked.where("_rows > 1").select(*KEY, instant(at).alias("extract")).distinct()
-        store.create_if_absent("ambiguous_bookings", unclear.limit(0))
-        store.append("ambiguous_bookings", unclear)
-        models.compare_extract(store, "bookings_history", ranked.where("_rows = 1").drop("_rows"),
-                               KEY[0], compared, instant(at))
-    return store.read("bookings_history")
+        ranked.where("_rows > 1").select(*KEY, instant(at).alias("extract")).distinct().write.mode(
+            "append").parquet(f"{root}/ambiguous")
+        history.add(ranked.where("_rows = 1").drop("_rows"), utc(at))
+    return history.read()
 
 
 def bookings_history_with_users(spark: SparkSession, base_dir: str) -> DataFrame:

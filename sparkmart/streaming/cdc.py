@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators import changes, mirror, resolve
+from sparkmart.sources.tables import bucket_count
 from sparkmart.streaming.common import StreamJob, stream_source
-from sparkmart.streaming.versioned import BucketedState
+from sparkmart.streaming.versioned import KeyedState
 
 # The most change records one micro-batch applies, and how long a batch waits for input.
 MAX_BATCH_RECORDS = 1_000_000
@@ -107,19 +108,20 @@ class MirrorStream(StreamJob):
 class ReplicaStateStream(StreamJob):
     """Keeps the latest row per key (tombstones kept) of one replica current from the feed.
 
-    The state lies in buckets by key: version 0 is the initial state, and batch ``n`` writes
+    The state lies in buckets by key, as many as the feed's size asks for: version 0 is the initial state,
+    and batch ``n`` writes
     version ``n + 1`` by rewriting the buckets that its records touch.
     """
 
     prefix = "state"
 
     def __init__(self, rep, destination: str, feed_path: str, state_root: str, checkpoint: str,
-                 files_per_trigger: int = 1, buckets: int = 64):
+                 files_per_trigger: int = 1, buckets: int | None = None):
         super().__init__(rep.spark, checkpoint)
         self.rep, self.destination = rep, destination
         self.feed_path, self.files_per_trigger = feed_path, files_per_trigger
         self.keys = rep.keys(destination)
-        self.rows = BucketedState(rep.spark, state_root, resolve.key_bucket(self.keys, buckets))
+        self.rows = KeyedState(rep.spark, state_root, self.keys, buckets or bucket_count(rep.spark, feed_path))
 
     def initialise(self, initial: DataFrame) -> None:
         """Store the state before the stream; a state that exists stays."""

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators import resolve
+from sparkmart.sources.tables import bucket_count
 from sparkmart.streaming.common import StreamJob, stream_source
-from sparkmart.streaming.versioned import BucketedState
+from sparkmart.streaming.versioned import KeyedState
 
 _ORIGIN = "_from_stream"
 
@@ -22,12 +23,12 @@ class UpsertStream(StreamJob):
 
     def __init__(self, spark, source_path: str, model_root: str, checkpoint: str,
                  keys: list[str], cursor: str, drop_columns: tuple[str, ...] = (),
-                 files_per_trigger: int = 1, buckets: int = 64):
+                 files_per_trigger: int = 1, buckets: int | None = None):
         super().__init__(spark, checkpoint)
         self.source_path = source_path
         self.keys, self.cursor, self.drop_columns = keys, cursor, drop_columns
         self.files_per_trigger = files_per_trigger
-        self.rows = BucketedState(spark, model_root, resolve.key_bucket(keys, buckets))
+        self.rows = KeyedState(spark, model_root, keys, buckets or bucket_count(spark, source_path))
 
     def initialise(self, target: DataFrame) -> None:
         """Store the model as it is before the stream; a model that exists stays."""

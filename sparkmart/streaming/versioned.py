@@ -1,4 +1,4 @@
-"""State that a stream keeps in buckets, of which each micro-batch rewrites only those it touches.
+"""State that is kept in buckets, of which each micro-batch or run rewrites only those it touches.
 
 Batch ``n`` reads the newest version below ``n``, writes the touched buckets to a folder of its own
 and then a manifest that names the folder of every bucket. A version counts once its manifest has
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmart.operators.resolve import BUCKET
+from sparkmart.operators.resolve import BUCKET, key_bucket, null_safe_on
 
 
 class BucketedState:
@@ -25,6 +25,8 @@ class BucketedState:
 
     def __init__(self, spark: SparkSession, root: str, bucket: Column):
         self.spark, self.root, self.bucket = spark, root.rstrip("/"), bucket
+        #: Kept in every manifest.
+        self.settings: dict = {}
 
     def _path(self, name: str):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
@@ -72,23 +74,53 @@ class BucketedState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def update(self, version: int, rows: DataFrame,
-               merge: Callable[[DataFrame], DataFrame]) -> None:
+    def update(self, version: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame],
+               new_columns: bool = False, afresh: bool = False) -> None:
         """Commit ``version``: the touched buckets get ``merge`` of their old and new rows.
 
         Rows are brought together by bucket before they are written, so the number of files follows
-        the buckets and not the tasks. Only bucket numbers are read to the driver.
+        the buckets and not the tasks. Only bucket numbers are read to the driver. With
+        ``new_columns`` the state takes the columns of ``rows``; old rows have null in those that they
+        lack. ``afresh`` leaves all old rows out.
         """
-        base = self.latest(below=version)
-        manifest = self._manifest(base) if base is not None else {
-            "schema": rows.schema.jsonValue(), "buckets": {}}
-        if base is not None:
-            rows = rows.select(*[f["name"] for f in manifest["schema"]["fields"]])
+        base = None if afresh else self.latest(below=version)
+        manifest = self._manifest(base) if base is not None else {"buckets": {}}
+        if base is None or new_columns:
+            manifest["schema"] = rows.schema.jsonValue()
+        columns = [f["name"] for f in manifest["schema"]["fields"]]
+        rows = rows.select(*columns)
         touched = sorted(r[0] for r in rows.select(self.bucket).distinct().collect())
         if touched:
-            stored = rows if base is None else self.read(base, touched).unionByName(rows)
+            stored = rows
+            if base is not None:
+                old = self.read(base, touched)
+                kept = old.select(*[c for c in columns if c in old.columns])
+                stored = kept.unionByName(rows, allowMissingColumns=True).select(*columns)
             folder = f"data/{version:012d}-{uuid.uuid4().hex[:8]}"
             (merge(stored).withColumn(BUCKET, self.bucket).repartition(len(touched), BUCKET)
              .write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}"))
             manifest["buckets"] |= {str(b): folder for b in touched}
-        self._commit(version, manifest)
+        self._commit(version, manifest | self.settings)
+
+
+class KeyedState(BucketedState):
+    """State in buckets by the hash of its keys.
+
+    ``buckets`` counts for a new state only: what is stored keeps the number that it began with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int):
+        super().__init__(spark, root, F.lit(0))
+        stored = self.latest()
+        self.settings = {"count": buckets} if stored is None else {
+            k: v for k, v in self._manifest(stored).items() if k not in ("schema", "buckets")}
+        self.keys, buckets = keys, self.settings["count"]
+        self.bucket = key_bucket(keys, buckets)
+
+    def rows_of(self, keys: DataFrame, version: int | None) -> DataFrame | None:
+        """A version's rows with one of some keys; only the buckets of those are read."""
+        if version is None:
+            return None
+        buckets = [r[0] for r in keys.select(self.bucket).distinct().collect()]
+        rows, keys = self.read(version, buckets), keys.select(*self.keys).distinct()
+        return rows.join(keys, null_safe_on(rows, keys, self.keys), "left_semi")

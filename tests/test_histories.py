@@ -1,32 +1,53 @@
 """Histories kept by comparing extracts, and values as they stood at an earlier place."""
 
 from collections import Counter
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmart.operators import models
+from frames import spark_rows
+from sparkmart.operators.extracts import ExtractHistory
 from sparkmart.operators.sequence import last_known_value
 from sparkmart.plans import feed, replication, serving
 from sparkmart.plans import models as model_jobs
-from sparkmart.sources.store import TableStore
+from sparkmart.plans.common import utc
 
 
-def test_extracts_open_and_close_rows(spark):
-    store = TableStore(spark)
+EXTRACTS = {  # day: rows of (key, value, day again)
+    1: [(1, "a", 1), (2, None, 1), (3, "c", 1)],
+    2: [(1, "b", 2), (2, None, 2), (4, "d", 2), (None, "x", 2)],
+    3: [(1, "a", 3), (3, "c", 3), (4, "e", 3), (5, None, 3)],
+}
+HISTORY = [(1, "a", 1, 1, 2), (1, "b", 2, 2, 3), (1, "a", 3, 3, None), (2, None, 1, 1, None),
+           (3, "c", 1, 1, None), (4, "d", 2, 2, 3), (4, "e", 3, 3, None), (5, None, 3, 3, None)]
 
-    def run(day, rows):
-        extract = spark.createDataFrame(rows, "k long, v string, seen int")
-        found = models.compare_extract(store, "h", extract, "k", ["v"], F.lit(datetime(2025, 1, day)).cast("timestamp"))
-        return sorted((r["k"], r["v"], r["seen"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day)
-                      for r in found.collect())
 
-    assert run(1, [(1, "a", 1), (2, None, 1), (3, "c", 1)]) == [
-        (1, "a", 1, 1, None), (2, None, 1, 1, None), (3, "c", 1, 1, None)]
-    second = [(1, "b", 2), (2, None, 2), (4, "d", 2)]
-    after = [(1, "a", 1, 1, 2), (1, "b", 2, 2, None), (2, None, 1, 1, None), (3, "c", 1, 1, None), (4, "d", 2, 2, None)]
-    assert run(2, second) == after and run(3, second) == after
+@pytest.mark.parametrize("days", [(1, 2, 3), (1, 3, 2), (2, 1, 3), (2, 3, 1), (3, 1, 2), (3, 2, 1), (2, 2, 1, 3, 1)])
+def test_extracts_in_any_order_give_one_history(spark, tmp_path, days):
+    for day in days:  # Opened again for each extract, as by separate runs.
+        history = ExtractHistory(spark, str(tmp_path), "k", ["v"], buckets=3)
+        history.add(spark.createDataFrame(EXTRACTS[day], "k long, v string, seen int"), utc(f"2025-01-0{day} 00:00:00"))
+    found = [(r["k"], r["v"], r["seen"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day)
+             for r in history.read().collect()]
+    assert sorted(found, key=str) == sorted(HISTORY, key=str)
+
+
+def test_history_of_bookings_survives_a_second_run(spark, sf0001, tmp_path):
+    first = spark_rows(model_jobs.bookings_extract_history(spark, sf0001, str(tmp_path)))[1]
+    files = sorted(p for p in (tmp_path / "history").rglob("*.parquet"))
+    assert spark_rows(model_jobs.bookings_extract_history(spark, sf0001, str(tmp_path)))[1] == first
+    assert sorted((tmp_path / "history").rglob("*.parquet")) == files
+
+
+def test_an_extract_rewrites_only_buckets_with_changes(spark, tmp_path):
+    history = ExtractHistory(spark, str(tmp_path), "k", ["v"], buckets=40)
+    rows = spark.range(500).select(F.col("id").alias("k"), F.lit("a").alias("v"))
+    history.add(rows, utc("2025-01-05 00:00:00"))
+    before = {p: p.stat().st_mtime for p in tmp_path.glob("history/data/**/*.parquet")}
+    history.add(rows.withColumn("v", F.when(F.col("k") == 7, "b").otherwise("a")), utc("2025-01-06 00:00:00"))
+    history.add(rows.where("k = 8").withColumn("v", F.lit("z")), utc("2025-01-04 00:00:00"))
+    after = {p: p.stat().st_mtime for p in tmp_path.glob("history/data/**/*.parquet")}
+    assert before.items() <= after.items() and len(after) == len(before) + 2 and history.read().count() == 502
 
 
 @pytest.mark.parametrize("slices", [1, 7])
