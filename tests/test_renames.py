@@ -1,10 +1,11 @@
 """Key rename chains against a brute-force walk, on hand-made renames and on the feed."""
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from sparkmart.operators import mirror
+from sparkmart.operators import renames
 from sparkmart.plans import mirror as mirror_jobs
 from sparkmart.plans.common import Replication
 from sparkmart.plans.replication import bookings_current, users_key_updates
@@ -28,7 +29,7 @@ def brute_force(edges):
 def run(spark, edges):
     df = spark.createDataFrame(edges, "old long, new long, version long")
     return {r.start_key: (r.final_key, r.hops, r.last_version)
-            for r in mirror.follow_renames(spark, df).collect()}
+            for r in renames.rename_chains(df).collect()}
 
 
 def test_hand_made_chains(spark):
@@ -54,13 +55,37 @@ def test_feed_chains_match_brute_force(spark, sf001):
 
 def test_bookings_follow_their_user(spark, sf0001):
     rep = Replication(spark, sf0001)
-    renames = sorted((r["version"], r["new"], r["old"]) for r in mirror_jobs.user_renames(rep).collect())
+    steps = sorted((r["version"], r["new"], r["old"]) for r in mirror_jobs.user_renames(rep).collect())
     owned = Counter()
     for b in bookings_current(spark, sf0001).where("user_id is not null").collect():
         owner, last = b["user_id"], b["_version"] - 1
-        while step := min((r for r in renames if r[2] == owner and r[0] > last), default=None):
+        while step := min((r for r in steps if r[2] == owner and r[0] > last), default=None):
             last, owner = step[:2]
         owned[owner] += 1
     found = mirror_jobs.users_key_update_current(spark, sf0001).collect()
     assert {r["user_id"]: r["n_bookings"] for r in found} == {r["user_id"]: owned[r["user_id"]] for r in found}
     assert len(found) == users_key_updates(spark, sf0001).count()
+
+
+def test_random_chains_match_a_walk(spark):
+    rng = random.Random(4)
+    edges = list({(rng.randint(1, 30), rng.randint(1, 30), rng.randint(1, 60)) for _ in range(90)})
+    edges = [e for e in edges if e[0] != e[1]]
+    assert run(spark, edges) == brute_force(edges)
+    heads = [(rng.randint(1, 32), rng.randint(0, 60)) for _ in range(60)]
+    found = renames.final_keys(spark.createDataFrame(edges, "old long, new long, version long"),
+                               spark.createDataFrame(heads, "start_key long, since long"))
+    for r in found.collect():
+        key, last = r["start_key"], r["since"] - 1
+        while step := min(((v, n) for o, n, v in edges if o == key and v > last), default=None):
+            last, key = step
+        assert r["final_key"] == key
+    assert found.count() == len(set(heads))
+
+
+def test_a_thousand_hops_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(renames, "checkpointed", lambda df: rounds.append(1) or df.checkpoint())
+    edges = [(i, i + 1, 3 * i) for i in range(1, 1001)]
+    found = run(spark, edges)
+    assert found == {i: (1001, 1001 - i, 3000) for i in range(1, 1001)} and len(rounds) < 16
