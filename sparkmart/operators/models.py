@@ -112,6 +112,22 @@ def build_slices(store, name: str, rows: DataFrame, slices: list[int] | None = N
     return store.replace_partitions(name, rows.where(F.col("slice").isin(*slices)), "slice", slices)
 
 
+def changed_slices(before: DataFrame, after: DataFrame, keys: list[str], compared: list[str], ts: str,
+                   range_min: datetime, size_days: int) -> list[int]:
+    """Slices that a batch of changed rows touches: those that a row was in, and is in now.
+
+    ``after`` has one new row for each key that may have changed. Rows equal to the stored one in
+    the ``compared`` columns touch none.
+    """
+    old = before.select(*keys, F.struct(*compared).alias("_old"), F.col(ts).alias("_old_ts"), F.lit(True).alias("_known"))
+    new = after.select(*keys, F.struct(*compared).alias("_new"), F.col(ts).alias("_new_ts"))
+    pairs = new.join(old, null_safe_on(new, old, keys), "left")
+    changed = pairs.where(F.col("_known").isNull() | ~F.col("_new").eqNullSafe(F.col("_old")))
+    slices = F.array(*[range_slice(F.col(c), range_min, size_days) for c in ("_old_ts", "_new_ts")])
+    found = changed.select(F.explode(slices).alias("slice")).where("slice is not null").distinct().collect()
+    return sorted(r["slice"] for r in found)
+
+
 def history_intervals(history: DataFrame, keys: list[str], tracked: list[str], version: str,
                       deleted: str, start: str) -> DataFrame:
     """Type-2 intervals from a versioned history.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmart.functions import utc_date, utc_hour
-from sparkmart.operators import changes, heavy, mirror
+from sparkmart.operators import changes, gaps, heavy, mirror
 from sparkmart.plans.common import Replication
 from sparkmart.sources.tables import read_table
 
@@ -20,6 +20,7 @@ JOBS = (
     "top_changed_keys",
     "approx_distinct_bookers_daily",
     "approx_heavy_keys",
+    "feed_gap_report",
     "bookings_late_changes",
 )
 
@@ -105,3 +106,8 @@ def bookings_late_changes(spark: SparkSession, base_dir: str, late_after_s: int
                  (F.max(F.when(F.col("committed"), F.col("delay"))) / _US).alias("max_delay_s"),
                  (F.sum("stale") / _US).alias("stale_s"))
             .withColumn("day", F.date_from_unix_date(F.col("day").cast("int"))))
+
+
+def feed_gap_report(spark: SparkSession, base_dir: str, least: float = 10) -> DataFrame:
+    """Spans without any commit of a table that would usually have had ``least`` or more of them then."""
+    return gaps.unusual_gaps(read_table(spark, base_dir, "feed_commits"), "table_name", "commit_ts", least)

@@ -30,6 +30,7 @@ JOBS = (
     "bookings_incremental_upsert",
     "bookings_schema_change",
     "bookings_range_backfill",
+    "bookings_changed_slices",
     "users_history_intervals",
     "bookings_extract_history",
     "bookings_history_with_users",
@@ -102,6 +103,31 @@ def bookings_range_backfill(spark: SparkSession, base_dir: str,
     return store.read("bookings_daily").select("day", "slice", "n")
 
 
+def bookings_changed_slices(spark: SparkSession, base_dir: str, store: TableStore | None = None,
+                            changes: DataFrame | None = None, range_min: datetime = datetime(2024, 5, 1),
+                            range_max: datetime = datetime(2025, 5, 1), size_days: int = 7) -> DataFrame:
+    """Daily bookings after a batch of changes, of which only the weeks it touches are built again.
+
+    ``changes`` has one new row for each changed booking; by default they come from the second
+    extract. A booking that moves to another week touches both. The store keeps bookings and model
+    for the next batch.
+    """
+    store = store or TableStore(spark)
+    if not store.exists("bookings_daily"):
+        stored = store.replace("bookings_model", read_table(spark, base_dir, "bookings"))
+        models.build_slices(store, "bookings_daily", daily_bookings_rows(stored, range_min, range_max, size_days))
+    changes = new_booking_rows(spark, base_dir) if changes is None else changes
+    inside = range((range_max - range_min).days // size_days + 1)
+    touched = [s for s in models.changed_slices(store.read("bookings_model"), changes, KEY, ["ts"], "ts",
+                                                range_min, size_days) if s in inside]
+    bookings = models.incremental_upsert(store, "bookings_model", changes, KEY)
+    if touched:
+        rows = daily_bookings_rows(bookings.where(models.range_slice(F.col("ts"), range_min, size_days).isin(touched)),
+                                   range_min, range_max, size_days)
+        models.build_slices(store, "bookings_daily", rows, touched)
+    return store.read("bookings_daily").select("day", "slice", "n")
+
+
 def users_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 history of users over username, email, age and country."""
     rep = Replication(spark, base_dir)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions import apply_masking, date_id, json_string, row_json, word_lower
-from sparkmart.operators import aggregate, resolve
+from sparkmart.functions.values import trimmed
+from sparkmart.operators import aggregate, exact_sum, resolve, sketches
 from sparkmart.plans.common import Replication
 from sparkmart.plans.replication import BOOKINGS, USERS, bookings_current, typed_bookings, users_current
 from sparkmart.session import run_folder
@@ -35,6 +36,8 @@ JOBS = (
     "user_booking_counts_outer",
     "bookings_subtotals",
     "orphan_bookings",
+    "distinct_bookers_by_period",
+    "unbounded_amount_totals",
 )
 
 
@@ -171,3 +174,27 @@ def orphan_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return (j.where(F.col(DELETED).isNull() | (F.col(DELETED) == 1))
             .select("booking_id", "user_id",
                     F.when(F.col(DELETED) == 1, "deleted").otherwise("never_existed").alias("reason")))
+
+
+def distinct_bookers_by_period(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """About how many users have live bookings in each week, month and year.
+
+    One small summary is stored for each service day, in the table ``daily_bookers``, and all periods are
+    answered from those. So a day that changes asks for one new summary only.
+    """
+    bookings = bookings_current(spark, base_dir)
+    stored = (store or TableStore(spark)).replace(
+        "daily_bookers", sketches.daily_summaries(bookings, F.to_date("ts"), "user_id"))
+    return sketches.distinct_by_period(stored, "users")
+
+
+def unbounded_amount_totals(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Exact sum of live bookings' amounts per currency, with amounts replicated as text.
+
+    Amounts may have any number of digits. Texts that are no number count as bookings only.
+    """
+    rep = Replication(spark, base_dir)
+    live = resolve.current(rep.candidates(BOOKINGS), rep.keys(BOOKINGS))
+    stored = (store or TableStore(spark)).replace("bookings", live)
+    totals = exact_sum.exact_totals(stored.select("currency", trimmed("amount").alias("amount")), ["currency"], "amount")
+    return totals.select("currency", F.col("rows").alias("bookings"), F.col("numbers").alias("amounts"), "total")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,8 @@ JOBS = (
     "bookings_append_load",
     "bookings_reload",
     "bookings_sorted_store",
+    "bookings_clustered_store",
+    "replica_storage_pruning",
     "delete_cancelled_bookings",
     "bookings_conform",
     "users_fill_defaults",
@@ -65,6 +67,35 @@ def bookings_sorted_store(spark: SparkSession, base_dir: str, rows_per_file: int
     return spark.read.parquet(folder)
 
 
+def bookings_clustered_store(spark: SparkSession, base_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Store bookings so that reads by user and reads by service time both skip most files; read it back."""
+    folder = run_folder(spark, "bookings-clustered")
+    sorted_store.write_clustered(read_table(spark, base_dir, "bookings"), ["user_id", "ts"], folder, rows_per_file)
+    return spark.read.parquet(folder)
+
+
+def replica_storage_pruning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored folders that no table or manifest needs any more, with their size; nothing is removed.
+
+    A folder is needed if a named one is the same, lies above it or lies below it. So folders are
+    matched through all folders above them, and never in pairs.
+    """
+    def above(path: Column) -> Column:
+        """The path itself and all that lie above it."""
+        parts = F.split(path, "/")
+        return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+
+    named = read_table(spark, base_dir, "folder_references").select(
+        F.explode("folders").alias("named")).select(F.regexp_replace("named", "/+$", "").alias("named")).where("named is not null").distinct()
+    folders = read_table(spark, base_dir, "stored_files").groupBy(
+        "destination_table", F.regexp_replace("path", "/[^/]*$", "").alias("folder")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("last_written"))
+    inside = folders.select("folder", F.explode(above(F.col("folder"))).alias("named")).join(named, "named").select("folder")
+    holding = named.select(F.explode(above(F.col("named"))).alias("folder"))
+    return folders.join(inside.union(holding).distinct(), "folder", "left_anti").select(
+        "destination_table", "folder", "files", "size_bytes", "last_written")
+
+
 def delete_cancelled_bookings(spark: SparkSession, base_dir: str,
                               cutoff: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """Delete cancelled bookings served before ``cutoff`` from the stored table.

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.operators import models
+from sparkmart.plans import models as models_jobs
 from sparkmart.sources.store import TableStore
 
 SCHEMA = "id long, v string, m timestamp_ntz"
@@ -75,3 +76,25 @@ def test_history_intervals(spark):
     out = models.history_intervals(hist, ["id"], ["name"], "v", "del", "start").orderBy("from_version").collect()
     assert [(r.from_version, r.valid_from, r.valid_to, r.name, r.is_current) for r in out] == [
         (0, t(0), t(2), "a", False), (2, t(2), t(3), "b", False), (4, t(4), None, "b", True)]
+
+
+def test_a_booking_that_moves_rebuilds_two_slices(spark, sf0001):
+    store = TableStore(spark)
+    models_jobs.bookings_changed_slices(spark, sf0001, store)
+    before = {r["slice"]: r["file"] for r in slice_files(store)}
+    stored = store.read("bookings_model")
+    one = stored.where("ts between '2024-08-01' and '2024-12-01'").orderBy("booking_id").limit(1)
+    moved = one.withColumn("ts", F.col("ts") + F.expr("interval 30 days"))
+    moved = spark.createDataFrame(moved.collect(), stored.schema)
+    found = models_jobs.bookings_changed_slices(spark, sf0001, store, moved)
+    after = {r["slice"]: r["file"] for r in slice_files(store)}
+    assert len({s for s in before.keys() | after.keys() if before.get(s) != after.get(s)}) == 2
+    rows = store.read("bookings_model").where("ts >= '2024-05-01' and ts < '2025-05-01'")
+    assert found.agg(F.sum("n")).first()[0] == rows.count()
+    models_jobs.bookings_changed_slices(spark, sf0001, store, moved)
+    assert {r["slice"]: r["file"] for r in slice_files(store)} == after
+
+
+def slice_files(store):
+    files = store.read("bookings_daily").select("slice", F.input_file_name().alias("file"))
+    return files.groupBy("slice").agg(F.array_sort(F.collect_set("file")).alias("file")).collect()
