@@ -1,9 +1,10 @@
 """Benchmark passages in documents, also where some characters were edited.
 
 Benchmark items are searched as overlapping passages of a dozen words or more, so that a copy may lack
-words at its ends. A copy of a passage may differ by one edit for every 16 characters. Cut into one piece more than that, the passage has at least one
-piece that is still exact in the copy. So all pieces are searched in one pass over a text, and
-around each hit the edit distance is computed by Myers' bit-parallel method. Both sides are compared
+words at its ends. A copy of a passage may differ by one edit for every 16 characters. Cut into one
+piece more than that, the passage has at least one piece that is still exact in the copy. So all
+pieces are searched in one pass over a text, and around each hit the edit distance is computed by
+Myers' bit-parallel method. Both sides are compared
 as lower-case words of letters and digits, one blank apart, with each UTF-8 byte as one character.
 """
 
@@ -151,8 +152,11 @@ def leaked_items(block: list[Passage], text: str = "text") -> Column:
     return found(utf8(text))
 
 
-def passage_blocks(benchmark: DataFrame) -> Iterator[list[Passage]]:
-    """The benchmark's passages in blocks of bounded size; each text without an id is an item."""
+def passage_blocks(benchmark: DataFrame, short: bool = True) -> Iterator[list[Passage]]:
+    """The benchmark's passages in blocks of bounded size; each text without an id is an item.
+
+    Without ``short``, passages under ``SHORTEST`` characters are left out: ordinary texts hold them too.
+    """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), utf8("text").alias("text"))
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     own = F.xxhash64("item_id", F.when(F.col("item_id").isNull(), F.col("text")))
@@ -160,4 +164,4 @@ def passage_blocks(benchmark: DataFrame) -> Iterator[list[Passage]]:
         rows = items.where(F.pmod(own, F.lit(blocks)) == block).collect()
         rows = {(r["item_id"], bytes(r["text"])) for r in rows}
         yield [p for item_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
-               for p in passages(item_id, text)]
+               for p in passages(item_id, text) if short or not p.text.startswith(" ")]

@@ -30,9 +30,9 @@ CHUNK = 16
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 STOP = b"."
 #: Bytes of chunks in which a task counts phrases at once.
-COUNTED = 8 << 20
-#: Bits that tell which pairs are frequent: 32 MB.
-BITS = 1 << 28
+COUNTED = 4 << 20
+#: Bits that tell which pairs are frequent: 16 MB.
+BITS = 1 << 27
 
 
 def chunks_of(text: bytes) -> list[bytes]:
@@ -51,7 +51,7 @@ def chunks_of(text: bytes) -> list[bytes]:
 def chunk_dictionary(documents: DataFrame) -> DataFrame:
     """Distinct chunks of each language with their frequency: ``lang``, ``times``, ``chunk``."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, 1 << 20):
             found = [chunks_of(text) for text in batch.column(1).to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays(

@@ -25,8 +25,8 @@ LEAST_SHARED = 1_000
 #: A gzip member without content. It ends, as any member of less than 16 MB does, with a zero byte.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
-#: Longer headers, in bytes, count as damaged where no checksum of a gzip member covers them.
-LONGEST_HEADERS = 65_536
+#: The end of headers, and a version line after other lines: no headers reach beyond one.
+BLANK_LINE, NEXT_VERSION = b"\r\n\r\n", b"\n" + VERSION
 SECOND_RECORD = re.compile(rb"(?is)WARC/1\.[0-9]\r\n(?:.*\n)?WARC-Type:")
 STEP = 65_536
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -61,12 +61,12 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
     """
     sized = pages.select(F.col("page_id").cast("long").alias("page_id"),
                          F.col("url").cast("string").alias("url"), utf8("html").alias("payload"))
-    digests = sized.where(F.length("payload") >= LEAST_SHARED).select(
-        "page_id", F.sha1("payload").alias("digest"))
+    sized = sized.withColumn("digest", F.when(F.length("payload") >= LEAST_SHARED, F.sha1("payload")))
+    digests = sized.where(F.col("digest").isNotNull()).select("page_id", "digest")
     kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     # Ids and digests only: payloads take part in no join on a digest that many pages may have.
     revisits = (digests.join(kept.where("n > 1"), "digest").where("page_id < refers_to")
-                .select("page_id", "refers_to").dropDuplicates(["page_id"]))
+                .select("page_id", "digest", "refers_to").dropDuplicates(["page_id", "digest"]))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,20 +82,35 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["member"])
 
     # Every member ends with a zero byte, which the text writer puts back as its line separator.
-    (sized.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    (sized.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
      .mapInArrow(members, "member binary").select(F.col("member").cast("string"))
      .write.option("lineSep", "\0").text(path))
 
 
-def _plain_record(data: bytes, at: int, longest: int | None = LONGEST_HEADERS
-                  ) -> tuple[dict, int] | None:
+class Places:
+    """Where marks come next in an archive; each is searched once, as long as the reader goes forward."""
+
+    def __init__(self, data: bytes):
+        self.data, self.known = data, {}
+
+    def next(self, mark: bytes, at: int) -> int:
+        """The first place of a mark from ``at`` on; the archive's end if there is none."""
+        if self.known.get(mark, -1) < at:
+            found = self.data.find(mark, at)
+            self.known[mark] = len(self.data) if found < 0 else found
+        return self.known[mark]
+
+
+def _plain_record(data: bytes, at: int, places: Places) -> tuple[dict, int] | None:
     """The uncompressed record at a place and where it ends; None if any check fails."""
     if not data.startswith(VERSION, at):
         return None
-    end = data.find(b"\r\n\r\n", at, len(data) if longest is None else at + longest)
+    end = places.next(BLANK_LINE, at)
+    if end == len(data) or places.next(NEXT_VERSION, at) < end:
+        return None
     # A second version line tells that the rest of a cut record was lost, and another one begins. Its
     # type follows; after a URL that only ends like a version line, none does.
-    if end < 0 or SECOND_RECORD.search(data, at + len(VERSION), end):
+    if SECOND_RECORD.search(data, at + len(VERSION), end):
         return None
     lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
@@ -146,18 +161,18 @@ def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     return b"".join(parts), min(fed, len(data)) - len(reader.unused_data)
 
 
-def _valid_at(data: bytes, at: int) -> tuple[list[dict], int] | None:
+def _valid_at(data: bytes, at: int, places: Places) -> tuple[list[dict], int] | None:
     """Records of the member, or the one uncompressed record, at a place; None if not all valid."""
     if not data.startswith(MEMBER, at):
-        found = _plain_record(data, at)
+        found = _plain_record(data, at, places)
         return found and ([found[0]], found[1])
     member = _member(data, at)
     if member is None:
         return None
     content, end = member
-    records, inner = [], 0
+    records, inner, within = [], 0, Places(content)
     while inner < len(content):
-        found = _plain_record(content, inner, None)
+        found = _plain_record(content, inner, within)
         if found is None:
             return None
         records.append(found[0])
@@ -170,13 +185,12 @@ def salvaged(data: bytes) -> Iterator[dict]:
 
     ``start`` and ``length`` are places in the file; records of one member share them.
     """
-    at, damaged = 0, None
+    at, damaged, places = 0, None, Places(data)
     while at < len(data):
-        found = _valid_at(data, at)
+        found = _valid_at(data, at, places)
         if found is None:
             damaged = at if damaged is None else damaged
-            places = [p for p in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if p > 0]
-            at = min(places, default=len(data))
+            at = min(places.next(MEMBER, at + 1), places.next(VERSION, at + 1))
             continue
         if damaged is not None:
             yield {"kind": "gap", "start": damaged, "length": at - damaged}

@@ -10,7 +10,7 @@ def test_stages_on_a_small_corpus(spark, documents, prose, tmp_path):
     docs = documents(texts)
     spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(100)], "doc_id long, toxic int").write.parquet(
         f"{tmp_path}/labels.parquet")
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
+    spark.createDataFrame([(1, item), (2, texts[1].split()[3])], "item_id long, text string").write.parquet(
         f"{tmp_path}/benchmark.parquet")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     kept = {i for i in range(100) if i % 5} | {103, 104, 105}

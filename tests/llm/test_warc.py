@@ -60,6 +60,7 @@ def test_damage_costs_only_the_damaged_records(packed):
 
 
 @pytest.mark.parametrize("url, packed", [("http://a.example/" + "x" * 100_000, True),
+                                         ("http://a.example/" + "x" * 100_000, False),
                                          ("http://a.example/WARC/1.1", True),
                                          ("http://a.example/WARC/1.0", False)])
 def test_odd_urls_come_back(url, packed):
@@ -71,3 +72,27 @@ def test_odd_urls_come_back(url, packed):
 def test_files_without_records():
     assert list(warc.salvaged(b"")) == []
     assert list(warc.salvaged(b"WARC/1.1\r\n")) == [{"kind": "gap", "start": 0, "length": 10}]
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    pages = [(1, "u", LONG), (1, "u", LONG + "other"), (2, "u", LONG)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/new")
+    found = sorted((r["kind"], r["payload_bytes"]) for r in warc.read_archives(spark, f"{tmp_path}/new").collect())
+    size = len(LONG.encode())
+    assert found == [("response", size), ("response", size + 5), ("revisit", size)]
+
+
+def test_each_mark_is_searched_once():
+    class Watched(bytes):
+        searched = 0
+
+        def find(self, mark, at=0, *end):
+            found = super().find(mark, at, *end)
+            Watched.searched += (len(self) if found < 0 else found) - at
+            return found
+
+    # Corrupted on purpose: every record lacks its last bytes.
+    record = warc.record(1, "u", b"page " * 40, None, "2025-01-01T00:00:00Z")[:-9]
+    data = Watched(record * 2_000)
+    assert [r["kind"] for r in warc.salvaged(data)] == ["gap"]
+    assert Watched.searched < 5 * len(data)
