@@ -34,8 +34,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of the table ``benchmark``, edited ones included."""
-    for block in decontamination.passage_blocks(read_table(spark, sf_dir, "benchmark")):
+    """Documents without passages of the table ``benchmark``, edited ones included.
+
+    Items of a few common words cost no document: passages under 32 characters don't count.
+    """
+    for block in decontamination.passage_blocks(read_table(spark, sf_dir, "benchmark"), short=False):
         docs = docs.where(F.size(decontamination.leaked_items(block)) == 0)
     return docs
 
