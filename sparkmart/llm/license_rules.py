@@ -61,7 +61,7 @@ epl-2.0: eclipse public licen[cs]e( version| v)? ?2
 eudatagrid: eu datagrid software licen[cs]e
 eupl-1.1: european union public licen[cs]e( version| v)? ?1.1
 eupl-1.2: european union public licen[cs]e( version| v)? ?1.2
-fair: fair licen[cs]e
+fair: (under|see) the fair licen[cs]e
 frameworx-1.0: frameworx open licen[cs]e
 ftl: freetype (project )?licen[cs]e
 gfdl-1.1: free documentation licen[cs]e( version| v)? ?1.1
@@ -208,9 +208,10 @@ def keyword(pattern: str) -> str:
 
 
 def expression(pattern: str) -> str:
-    """The regular expression that a pattern stands for, bound to whole words at its start."""
+    """The regular expression that a pattern stands for: it begins with a word, and no number goes on
+    after it, so that a year isn't taken for a version."""
     spaced = re.sub(r"(?<=[0-9a-z])\.(?=[0-9a-z])", r"\\.", pattern)
-    return f"(?<!{LETTER})" + spaced.replace(" ?", f"{BETWEEN}?").replace(" ", f"{BETWEEN}{{1,12}}")
+    return f"(?<!{LETTER})" + spaced.replace(" ?", f"{BETWEEN}?").replace(" ", f"{BETWEEN}{{1,12}}") + "(?![0-9])"
 
 
 def rules() -> list[Rule]:

@@ -7,6 +7,7 @@ this is built-in functions on each row, in one pass without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,26 +20,52 @@ LETTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 PHRASE = 5
 #: How sure a match of each priority makes that the text is under that licence.
 CERTAINTY = {1: 1.0, 2: 0.95, 3: 0.85, 4: 0.6, 5: 0.5}
+#: Matches gathered in one list before lists are joined.
+PART = 64
 MATCH = "struct<start:int,end:int,priority:int,label:string>"
 
 
+def _with(value: Column, made: Callable[[Column], Column]) -> Column:
+    """``made`` of a value that is worked out once, however often ``made`` uses it."""
+    return F.element_at(F.transform(F.array(value), made), 1)
+
+
+def _scanned(items: Column, state: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """All matches that ``step`` adds to ``found``, item by item, while it passes a ``state`` on.
+
+    Adding to a list copies it, so matches are gathered in short lists, which are joined in the end.
+    """
+    none = F.array().cast(f"array<{MATCH}>")
+
+    def part(done: Column, some: Column) -> Column:
+        found = F.aggregate(some, F.struct(done["state"].alias("state"), none.alias("found")), step)
+        return _with(found, lambda f: F.struct(f["state"].alias("state"), F.concat(
+            done["found"], F.array(f["found"])).alias("found")))
+
+    def parts(all_items: Column) -> Column:
+        count = F.ceil(F.size(all_items) / PART).cast("int")
+        cut = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.slice(all_items, i * PART + 1, F.lit(PART)))
+        start = F.struct(state.alias("state"), F.array().cast(f"array<array<{MATCH}>>").alias("found"))
+        return F.when(count > 0, F.aggregate(cut, start, part, lambda done: F.flatten(done["found"]))).otherwise(none)
+
+    return _with(items, parts)
+
+
 def _matches(text: Column, rule: Column) -> Column:
     """Every match of a rule: the text between matches and the matches themselves give the places."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{MATCH}>").alias("found"))
-
     def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.length(part["gap"])
+        begin = done["state"] + F.length(part["gap"])
         end = begin + F.length(part["match"])
         match = F.struct(begin.alias("start"), end.alias("end"), rule["priority"].alias("priority"),
                          rule["label"].alias("label"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(match)).alias("found"))
+        return F.struct(end.alias("state"), F.concat(done["found"], F.array(match)).alias("found"))
 
     parts = F.filter(
         F.zip_with(F.split(text, rule["pattern"], -1),
                    F.regexp_extract_all(text, rule["pattern"], F.lit(0)),
                    lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))),
         lambda part: part["match"].isNotNull())
-    return F.aggregate(parts, start, step, lambda done: done["found"])
+    return _scanned(parts, F.lit(0), step)
 
 
 def _kept(matches: Column) -> Column:
@@ -52,18 +79,17 @@ def _kept(matches: Column) -> Column:
             (a["start"], b["start"]), (b["end"], a["end"]), (a["priority"], b["priority"]),
             (a["label"], b["label"]))], F.lit(0)))
     levels = range(1, PHRASE)
-    start = F.struct(*[F.lit(-1).alias(f"end{p}") for p in levels],
-                     F.array().cast(f"array<{MATCH}>").alias("kept"))
 
     def step(done: Column, match: Column) -> Column:
-        inside = reduce(Column.__or__, [(match["priority"] >= p) & (done[f"end{p}"] >= match["end"])
+        before = done["state"]
+        inside = reduce(Column.__or__, [(match["priority"] >= p) & (before[f"end{p}"] >= match["end"])
                                         for p in levels])
-        ends = [F.when(match["priority"] == p, F.greatest(done[f"end{p}"], match["end"]))
-                .otherwise(done[f"end{p}"]).alias(f"end{p}") for p in levels]
-        return F.struct(*ends, F.when(inside, done["kept"]).otherwise(
-            F.concat(done["kept"], F.array(match))).alias("kept"))
+        ends = [F.when(match["priority"] == p, F.greatest(before[f"end{p}"], match["end"]))
+                .otherwise(before[f"end{p}"]).alias(f"end{p}") for p in levels]
+        return F.struct(F.struct(*ends).alias("state"), F.when(inside, done["found"]).otherwise(
+            F.concat(done["found"], F.array(match))).alias("found"))
 
-    return F.aggregate(ordered, start, step, lambda done: done["kept"])
+    return _scanned(ordered, F.struct(*[F.lit(-1).alias(f"end{p}") for p in levels]), step)
 
 
 def license_matches(documents: DataFrame, text: str = "text", kept: tuple[str, ...] = ("doc_id",),

@@ -12,6 +12,8 @@ CASES = {
     "see https://www.gnu.org/licenses/gpl-3.0.html": "gpl-3.0",
     "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
     "Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa-4.0",
+    "general public license 1991": "", "Apache License 2019": "", "a fair license fee": "",
+    "under the Fair License": "fair", "Apache License 2": "apache-2.0",
     "MIT License. Eclipse Public License 2.0": "epl-2.0,mit",
 }
 
@@ -56,3 +58,11 @@ def test_no_python_in_the_plan(documents):
 def test_word_count(documents, text, words):
     row = licenses.license_matches(documents([text])).select(licenses.word_count("lower")).first()
     assert row[0] == words
+
+
+def test_many_matches_are_all_kept_in_order(documents):
+    text = "mit license, apache license 2.0. " * 150
+    row = licenses.license_matches(documents([text])).first()
+    assert [m["start"] for m in row["phrases"]] == sorted(m.start() for m in re.finditer("mit l|apache", text))
+    labels = [m["label"] for m in row["matches"] if m["label"] == "apache-2.0"]
+    assert len(labels) == 150
