@@ -31,6 +31,10 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 STOP = b"."
 #: Bytes of chunks in which a task counts phrases at once.
 COUNTED = 4 << 20
+#: Phrases in a batch that a task gives back.
+GIVEN = 50_000
+#: Groups in which the best phrases of a language are sought before they are ranked together.
+GROUPS = 64
 #: Bits that tell which pairs are frequent: 16 MB.
 BITS = 1 << 27
 
@@ -115,9 +119,11 @@ def counted(chunks: pa.RecordBatch, sizes: tuple[int, ...], frequent: bytes | No
         found = rows.group_by(["lang", *keys], use_threads=False).aggregate([("f", "sum")])
         found = found.combine_chunks().to_batches()
         for rows in found:
-            phrases = pc.binary_join_element_wise(*(names.take(rows.column(k)) for k in keys), " ")
-            yield pa.RecordBatch.from_arrays([langs.dictionary.take(rows.column("lang")), phrases,
-                                              rows.column("f_sum")], ["lang", "phrase", "f"])
+            for at in range(0, rows.num_rows, GIVEN):
+                some = rows.slice(at, GIVEN)
+                phrases = pc.binary_join_element_wise(*(names.take(some.column(k)) for k in keys), " ")
+                yield pa.RecordBatch.from_arrays([langs.dictionary.take(some.column("lang")), phrases,
+                                                  some.column("f_sum")], ["lang", "phrase", "f"])
             if size == 1:
                 total = rows.select(["lang", "f_sum"])
                 total = pa.table(total).group_by("lang").aggregate([("f_sum", "sum")]).combine_chunks()
@@ -173,7 +179,10 @@ def collocations(documents: DataFrame, least: int = 10, most: int = 2_000) -> Da
               .join(parts.select("lang", F.col("phrase").alias("right"), F.col("f").alias("r")), ["lang", "right"])
               .withColumn("score", F.expr("1000000BD * (cast(a as decimal(15,0)) * a) div (l * r)")))
     lowest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    some = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(GROUPS))).orderBy(*order)
+    lowest = lowest.withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= most)
+    best = Window.partitionBy("lang").orderBy(*order)
     totals = short.where("phrase = ''").select("lang", F.col("f").alias("n"))
     return lowest.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).join(
         totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a",

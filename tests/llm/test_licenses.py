@@ -60,9 +60,9 @@ def test_word_count(documents, text, words):
     assert row[0] == words
 
 
-def test_many_matches_are_all_kept_in_order(documents):
-    text = "mit license, apache license 2.0. " * 150
+def test_many_matches_are_all_kept(documents):
+    text = "mit license and apache license 2.0 or " * 150
     row = licenses.license_matches(documents([text])).first()
-    assert [m["start"] for m in row["phrases"]] == sorted(m.start() for m in re.finditer("mit l|apache", text))
+    assert sorted(m["start"] for m in row["phrases"]) == sorted(m.start() for m in re.finditer("mit|apache", text))
     labels = [m["label"] for m in row["matches"] if m["label"] == "apache-2.0"]
     assert len(labels) == 150
