@@ -30,7 +30,7 @@ CHUNK = 16
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 STOP = b"."
 #: Bytes of chunks in which a task counts phrases at once.
-COUNTED = 4 << 20
+COUNTED = 2 << 20
 #: Phrases in a batch that a task gives back.
 GIVEN = 50_000
 #: Groups in which the best phrases of a language are sought before they are ranked together.

@@ -45,7 +45,7 @@ def texts():
     return made + ["same word " * 500]
 
 
-@pytest.mark.parametrize("counted, most", [(4 << 20, 2_000), (20, 7)])
+@pytest.mark.parametrize("counted, most", [(2 << 20, 2_000), (20, 7)])
 def test_collocations_equal_plain_counts(documents, monkeypatch, texts, counted, most):
     monkeypatch.setattr(phrases, "COUNTED", counted)
     table = documents(texts)
