@@ -11,8 +11,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.operators.resolve import null_safe_on, top_per_key
+from sparkmart.operators.resolve import BUCKET, key_bucket, null_safe_on, top_per_key
 from sparkmart.operators.sequence import previous_value
+from sparkmart.sources.store import align_to
 from sparkmart.spec import RUN_ID
 
 SCHEMA_CHANGE_MODES = ("ignore", "fail", "append_new_columns", "sync_all_columns")
@@ -77,20 +78,64 @@ def _with_columns(df: DataFrame, columns: list[str], types: dict) -> DataFrame:
                        for c in columns])
 
 
+def replace_in_buckets(store, name: str, rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Replace a table and store it in hash buckets of its keys, for upserts of only some of them.
+
+    The number of buckets stays with the table until it is replaced as a whole again.
+    """
+    dealt = rows.withColumn(BUCKET, key_bucket(keys, buckets)).repartition(buckets, BUCKET)
+    store.replace(name, dealt, partition_by=[BUCKET])
+    store.set_property(name, "key_buckets", str(buckets))
+    return store.read(name).drop(BUCKET)
+
+
 def incremental_upsert(store, name: str, new: DataFrame, keys: list[str],
                        on_schema_change: str = "ignore") -> DataFrame:
     """New rows replace every target row with the same key; the first run builds all.
 
-    The merged table is written to a new folder before the table is repointed, so a failed run
-    leaves the target readable. Running the same upsert twice gives the same table.
+    Of a table stored by ``replace_in_buckets`` only the buckets with new rows are read and
+    rewritten, others as a whole. Either way new files are complete before the table is pointed at
+    them, so a failed run leaves the target readable. Running the same upsert twice gives the same
+    table.
     """
     if not store.exists(name):
         return store.replace(name, new)
-    target, new = conformed_columns(store.read(name), new, on_schema_change)
+    stored = store.read(name)
+    target, new = conformed_columns(stored.drop(BUCKET), new, on_schema_change)
     new = new.select(*target.columns)
+    if BUCKET not in stored.columns:
+        return store.replace(name, _merged(target, new, keys))
+    buckets = int(store.property(name, "key_buckets"))
+    if set(stored.columns) - {BUCKET, *target.columns}:
+        # Columns that go are in every file.
+        return replace_in_buckets(store, name, _merged(target, new, keys), keys, buckets)
+    store.add_columns(name, [f for f in target.schema.fields if f.name not in stored.columns])
+    # Keys of another type would fall into other buckets.
+    new = align_to(new, target.schema).withColumn(BUCKET, key_bucket(keys, buckets))
+    touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
+    if touched:
+        merged = _merged(store.read(name).where(F.col(BUCKET).isin(*touched)), new, keys)
+        store.replace_partitions(name, merged.repartition(len(touched), BUCKET), BUCKET, touched)
+    return store.read(name).drop(BUCKET)
+
+
+def _merged(target: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The new rows, and those of the target whose keys they lack."""
     new_keys = new.select(*keys).distinct()
-    kept = target.join(new_keys, null_safe_on(target, new_keys, keys), "left_anti")
-    return store.replace(name, kept.unionByName(new))
+    return target.join(new_keys, null_safe_on(target, new_keys, keys), "left_anti").unionByName(new)
+
+
+def delete_where(store, name: str, predicate: Column, part: str) -> DataFrame:
+    """Delete the rows for which ``predicate`` is true from a table partitioned by ``part``.
+
+    Only partitions with such rows are rewritten, and pointed at their new files once these are
+    complete. Rows where the predicate is unknown stay. Deleting again changes nothing.
+    """
+    stored, gone = store.read(name), F.coalesce(predicate, F.lit(False))
+    touched = sorted(r[0] for r in stored.where(gone).select(part).distinct().collect())
+    if not touched:
+        return stored
+    return store.replace_partitions(name, stored.where(F.col(part).isin(*touched) & ~gone), part, touched)
 
 
 def range_slice(ts: Column, range_min: datetime, size_days: int) -> Column:

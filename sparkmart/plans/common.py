@@ -87,9 +87,8 @@ class Replication:
     def image_field_names(self, source_table: str) -> list[str]:
         """Field names over all images of a table that parse as JSON objects (a Spark job)."""
         recs = self.feed.where(F.col("table_name") == source_table)
-        names = (recs.select(F.explode(F.json_object_keys("after")).alias("k"))
-                 .unionByName(recs.select(F.explode(F.json_object_keys("before")).alias("k")))
-                 .distinct().collect())
+        both = F.array_compact(F.array(F.json_object_keys("after"), F.json_object_keys("before")))
+        names = recs.select(F.explode(F.flatten(both)).alias("k")).distinct().collect()
         return sorted(r.k for r in names)
 
     def source_columns(self, destination: str) -> list[str]:

@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from sparkmart.functions import utc_date, utc_hour
 from sparkmart.operators import changes, gaps, heavy, mirror
+from sparkmart.operators.sequence import last_known_value
 from sparkmart.plans.common import Replication
+from sparkmart.session import checkpointed
 from sparkmart.sources.tables import read_table
 
 _US = 1_000_000
@@ -22,6 +24,7 @@ JOBS = (
     "approx_heavy_keys",
     "feed_gap_report",
     "bookings_late_changes",
+    "consistent_read_points",
 )
 
 
@@ -76,36 +79,73 @@ def approx_heavy_keys(spark: SparkSession, base_dir: str, threshold: float = 0.0
             .select("table_name", "row_key", F.col("share").cast(T.DoubleType())))
 
 
+def _first_arrivals(rep: Replication) -> DataFrame:
+    """Every valid change of a mirrored table once, however often delivered, as it first arrived."""
+    valid = mirror.route(rep.feed, rep.mappings).where(F.col("reason").isNull())
+    return changes.with_image_digest(valid).groupBy(
+        "destination_table", "version", "op", "row_key", "commit_ts", "images").agg(
+        F.min("synced_at").alias("synced_at"))
+
+
 def bookings_late_changes(spark: SparkSession, base_dir: str, late_after_s: int = 3600) -> DataFrame:
     """Changes that arrived late, per replica and day, and for how long the replica was stale.
 
     A replica is stale from the commit of a late change until its first arrival; overlapping spans
-    count once. Spans are cut at midnight, so a day's spans are merged apart from other days'.
+    count once. Spans are cut at every full hour, equal parts are counted once before they are
+    ordered, and each hour is merged apart from the others; so no task holds an outage's whole day.
     """
-    rep = Replication(spark, base_dir)
-    valid = mirror.route(rep.feed, rep.mappings).where(F.col("reason").isNull())
-    arrived = changes.with_image_digest(valid).groupBy(
-        "destination_table", "version", "op", "row_key", "commit_ts", "images").agg(
-        F.min("synced_at").alias("synced_at"))
+    arrived = _first_arrivals(Replication(spark, base_dir))
     start, end = F.unix_micros("commit_ts"), F.unix_micros("synced_at")
     late = arrived.select("destination_table", start.alias("start"), end.alias("end")).where(
         F.col("end") - F.col("start") > late_after_s * _US)
-    day_us = 86_400 * _US
-    first, last = F.floor(F.col("start") / day_us), F.floor((F.col("end") - 1) / day_us)
-    days = late.withColumn("day", F.explode(F.sequence(first, last))).select(
-        "destination_table", "day", (F.col("day") == first).alias("committed"),
-        (F.col("end") - F.col("start")).alias("delay"),
-        F.greatest(F.col("start"), F.col("day") * day_us).alias("start"),
-        F.least(F.col("end"), (F.col("day") + 1) * day_us).alias("end"))
-    before = (Window.partitionBy("destination_table", "day").orderBy("start", "end")
+    hour_us = 3_600 * _US
+    first, last = F.floor(F.col("start") / hour_us), F.floor((F.col("end") - 1) / hour_us)
+    committed, delay = F.col("hour") == first, F.col("end") - F.col("start")
+    parts = late.withColumn("hour", F.explode(F.sequence(first, last))).select(
+        "destination_table", "hour", committed.cast("long").alias("late"), F.when(committed, delay).alias("delay"),
+        F.greatest(F.col("start"), F.col("hour") * hour_us).alias("start"),
+        F.least(F.col("end"), (F.col("hour") + 1) * hour_us).alias("end")).groupBy(
+        "destination_table", "hour", "start", "end").agg(F.sum("late").alias("late"), F.max("delay").alias("delay"))
+    before = (Window.partitionBy("destination_table", "hour").orderBy("start", "end")
               .rowsBetween(Window.unboundedPreceding, -1))
     covered = F.coalesce(F.max("end").over(before), F.lit(0))
     added = F.greatest(F.col("end") - F.greatest(F.col("start"), covered), F.lit(0))
-    return (days.withColumn("stale", added).groupBy("destination_table", "day")
-            .agg(F.count_if("committed").alias("late_changes"),
-                 (F.max(F.when(F.col("committed"), F.col("delay"))) / _US).alias("max_delay_s"),
-                 (F.sum("stale") / _US).alias("stale_s"))
-            .withColumn("day", F.date_from_unix_date(F.col("day").cast("int"))))
+    day = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int"))
+    return (parts.withColumn("stale", added).groupBy("destination_table", day.alias("day"))
+            .agg(F.sum("late").alias("late_changes"), (F.max("delay") / _US).alias("max_delay_s"),
+                 (F.sum("stale") / _US).alias("stale_s")))
+
+
+def consistent_read_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each hour the newest version that all replicas can be read at, and changes held back by it.
+
+    A version can be read once it and all versions before it have arrived, in every mirrored table.
+    So an hour's version is the last one before the smallest that is still missing then. There is
+    one such border for each hour at most; versions are counted between borders, never in one task.
+    """
+    hour_us = 3_600 * _US
+    arrived = checkpointed(_first_arrivals(Replication(spark, base_dir)).groupBy(
+        "version", F.ceil(F.unix_micros("synced_at") / hour_us).alias("hour")).agg(F.count("*").alias("n")))
+    hours = arrived.groupBy("hour").agg(F.sum("n").alias("n"), F.min("version").alias("least"))
+    every = hours.agg(F.min("hour").alias("a"), F.max("hour").alias("b")).select(
+        F.explode(F.sequence("a", "b")).alias("hour"))
+    until = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    points = every.join(hours, "hour", "left").select(
+        "hour", F.min("least").over(later).alias("missing"), F.sum("n").over(until).alias("arrived"))
+    # A border comes before the changes of its own version.
+    borders = points.where("missing is not null").select(
+        F.lit(0).alias("feed"), (F.col("missing") * 2).alias("place"), F.col("missing").alias("border")).distinct()
+    placed = arrived.select(F.lit(0).alias("feed"), (F.col("version") * 2 + 1).alias("place"), "version", "n")
+    spans = last_known_value(placed.unionByName(borders, allowMissingColumns=True), ["feed"], "place",
+                             F.col("border"), "since").where("version is not null").groupBy("since").agg(
+        F.max("version").alias("newest"), F.sum("n").alias("n"))
+    order = Window.orderBy(F.asc_nulls_first("since"))
+    below = spans.select(F.lead("since").over(order).alias("border"), F.col("newest").alias("read_version"),
+                         F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("readable"))
+    return points.join(below, F.col("missing").eqNullSafe(F.col("border")), "left").select(
+        F.timestamp_micros(F.col("hour") * hour_us).alias("as_of"), "read_version",
+        (F.col("arrived") - F.coalesce("readable", F.lit(0))).alias("held_back"))
 
 
 def feed_gap_report(spark: SparkSession, base_dir: str, least: float = 10) -> DataFrame:

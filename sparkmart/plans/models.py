@@ -61,10 +61,16 @@ def new_booking_rows(spark, base_dir, keep_channel: bool = False) -> DataFrame:
     return models.latest_by(_extract(spark, base_dir, keep_channel), KEY, "modified_at")
 
 
+def _bookings_model(spark, base_dir, store: TableStore) -> DataFrame:
+    """The bookings model as first built, in buckets of its key."""
+    return models.replace_in_buckets(store, "bookings_model", read_table(spark, base_dir, "bookings"), KEY,
+                                     bucket_count(spark, table_path(base_dir, "bookings")))
+
+
 def bookings_incremental_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed incremental model: extract rows replace every target row with the same booking_id."""
     store = TableStore(spark)
-    store.replace("bookings_model", read_table(spark, base_dir, "bookings"))
+    _bookings_model(spark, base_dir, store)
     return models.incremental_upsert(store, "bookings_model", new_booking_rows(spark, base_dir), KEY)
 
 
@@ -72,7 +78,7 @@ def bookings_schema_change(spark: SparkSession, base_dir: str,
                            on_schema_change: str = "append_new_columns") -> DataFrame:
     """Keyed incremental model whose new source adds a column; the target gains it."""
     store = TableStore(spark)
-    store.replace("bookings_model", read_table(spark, base_dir, "bookings"))
+    _bookings_model(spark, base_dir, store)
     return models.incremental_upsert(store, "bookings_model",
                                      new_booking_rows(spark, base_dir, keep_channel=True), KEY,
                                      on_schema_change=on_schema_change)
@@ -114,7 +120,7 @@ def bookings_changed_slices(spark: SparkSession, base_dir: str, store: TableStor
     """
     store = store or TableStore(spark)
     if not store.exists("bookings_daily"):
-        stored = store.replace("bookings_model", read_table(spark, base_dir, "bookings"))
+        stored = _bookings_model(spark, base_dir, store)
         models.build_slices(store, "bookings_daily", daily_bookings_rows(stored, range_min, range_max, size_days))
     changes = new_booking_rows(spark, base_dir) if changes is None else changes
     inside = range((range_max - range_min).days // size_days + 1)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions import code_upper, date_id
 from sparkmart.functions.values import amount_decimal
-from sparkmart.operators import changes, resolve
+from sparkmart.operators import changes, mirror, resolve
 from sparkmart.plans.common import SNAPSHOT_LOAD_TIME, Replication, instant, utc
+from sparkmart.session import run_folder
 from sparkmart.sources.store import TableStore
 from sparkmart.sources.tables import bucket_count, table_path
 from sparkmart.spec import DELETED, SYNCED_AT, VERSION
@@ -190,22 +191,24 @@ def mirror_reinstall(spark: SparkSession, base_dir: str, cut: datetime = utc("20
     """Install all mirrors over existing replicas, then sync the feed from ``cut`` on.
 
     A keyed table whose mapping says ``resync`` gets a fresh snapshot in place of its log; the
-    other logs stay as they are. Replicas that ``store`` lacks are first built up to ``cut``.
+    other logs stay as they are. Replicas that ``store`` lacks are first built up to ``cut``. The
+    feed's images are parsed once, for all tables.
     Returns the size of each log, and its live and tombstoned keys.
     """
     rep = Replication(spark, base_dir)
     store = store or TableStore(spark)
     version, reports = version_at(rep, cut), []
+    staged = mirror.stage(rep, rep.feed, run_folder(spark, "reinstall-stage"))
+    before, after = (staged.where(c) for c in (F.col("commit_ts") < instant(cut), F.col("commit_ts") >= instant(cut)))
     for mapping in rep.mappings:
         name, keys = mapping.destination_table, rep.keys(mapping.destination_table)
-        changes_of = rep.log(name, extra=["commit_ts"])
         if not store.exists(name):
-            old = changes_of.where(F.col("commit_ts") < instant(cut)).drop("commit_ts")
+            old = mirror.destination_rows(before, name)
             store.replace(name, rep.snapshot(name).unionByName(old) if rep.has_snapshot(name) else old)
         resynced = bool(mapping.resync and keys)
         if resynced:
             store.replace(name, fresh_snapshot(store.read(name), keys, version, cut))
-        log = store.append(name, changes_of.where(F.col("commit_ts") >= instant(cut)).drop("commit_ts"))
+        log = store.append(name, mirror.destination_rows(after, name))
         totals = log.agg(F.count(F.lit(1)).alias("log_rows"))
         if keys:
             tops = resolve.latest(log.select(*keys, VERSION, DELETED, SYNCED_AT), keys).agg(
@@ -280,10 +283,10 @@ def daily_batch_fold(spark: SparkSession, base_dir: str) -> DataFrame:
     log = rep.log(BOOKINGS).withColumn("day", F.to_date(F.date_from_unix_date(
         F.floor(F.unix_micros(SYNCED_AT) / F.lit(86_400_000_000)).cast("int"))))
     data_cols = [c for c in snap.columns if c not in keys and c not in (VERSION, DELETED, SYNCED_AT, "day")]
+    # Only each day's top row of a key is shuffled.
     rank = F.struct(F.col(VERSION), F.col(DELETED), F.col(SYNCED_AT),
                     *[F.col(c) for c in data_cols])
-    per_day = (snap.unionByName(log).groupBy(*keys, "day")
-               .agg(F.max(rank).alias("top")))
+    per_day = resolve.latest(snap.unionByName(log), [*keys, "day"]).select(*keys, "day", rank.alias("top"))
     w = Window.partitionBy(*keys).orderBy(F.col("day").asc_nulls_first())
     running = (per_day
                .withColumn("state", F.max("top").over(w.rowsBetween(Window.unboundedPreceding, 0)))

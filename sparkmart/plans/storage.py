@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from sparkmart.functions import word_lower
 from sparkmart.operators import conform as conform_ops
+from sparkmart.operators import models
 from sparkmart.plans.common import Replication
 from sparkmart.plans.replication import BOOKINGS, USERS
 from sparkmart.session import run_folder
@@ -101,19 +102,15 @@ def delete_cancelled_bookings(spark: SparkSession, base_dir: str,
     """Delete cancelled bookings served before ``cutoff`` from the stored table.
 
     Only rows where the predicate is true go; rows where it is unknown (no service time) stay.
-    The table is rewritten to a new folder and then repointed, so a failed delete leaves it
-    readable, and deleting again changes nothing.
+    Bookings are stored by month of service, so months from the cutoff on keep their files.
     """
     store = TableStore(spark)
-    store.replace("bookings", read_table(spark, base_dir, "bookings"))
+    month = F.coalesce(F.year("ts") * 100 + F.month("ts"), F.lit(0))
+    bookings = read_table(spark, base_dir, "bookings").withColumn("_month", month)
+    store.replace("bookings", bookings.hint("rebalance", F.col("_month")), partition_by=["_month"])
     predicate = ((word_lower("status") == "cancelled")
                  & (F.col("ts") < F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")))
-    return store.replace("bookings", delete_where(store.read("bookings"), predicate))
-
-
-def delete_where(df: DataFrame, predicate) -> DataFrame:
-    """Rows of ``df`` for which ``predicate`` is not true (NULL keeps the row)."""
-    return df.where(~F.coalesce(predicate, F.lit(False)))
+    return models.delete_where(store, "bookings", predicate, "_month").drop("_month")
 
 
 def bookings_conform(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,6 +101,19 @@ class TableStore:
         empty = self.spark.createDataFrame([], target.schema)
         self.replace(name, empty)
 
+    def add_columns(self, name: str, fields: list) -> None:
+        """Give the table further columns, NULL in the rows that it has; no file is rewritten."""
+        if fields:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({columns})")
+
+    def set_property(self, name: str, key: str, value: str) -> None:
+        """Keep a note with the table, until the table is replaced with other columns or partitions."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+    def property(self, name: str, key: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('{key}')").first()["value"]
+
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
         """Replace only the partitions ``df`` has rows for; other partitions are left alone."""
         if not self.exists(name):
@@ -111,7 +124,6 @@ class TableStore:
          .insertInto(f"{self.database}.{name}"))
         return self.read(name)
 
-
     def replace_partitions(self, name: str, df: DataFrame, partition_col: str,
                            values: list) -> DataFrame:
         """Give the partitions ``values`` of a partitioned table the rows of ``df``.

@@ -1,5 +1,6 @@
 """Reports over amounts, periods and silences, against plain Python."""
 
+import math
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal, localcontext
@@ -98,3 +99,19 @@ def test_an_outage_is_found_and_a_quiet_night_is_not(spark):
     found = gaps.unusual_gaps(rows, "s", "t", 10).collect()
     assert [(r["gap_start"].astimezone(timezone.utc).day, r["gap_end"] is None) for r in found] == [(9, False)]
     assert gaps.unusual_gaps(rows.limit(0), "s", "t", 10).count() == 0
+
+
+def test_read_points_equal_a_search_through_all_changes(spark, sf0001):
+    hour = timedelta(hours=1)
+    arrived = sorted((r["version"], r["synced_at"].astimezone(timezone.utc))
+                     for r in feed._first_arrivals(Replication(spark, sf0001)).collect())
+    found = feed.consistent_read_points(spark, sf0001).orderBy("as_of").collect()
+    times = [r["as_of"].astimezone(timezone.utc) for r in found]
+    first, last = min(a for _, a in arrived), max(a for _, a in arrived)
+    assert times[0] - hour < first <= times[0] and times[-1] - hour < last <= times[-1]
+    assert times == [times[0] + i * hour for i in range(len(times))]
+    for row, at in zip(found, times):
+        missing = min((v for v, a in arrived if a > at), default=math.inf)
+        readable = max((v for v, _ in arrived if v < missing), default=None)
+        held = sum(a <= at and v >= missing for v, a in arrived)
+        assert (row["read_version"], row["held_back"]) == (readable, held)
