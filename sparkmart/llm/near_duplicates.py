@@ -5,8 +5,10 @@ linked to; two texts at the threshold miss each other in all bands with a probab
 Each family of texts so found is searched for links exactly, with a T-occurrence search: a text's
 short inverted lists are merged and counted, its long ones only probed for what the count leaves
 (DivideSkip). Families larger than a block are searched as pairs of blocks, so no task holds more
-than two. Only links that join two groups leave a task, so a group of copies yields no more links
-than it has members, while no group is ever split.
+than two. Where that would copy a text more often than it has bands, the texts of each band are
+searched instead, so chains of texts that are only half alike don't multiply the work. Only links
+that join two groups leave a task, so a group of copies yields no more links than it has members,
+while no group is ever split.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
@@ -32,6 +34,8 @@ BAND = 5
 MISSED = 1e-10
 #: Texts and n-grams in a block of a family, at most about.
 BLOCK_TEXTS, BLOCK_NGRAMS = 4_000, 3_000_000
+#: Families of more blocks are searched band by band; a text has about as many bands.
+MOST_BLOCKS = 40
 
 #: Cost of a step of a binary search against one of merging; the higher, the fewer lists are probed.
 PROBE_COST = 0.5
@@ -168,9 +172,34 @@ def _families(distinct: DataFrame) -> DataFrame:
                                 .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
 
 
+def _blocks() -> Column:
+    """Number of blocks for ``texts`` that have so many ``ngrams`` in all."""
+    return F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("ngrams") / BLOCK_NGRAMS))
+
+
+def _sizes(members: DataFrame, group: str) -> DataFrame:
+    return members.groupBy(group).agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("ngrams"))
+
+
+def _search_groups(distinct: DataFrame, families: DataFrame) -> DataFrame:
+    """Members of families, each with the ``groups`` to search for its links.
+
+    A text's group is its family. In a family of over ``MOST_BLOCKS`` blocks it is in one group for
+    each band that it shares.
+    """
+    members = checkpointed(distinct.join(families.withColumnRenamed("node", "doc_id"), "doc_id"))
+    large = _sizes(members, "root").where(_blocks() > MOST_BLOCKS).select("root")
+    small = members.join(large, "root", "left_anti").select(
+        "doc_id", "n_shingles", "digest", F.array("root").alias("groups"))
+    keyed = members.join(large, "root").select("doc_id", "n_shingles", "digest", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").count().where("count > 1").select("key")
+    return small.union(keyed.join(shared, "key").groupBy("doc_id", "n_shingles", "digest").agg(
+        F.collect_list("key").alias("groups")))
+
+
 def _member_sets(documents: DataFrame, members: DataFrame, words: int) -> DataFrame:
-    """Members with their sets, made again from their texts; other texts under the same id go."""
-    columns = ["doc_id", "root", "n_shingles"]
+    """Members with their sets, made again from their texts."""
+    columns = ["doc_id", "groups", "n_shingles"]
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -185,13 +214,13 @@ def _member_sets(documents: DataFrame, members: DataFrame, words: int) -> DataFr
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("bytes"))
     return texts.join(members, "doc_id").select(*columns, "digest", "bytes").mapInArrow(
-        sets, "doc_id long, root long, n_shingles long, ngrams binary")
+        sets, "doc_id long, groups array<long>, n_shingles long, ngrams binary")
 
 
 def _links(sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that join the linked members of each family."""
-    blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("ngrams") / BLOCK_NGRAMS))
-    dealt = sets.join(sizes.select("root", blocks.alias("blocks")), "root").withColumn(
+    """Links ``(a, b)`` that join the linked members of each group."""
+    dealt = sets.withColumn("group", F.explode("groups")).join(
+        sizes.select("group", _blocks().alias("blocks")), "group").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     # Each member goes to every pair of blocks that has its own.
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"),
@@ -199,14 +228,15 @@ def _links(sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     low, high = F.least("block", "other"), F.greatest("block", "other")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
+        # An id may have several texts, whose links all count.
+        rows = rows.drop_duplicates(["doc_id", "ngrams"]).sort_values("doc_id")
         ids = rows["doc_id"].to_numpy()
         found = joining_links([np.frombuffer(s, np.uint64) for s in rows["ngrams"]],
                               rows["block"].to_numpy(), percent) if len(rows) > 1 else []
         return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
-    return (paired.select("root", low.alias("low"), high.alias("high"), "block", "doc_id", "ngrams")
-            .groupBy("root", "low", "high").applyInPandas(search, "a long, b long"))
+    return (paired.select("group", low.alias("low"), high.alias("high"), "block", "doc_id", "ngrams")
+            .groupBy("group", "low", "high").applyInPandas(search, "a long, b long"))
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -214,17 +244,16 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
 
     Two documents are linked when the Jaccard similarity of their sets of n-grams of ``words``
     words is ``percent`` or more. Empty and null texts are linked with nothing. A document without
-    an id takes part, but names no group.
+    an id takes part, but names no group. Rows that share an id may differ in their texts;
+    each text keeps its own links.
     """
     rows = checkpointed(_sketches(documents, words, percent))
     distinct = rows.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("keys").alias("keys"))
     distinct = checkpointed(distinct)
-    members = checkpointed(distinct.select("doc_id", "n_shingles", "digest").join(
-        _families(distinct).withColumnRenamed("node", "doc_id"), "doc_id"))
-    sizes = members.groupBy("root").agg(F.count("*").alias("texts"),
-                                        F.sum("n_shingles").alias("ngrams"))
+    members = checkpointed(_search_groups(distinct, _families(distinct)))
+    sizes = _sizes(members.withColumn("group", F.explode("groups")), "group")
     roots = connected_components(_links(_member_sets(documents, members, words), sizes, percent))
     named = distinct.select("digest", "doc_id").join(
         roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

@@ -15,7 +15,6 @@ from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -24,8 +23,8 @@ from pyspark.sql import functions as F
 WINDOW = 1024
 #: Lengths are binned to this many steps of a window when combinations are planned.
 STEPS = 64
-#: Documents whose pieces are packed together, on average.
-SHARD_DOCUMENTS = 3_000
+#: Documents whose pieces are packed together, on average, and bytes of their texts at most.
+SHARD_DOCUMENTS, SHARD_BYTES = 3_000, 32 << 20
 #: Token that ends each document.
 END = 0
 #: How byte-level vocabularies cut a text before they merge bytes.
@@ -166,18 +165,23 @@ def pack_lengths(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray,
     return sequence, offset
 
 
-def packed(pieces: DataFrame, documents: int, window: int = WINDOW) -> DataFrame:
-    """Pieces with ``sequence_id`` and ``offset``; other columns stay. ``documents``: about how
-    many the pieces come from, which sets the number of shards. Repeated rows are packed each."""
-    shards = max(1, -(-documents // SHARD_DOCUMENTS))
+def shard_count(documents: DataFrame) -> int:
+    """Shards that a table's pieces are packed in, by the number and the size of its texts."""
+    size = documents.agg(F.count("*").alias("rows"), F.sum(F.octet_length(F.col("text").cast("string"))).alias("bytes")).first()
+    return max(1, -(-size["rows"] // SHARD_DOCUMENTS), -(-(size["bytes"] or 0) // SHARD_BYTES))
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start"], kind="stable")
+
+def packed(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFrame:
+    """Pieces with ``sequence_id`` and ``offset``; other columns stay. Repeated rows and rows without
+    an id are packed each. Every one of the ``shards`` is packed by itself, in one task."""
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         sequence, offset = pack_lengths(rows["length"].to_numpy(), window)
-        return rows.assign(sequence_id=(rows.pop("shard").to_numpy() << 32) + sequence,
-                           offset=offset)
+        sequence += rows["shard"].to_numpy() << 32
+        return rows.drop_columns("shard").append_column("sequence_id", pa.array(sequence)).append_column(
+            "offset", pa.array(offset))
 
     dealt = pieces.withColumn("shard", F.pmod(
         F.xxhash64("doc_id", "start", F.monotonically_increasing_id()), F.lit(shards)))
     kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("shard").applyInPandas(pack, f"{kind}, sequence_id long, offset long")
+    return dealt.groupBy("shard").applyInArrow(pack, f"{kind}, sequence_id long, offset long")

@@ -79,7 +79,7 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.token_pieces(documents, vocabulary).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.packed(pieces, documents.count())
+    return packing.packed(pieces, packing.shard_count(documents))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

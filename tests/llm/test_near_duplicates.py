@@ -37,9 +37,10 @@ def texts(prose):
     return found + [prose(99, 2000), prose(99, 2000) + " end"]
 
 
-@pytest.mark.parametrize("size, percent, block", [(4, 85, 4_000), (5, 80, 3)])
-def test_groups_equal_all_pairs(documents, texts, monkeypatch, size, percent, block):
+@pytest.mark.parametrize("size, percent, block, blocks", [(4, 85, 4_000, 40), (5, 80, 3, 40), (4, 85, 5, 1)])
+def test_groups_equal_all_pairs(documents, texts, monkeypatch, size, percent, block, blocks):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(near_duplicates, "MOST_BLOCKS", blocks)
     rows = near_duplicates.near_duplicate_groups(documents(texts), size, percent).collect()
     assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(grouped(texts, size, percent)))
     assert {r["doc_id"]: r["n_shingles"] for r in rows} == {
@@ -53,6 +54,16 @@ def test_repeated_rows_missing_ids_and_empty_tables(documents):
     assert near_duplicates.near_duplicate_groups(rows.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id(documents, prose):
+    one, other = prose(1, 80), prose(2, 80)
+    rows = documents([(1, one), (2, f"{one} end"), (3, one), (3, other), (4, f"{other} end"), (5, prose(3, 80))])
+    found = near_duplicates.near_duplicate_groups(rows).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (3, 3), (4, 3), (5, 5)]
+    rows = documents([(1, one), (1, other), (2, f"{one} end"), (3, f"{other} end")])
+    found = near_duplicates.near_duplicate_groups(rows).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_search_finds_all_groups():
     rng = np.random.default_rng(3)
     bases = [rng.integers(0, 2 ** 60, 60, np.uint64) for _ in range(5)]

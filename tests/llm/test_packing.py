@@ -16,7 +16,7 @@ def vocabulary():
 def test_ids_and_sequences(documents, prose, vocabulary):
     texts = [None, "", "a", "  two\n\n blanks ", "日本 語 🙂 é", "<|endoftext|> x", prose(1, 900), prose(2, 5000),
              *(prose(i, 20 * i) for i in range(60)), prose(1, 900)]
-    pieces = packing.packed(packing.token_pieces(documents(texts), vocabulary), len(texts)).collect()
+    pieces = packing.packed(packing.token_pieces(documents(texts), vocabulary), 2).collect()
     known, joined, sequences = Tokenizer.from_file(vocabulary), {}, {}
     for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
         ids = np.frombuffer(p["ids"], "<u4").tolist()
@@ -46,7 +46,20 @@ def test_few_pieces(lengths):
 
 
 def test_no_documents(documents, vocabulary):
-    assert packing.packed(packing.token_pieces(documents([]), vocabulary), 0).count() == 0
+    assert packing.packed(packing.token_pieces(documents([]), vocabulary), 1).count() == 0
+
+
+def test_ids_stay_exact_beside_missing_ones(documents, vocabulary):
+    rows = documents([(2 ** 60 + 1, "a b"), (None, "c"), (None, None)])
+    found = packing.packed(packing.token_pieces(rows, vocabulary), 1).select("doc_id", "offset").collect()
+    assert {r["doc_id"] for r in found} == {2 ** 60 + 1, None}
+    assert len({r["offset"] for r in found}) == 3
+
+
+def test_shards_follow_the_size_of_texts(documents, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 1_000)
+    assert packing.shard_count(documents([None, ""])) == packing.shard_count(documents([])) == 1
+    assert packing.shard_count(documents(["é" * 1_000, "b" * 1_500])) == 4
 
 
 def test_least_squares_beats_every_set_of_columns():
