@@ -57,7 +57,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of at most 1024, piece by piece."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.packed(packing.token_pieces(docs, vocabulary), docs.count())
+    return packing.packed(packing.token_pieces(docs, vocabulary), packing.shard_count(docs))
 
 
 STAGES = [
