@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+#: Input files that one micro-batch takes, by their stored size; one larger file is a batch of its own.
+#: Every batch has fixed costs, so their number has to follow the size of the input, not its files.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
+def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                  max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """A file stream over a parquet folder, or over a single parquet file.
 
-    The schema is taken from the data once, as streams need a fixed schema.
+    The schema is taken from the data once, as streams need a fixed schema. A number of files per
+    micro-batch takes the place of the limit in bytes.
     """
     schema = spark.read.parquet(path).schema
     source = path
@@ -21,6 +28,8 @@ def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source)
 
 

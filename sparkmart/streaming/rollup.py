@@ -31,7 +31,7 @@ class MetricsRollupStream(StreamJob):
     prefix = "rollup"
 
     def __init__(self, spark, source_path: str, root: str, checkpoint: str,
-                 files_per_trigger: int = 1, spread: int = SPREAD):
+                 files_per_trigger: int | None = None, spread: int = SPREAD):
         super().__init__(spark, checkpoint)
         self.source_path, self.files_per_trigger = source_path, files_per_trigger
         hour = F.floor(F.unix_seconds("ts") / 3600)

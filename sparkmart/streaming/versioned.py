@@ -5,6 +5,10 @@ and then a manifest that names the folder of every bucket. A version counts once
 its final name, so a failed batch leaves the old state readable in full, and a replayed one writes
 the same again. Folders that no manifest in use names can be pruned by an operator; none is
 deleted here.
+
+State with a ``resolve`` function may keep a bucket as several runs of rows, which reads resolve. A
+batch then rewrites only the runs that are no larger than what it brings, so a row is rewritten a few
+times in all, however many batches follow it, and a bucket has few runs.
 """
 
 from __future__ import annotations
@@ -20,11 +24,21 @@ from pyspark.sql import types as T
 from sparkmart.operators.resolve import BUCKET, key_bucket, null_safe_on
 
 
+#: Runs of up to so many rows are always merged with the rows that a batch brings to their bucket.
+SMALL_RUN = 100_000
+
+
 class BucketedState:
-    """Rows under ``root``, dealt into buckets by ``bucket``, an integer expression over them."""
+    """Rows under ``root``, dealt into buckets by ``bucket``, an integer expression over them.
+
+    ``resolve`` merges rows of a bucket. It must give the same whether rows are merged at once or in
+    parts first, in any order.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, bucket: Column):
+    def __init__(self, spark: SparkSession, root: str, bucket: Column,
+                 resolve: Callable[[DataFrame], DataFrame] | None = None, small_run: int = SMALL_RUN):
         self.spark, self.root, self.bucket = spark, root.rstrip("/"), bucket
+        self.resolve, self.small_run = resolve, small_run
         #: Kept in every manifest.
         self.settings: dict = {}
 
@@ -60,6 +74,13 @@ class BucketedState:
         if not fs.exists(final) and not fs.rename(temporary, final):
             raise OSError(f"cannot commit version {version} of {self.root}")
 
+    def _stored(self, schema: T.StructType, runs: dict[str, list]) -> DataFrame:
+        """The rows of some runs of each bucket, as they are stored."""
+        paths = [f"{self.root}/{folder}/{BUCKET}={b}" for b, found in runs.items() for folder, _ in found]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
         """Rows of a version, by default the newest; with ``buckets`` those of these only."""
         version = self.latest() if version is None else version
@@ -68,49 +89,65 @@ class BucketedState:
         manifest = self._manifest(version)
         schema = T.StructType.fromJson(manifest["schema"])
         wanted = manifest["buckets"] if buckets is None else [str(b) for b in buckets]
-        paths = [f"{self.root}/{manifest['buckets'][b]}/{BUCKET}={b}" for b in wanted
-                 if b in manifest["buckets"]]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def update(self, version: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame],
+        runs = {b: _runs(manifest, b) for b in wanted if b in manifest["buckets"]}
+        whole = {b: found for b, found in runs.items() if len(found) == 1}
+        if len(whole) == len(runs):
+            return self._stored(schema, whole)
+        resolved = self.resolve(self._stored(schema, {b: runs[b] for b in runs if b not in whole}))
+        return resolved.unionByName(self._stored(schema, whole)) if whole else resolved
+
+    def update(self, version: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None,
                new_columns: bool = False, afresh: bool = False) -> None:
         """Commit ``version``: the touched buckets get ``merge`` of their old and new rows.
 
-        Rows are brought together by bucket before they are written, so the number of files follows
-        the buckets and not the tasks. Only bucket numbers are read to the driver. With
-        ``new_columns`` the state takes the columns of ``rows``; old rows have null in those that they
-        lack. ``afresh`` leaves all old rows out.
+        Without ``merge``, ``resolve`` merges them, and larger runs of a bucket stay as they are. Rows are
+        brought together by bucket before they are written, and only large buckets are split, so the number
+        of files follows the stored size and not the tasks. Only bucket numbers and their counts of new rows
+        are read to the driver. With ``new_columns`` the state takes the columns of ``rows``; old rows have
+        null in those that they lack. ``afresh`` leaves all old rows out.
         """
         base = None if afresh else self.latest(below=version)
         manifest = self._manifest(base) if base is not None else {"buckets": {}}
+        old_schema = manifest.get("schema")
         if base is None or new_columns:
             manifest["schema"] = rows.schema.jsonValue()
         columns = [f["name"] for f in manifest["schema"]["fields"]]
         rows = rows.select(*columns)
-        touched = sorted(r[0] for r in rows.select(self.bucket).distinct().collect())
+        touched = {str(b): n for b, n in rows.groupBy(self.bucket).count().collect()}
         if touched:
-            stored = rows
-            if base is not None:
-                old = self.read(base, touched)
-                kept = old.select(*[c for c in columns if c in old.columns])
-                stored = kept.unionByName(rows, allowMissingColumns=True).select(*columns)
             folder = f"data/{version:012d}-{uuid.uuid4().hex[:8]}"
-            (merge(stored).withColumn(BUCKET, self.bucket).repartition(len(touched), BUCKET)
+            kept, merged = {}, {}
+            for b, size in touched.items():
+                kept[b], merged[b] = _runs(manifest, b), []
+                while kept[b] and (merge or kept[b][-1][1] <= max(size, self.small_run)):
+                    merged[b].append(kept[b].pop())
+                    size += merged[b][-1][1]
+                manifest["buckets"][b] = [*kept[b], [folder, size]]
+            stored = rows
+            if any(merged.values()):
+                old = self._stored(T.StructType.fromJson(old_schema), merged)
+                old = old.select(*[c for c in columns if c in old.columns])
+                stored = old.unionByName(rows, allowMissingColumns=True).select(*columns)
+            ((merge or self.resolve)(stored).withColumn(BUCKET, self.bucket).hint("rebalance", F.col(BUCKET))
              .write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}"))
-            manifest["buckets"] |= {str(b): folder for b in touched}
         self._commit(version, manifest | self.settings)
 
 
+def _runs(manifest: dict, bucket: str) -> list:
+    """A bucket's runs, oldest first: the folder of each and the most rows that it can have."""
+    found = manifest["buckets"].get(bucket, [])
+    return [[found, 0]] if isinstance(found, str) else list(found)
+
+
 class KeyedState(BucketedState):
     """State in buckets by the hash of its keys.
 
     ``buckets`` counts for a new state only: what is stored keeps the number that it began with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int):
-        super().__init__(spark, root, F.lit(0))
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int,
+                 resolve: Callable[[DataFrame], DataFrame] | None = None):
+        super().__init__(spark, root, F.lit(0), resolve)
         stored = self.latest()
         self.settings = {"count": buckets} if stored is None else {
             k: v for k, v in self._manifest(stored).items() if k not in ("schema", "buckets")}

@@ -1,5 +1,6 @@
 """Streams equal their batch results, across a stop and restart and a replayed micro-batch."""
 
+import glob
 import os
 import tempfile
 
@@ -128,6 +129,31 @@ def test_a_batch_rewrites_only_its_buckets(spark, work):
     assert state.latest() == 1 and state.read().count() == 401
 
 
+def test_rows_are_rewritten_a_few_times_however_many_batches_follow(spark, work):
+    def latest(rows):
+        return resolve.top_per_key(rows, ["k"], primary=["v"])
+
+    root = os.path.join(work, "runs")
+    state = BucketedState(spark, root, F.col("k") % 2, latest, small_run=0)
+    state.update(0, spark.range(2000).select(F.col("id").alias("k"), F.lit(0).alias("v")))
+    first = set(state.read().inputFiles())
+    for n in range(1, 13):
+        state.update(n, spark.range(n * 40, n * 40 + 80).select(F.col("id").alias("k"), F.lit(n).alias("v")))
+    assert first <= set(state.read().inputFiles()) and len(state.read().inputFiles()) <= 10
+    assert spark.read.parquet(*glob.glob(f"{root}/data/*/*")).count() < 2000 + 12 * 80 * 4
+    expected = [(k, min(k // 40, 12) if 40 <= k < 560 else 0) for k in range(2000)]
+    assert sorted(map(tuple, state.read().collect())) == expected
+    assert sorted(map(tuple, state.read(buckets=[1]).collect())) == expected[1::2]
+
+
+def test_many_small_files_are_one_micro_batch(spark, work):
+    source = os.path.join(work, "small-files")
+    spark.range(60).select("id", F.col("id").alias("at")).repartition(12).write.parquet(source)
+    job = UpsertStream(spark, source, os.path.join(work, "small-model"), os.path.join(work, "small-cp"), ["id"], "at")
+    job.run_to_end()
+    assert job.rows.latest() == 1 and job.model().count() == 60
+
+
 def test_upsert_stream_equals_one_shot(spark, sf001, work):
     landing = os.path.join(work, "extract")
     land(spark, read_table(spark, sf001, "booking_batch"), landing, 3, "booking_id")
