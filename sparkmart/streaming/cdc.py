@@ -57,7 +57,7 @@ class MirrorStream(StreamJob):
     trigger_interval = f"{IDLE_TIMEOUT_SECONDS} seconds"
 
     def __init__(self, rep, feed_path: str, root: str, checkpoint: str,
-                 max_records: int = MAX_BATCH_RECORDS, files_per_trigger: int = 1):
+                 max_records: int = MAX_BATCH_RECORDS, files_per_trigger: int | None = None):
         super().__init__(rep.spark, checkpoint)
         self.rep, self.feed_path, self.root = rep, feed_path, root.rstrip("/")
         self.max_records, self.files_per_trigger = max_records, files_per_trigger
@@ -109,29 +109,34 @@ class ReplicaStateStream(StreamJob):
     """Keeps the latest row per key (tombstones kept) of one replica current from the feed.
 
     The state lies in buckets by key, as many as the feed's size asks for: version 0 is the initial state,
-    and batch ``n`` writes
-    version ``n + 1`` by rewriting the buckets that its records touch.
+    and batch ``n`` writes version ``n + 1`` by adding to the buckets that its records touch.
     """
 
     prefix = "state"
 
     def __init__(self, rep, destination: str, feed_path: str, state_root: str, checkpoint: str,
-                 files_per_trigger: int = 1, buckets: int | None = None):
+                 files_per_trigger: int | None = None, buckets: int | None = None):
         super().__init__(rep.spark, checkpoint)
         self.rep, self.destination = rep, destination
         self.feed_path, self.files_per_trigger = feed_path, files_per_trigger
         self.keys = rep.keys(destination)
-        self.rows = KeyedState(rep.spark, state_root, self.keys, buckets or bucket_count(rep.spark, feed_path))
+        self.rows = KeyedState(rep.spark, state_root, self.keys, buckets or bucket_count(rep.spark, feed_path),
+                               lambda rows: resolve.latest(rows, self.keys))
 
     def initialise(self, initial: DataFrame) -> None:
         """Store the state before the stream; a state that exists stays."""
         if self.rows.latest() is None:
-            self.rows.update(0, initial, lambda rows: resolve.latest(rows, self.keys))
+            self.rows.update(0, initial)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         source = self.rep.mapping(self.destination).source_table
         rows = changes.stamp(changes.table_records(batch, source), self.rep.fields(self.destination))
-        self.rows.update(epoch + 1, rows, lambda stored: resolve.latest(stored, self.keys))
+        # Parsed once, though they are counted by bucket and then written.
+        rows.persist()
+        try:
+            self.rows.update(epoch + 1, rows)
+        finally:
+            rows.unpersist()
 
     def build(self, trigger: dict):
         source = stream_source(self.spark, self.feed_path, self.files_per_trigger)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, spark_rows
-from sparkmart.operators import resolve
+from sparkmart.operators import changes, resolve
 from sparkmart.operators.changes import is_valid
 from sparkmart.plans import mirror as mirror_jobs
 from sparkmart.plans.common import Replication
@@ -105,6 +105,21 @@ def test_state_stream_equals_batch_and_replay_is_harmless(spark, sf001, work):
     assert_same_rows(spark_rows(job.state())[1], before, "replayed")
 
 
+def test_a_batch_leaves_large_stored_state_as_it_is(spark, sf001, work):
+    rep = Replication(spark, sf001)
+    job = ReplicaStateStream(rep, "bookings", f"{sf001}/change_feed.parquet", os.path.join(work, "large"),
+                             os.path.join(work, "large-cp"))
+    job.rows.small_run = 0
+    job.initialise(rep.snapshot("bookings"))
+    before = set(job.state().inputFiles())
+    batch = rep.feed.where("table_name = 'public.bookings'").orderBy("version", "synced_at").limit(100)
+    job.process(batch, 0)
+    assert before < set(job.state().inputFiles())
+    records = resolve.latest(rep.snapshot("bookings").unionByName(
+        changes.stamp(changes.table_records(batch, "public.bookings"), rep.fields("bookings"))), ["booking_id"])
+    assert_same_rows(spark_rows(job.state())[1], spark_rows(records)[1], "state")
+
+
 def test_a_batch_rewrites_only_its_buckets(spark, work):
     state = BucketedState(spark, os.path.join(work, "buckets"), F.col("k") % 4)
     state.update(0, spark.range(400).select(F.col("id").alias("k"), F.lit("old").alias("v")), lambda r: r)
