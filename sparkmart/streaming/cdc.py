@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators import changes, mirror, resolve
-from sparkmart.sources.tables import bucket_count
+from sparkmart.sources.tables import bucket_count, spread
 from sparkmart.streaming.common import StreamJob, stream_source
 from sparkmart.streaming.versioned import KeyedState
 
@@ -63,7 +63,7 @@ class MirrorStream(StreamJob):
         self.max_records, self.files_per_trigger = max_records, files_per_trigger
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         try:
             for j, part in enumerate(bounded_parts(batch, self.max_records)):
                 bid = f"{epoch:012d}-{j:05d}"

@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
-from sparkmart.operators import changes
+from sparkmart.operators import changes, mirror
+from sparkmart.plans.common import Replication
 
 FEED = ("version long, table_name string, op string, row_key long, commit_ts timestamp, "
         "synced_at timestamp, before string, after string")
@@ -47,3 +48,9 @@ def test_key_update_tombstones(spark):
             (11, "U", 2, '{"user_id": 2}', '{"user_id": 2, "name": "d"}')]
     tombs = changes.key_update_tombstones(feed(spark, rows), "user_id", T.LongType(), FIELDS).collect()
     assert [(t.user_id, t._version, t._is_deleted, t.name) for t in tombs] == [(1, 9, 1, None)]
+
+
+def test_staging_parses_each_image_once(spark, sf0001):
+    rep = Replication(spark, sf0001)
+    plan = mirror.routed_rows(rep, rep.feed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == len(rep.mappings)
