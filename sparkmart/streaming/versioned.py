@@ -113,7 +113,7 @@ class BucketedState:
             manifest["schema"] = rows.schema.jsonValue()
         columns = [f["name"] for f in manifest["schema"]["fields"]]
         rows = rows.select(*columns)
-        touched = {str(b): n for b, n in rows.groupBy(self.bucket).count().collect()}
+        touched = {str(b): n for b, n in rows.select(self.bucket.alias(BUCKET)).groupBy(BUCKET).count().collect()}
         if touched:
             folder = f"data/{version:012d}-{uuid.uuid4().hex[:8]}"
             kept, merged = {}, {}

@@ -161,6 +161,19 @@ def test_rows_are_rewritten_a_few_times_however_many_batches_follow(spark, work)
     assert sorted(map(tuple, state.read(buckets=[1]).collect())) == expected[1::2]
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, work):
+    state = BucketedState(spark, os.path.join(work, "one-bucket"), F.lit(0))
+    rows = spark.range(0, 400_000, 1, 8).select("id", F.rand(1).alias("x"))
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "256k")
+    try:
+        state.update(0, rows, lambda stored: stored)
+    finally:
+        spark.conf.set(name, before)
+    assert len(state.read().inputFiles()) > 1 and state.read().count() == 400_000
+
+
 def test_many_small_files_are_one_micro_batch(spark, work):
     source = os.path.join(work, "small-files")
     spark.range(60).select("id", F.col("id").alias("at")).repartition(12).write.parquet(source)
